@@ -138,11 +138,15 @@ def daily_info_upsert_run(spark: SparkSession, daily_list: DataFrame, captures:
     Each merge reads the current version and writes the next, so a failed merge never
     leaves a half-written history.
     """
-    days = [r[0] for r in captures_for(captures, "info", ("crawl_date",)).distinct().orderBy("crawl_date").collect()]
+    days = [r[0] for r in captures_for(captures, "info", ("url", "crawl_date")).select("crawl_date").distinct()
+            .orderBy("crawl_date").collect()]
     order = days + ([again] if again is not None else ([days[0]] if days else []))
+    # Extract every day once into a day-partitioned table; each merge then reads one day.
+    staged = f"{root}/info"
+    files.write_days(daily.daily_info(daily_list, captures), staged)
     path = None
     for i, day in enumerate(order):
-        rows = daily.daily_info(daily_list, _day_captures(captures, day))
+        rows = files.read_day(spark, staged, day)
         history = spark.read.parquet(path) if path else None
         merged = daily_info_upsert(history, rows)
         nxt = f"{root}/v{i:04d}"

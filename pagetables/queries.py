@@ -407,3 +407,126 @@ def streamed_hourly_fetches(spark, folder):
 def reachable_from_seeds(spark, folder):
     from pagetables.plans.graph import reachable_pages
     return reachable_pages(doctor_list(spark, folder), daily_list(spark, folder), captures(spark, folder))
+
+
+# -- reference SQL ------------------------------------------------------------------------
+# DuckDB statements that say what some of the queries above return, over the input tables
+# registered as views under their names.  The tests compare each query with its statement;
+# they share no code with the Spark plans.
+
+# Response kind of a captured URL, as SQL.
+KIND_SQL = r"""CASE
+  WHEN contains(url, '/loadmorearticle?') THEN 'article_page'
+  WHEN contains(url, '/ajaxshowlist?') THEN 'vote_page'
+  WHEN contains(url, '/ajaxgetpresentlist.htm') THEN 'gift_page'
+  WHEN contains(url, '/jingyan/') THEN 'vote_index'
+  WHEN regexp_matches(url, '^https?://[^/]+/touch/doctor/[^/?]+\.htm$') THEN 'profile'
+  WHEN contains(url, '/hospital/') THEN 'hospital'
+  WHEN regexp_matches(url, '^https?://www\.yiyuan\.test/doctor/') THEN 'info'
+  WHEN regexp_matches(url, '^https?://[^/.]+\.yiyuan\.test/?$')
+       AND NOT regexp_matches(url, '^https?://(www|m)\.') THEN 'site'
+END"""
+
+# Captures with kind, attempt budget and the generic usability test.
+USABLE_CAPTURES_SQL = f"""
+WITH k AS (SELECT *, {KIND_SQL} AS kind, try(decode(body)) AS utf8 FROM captures)
+SELECT url, attempt, crawl_date, fetched_at, charset, body, error, kind,
+  CASE WHEN kind IN ('info', 'site') THEN 9 WHEN kind = 'gift_page' THEN 11 ELSE 12 END AS budget,
+  coalesce(body IS NOT NULL AND octet_length(body) > 0
+    AND (kind IS NULL OR kind NOT IN ('article_page', 'vote_page')
+         OR (json_valid(utf8) AND starts_with(ltrim(utf8), '{{'))), false) AS usable
+FROM k"""
+
+FIRST_VALID_ATTEMPT_SQL = f"""
+WITH u AS ({USABLE_CAPTURES_SQL}),
+best AS (SELECT url, crawl_date, min(attempt) AS attempt FROM u
+         WHERE usable AND attempt <= budget GROUP BY url, crawl_date),
+tries AS (SELECT b.url, b.crawl_date, count(DISTINCT u.attempt) AS tries
+          FROM best b JOIN u ON u.url = b.url AND u.crawl_date = b.crawl_date AND u.attempt <= b.attempt
+          GROUP BY b.url, b.crawl_date)
+SELECT DISTINCT b.url, b.crawl_date, b.attempt, u.fetched_at, u.charset, t.tries
+FROM best b
+JOIN u ON u.url = b.url AND u.crawl_date = b.crawl_date AND u.attempt = b.attempt
+JOIN tries t ON t.url = b.url AND t.crawl_date = b.crawl_date"""
+
+FAILED_REQUESTS_SQL = f"""
+WITH u AS ({USABLE_CAPTURES_SQL})
+SELECT url, crawl_date, count(DISTINCT attempt) AS attempts, max(attempt) AS max_attempt,
+  (array_agg(error ORDER BY attempt DESC))[1] AS last_error,
+  bool_or(usable AND attempt > budget) AS usable_later
+FROM u GROUP BY url, crawl_date
+HAVING NOT bool_or(usable AND attempt <= budget)"""
+
+RUN_REPORT_SQL = f"""
+WITH u AS ({USABLE_CAPTURES_SQL}),
+per_url AS (SELECT crawl_date, kind, url, bool_or(usable AND attempt <= budget) AS ok,
+              count(*) AS n, min(fetched_at) AS f0, max(fetched_at) AS f1
+            FROM u GROUP BY crawl_date, kind, url)
+SELECT crawl_date, kind, count(*) AS requests, sum(ok::INT)::BIGINT AS ok,
+  (count(*) - sum(ok::INT))::BIGINT AS failed, sum(n)::BIGINT AS captures,
+  min(f0) AS first_fetch, max(f1) AS last_fetch
+FROM per_url GROUP BY crawl_date, kind"""
+
+RETRY_HISTOGRAM_SQL = f"""
+WITH g AS (SELECT DISTINCT url, crawl_date, {KIND_SQL} AS kind FROM captures),
+f AS ({FIRST_VALID_ATTEMPT_SQL})
+SELECT g.kind, f.attempt AS tries, count(*) AS requests
+FROM g LEFT JOIN f ON f.url = g.url AND f.crawl_date = g.crawl_date
+GROUP BY g.kind, f.attempt"""
+
+LATE_CAPTURES_SQL = f"""
+WITH k AS (SELECT url, attempt, crawl_date, fetched_at, {KIND_SQL} AS kind FROM captures
+           WHERE CAST(fetched_at AS DATE) > crawl_date)
+SELECT crawl_date, kind, count(DISTINCT (url, attempt)) AS late,
+  floor(date_diff('microsecond', CAST(crawl_date + INTERVAL 1 DAY AS TIMESTAMP), max(fetched_at)) / 1e6)::BIGINT
+    AS max_delay_s
+FROM k GROUP BY crawl_date, kind"""
+
+DUPLICATE_CAPTURES_SQL = """
+SELECT url, attempt, crawl_date, count(*) AS copies FROM captures
+GROUP BY url, attempt, crawl_date HAVING count(*) > 1"""
+
+DISTINCT_DOCTOR_ROWS_SQL = """
+SELECT min(seq) AS seq, name, url, doctor_id FROM doctor_list GROUP BY name, url, doctor_id"""
+
+HOSPITAL_ID_COUNTS_SQL = """
+SELECT hosp_id, count(*) AS n FROM hospital_list GROUP BY hosp_id"""
+
+DAILY_LIST_KEEP_LAST_SQL = """
+SELECT max(seq) AS seq, homepage FROM daily_list GROUP BY homepage
+HAVING homepage IS NOT NULL AND length(homepage) > 0"""
+
+DOCTOR_LIST_REQUIRED_SQL = """
+SELECT seq, name, url, doctor_id FROM doctor_list
+WHERE doctor_id IS NOT NULL AND url IS NOT NULL AND length(url) > 0"""
+
+SEED_COVERAGE_SQL = """
+SELECT 'doctor_list' AS list, count(*) AS raw,
+  count(DISTINCT CASE WHEN length(doctor_id) > 0 THEN doctor_id END) AS usable FROM doctor_list
+UNION ALL
+SELECT 'daily_list', count(*), count(DISTINCT CASE WHEN length(homepage) > 0 THEN homepage END) FROM daily_list
+UNION ALL
+SELECT 'hospital_list', count(*), count(DISTINCT CASE WHEN length(hosp_id) > 0 THEN hosp_id END) FROM hospital_list"""
+
+SEED_UNION_SQL = """
+SELECT 'doctor_list' AS list, seq, name, url, doctor_id, NULL::VARCHAR AS homepage, NULL::VARCHAR AS hosp_id
+FROM doctor_list
+UNION ALL SELECT 'daily_list', seq, NULL, NULL, NULL, homepage, NULL FROM daily_list
+UNION ALL SELECT 'hospital_list', seq, NULL, NULL, NULL, NULL, hosp_id FROM hospital_list"""
+
+DAILY_LIST_CONTIGUOUS_SHARDS_SQL = f"""
+WITH r AS (SELECT seq, homepage, row_number() OVER (ORDER BY seq) AS rn, count(*) OVER () AS n FROM daily_list)
+SELECT seq, homepage, ((rn - 1) // ceil(n / {SHARDS})::BIGINT + 1)::INT AS batch_id FROM r"""
+
+DAILY_LIST_ROUND_ROBIN_SHARDS_SQL = f"""
+WITH r AS (SELECT seq, homepage, row_number() OVER (ORDER BY seq) AS rn FROM daily_list)
+SELECT seq, homepage, ((rn - 1) % {SHARDS} + 1)::INT AS batch_id FROM r"""
+
+DAILY_LIST_ONE_SHARD_SQL = f"""
+SELECT seq, homepage FROM ({DAILY_LIST_CONTIGUOUS_SHARDS_SQL}) WHERE batch_id = {SHARD}"""
+
+DOCTOR_LIST_ROWS_SQL = f"""
+WITH r AS (SELECT row_number() OVER (ORDER BY seq) AS pos, seq, name, url, doctor_id FROM doctor_list)
+SELECT * FROM r WHERE pos BETWEEN {ROW_FROM} AND {ROW_TO}"""
+
+DOCTOR_LIST_AS_READ_SQL = "SELECT seq, name, url, doctor_id FROM doctor_list"
