@@ -293,10 +293,39 @@ def field_values(xml, paths: Mapping[str, str]) -> dict[str, Column]:
     return out
 
 
+def with_fields(df: DataFrame, xml_col: str, paths: Mapping[str, str], drop_xml: bool = True,
+                prefix: str = "_fx") -> tuple[DataFrame, dict[str, Column]]:
+    """Evaluate the composed XPaths once per page into helper columns; drop the markup.
+
+    Returns the frame and one column expression per field that reads the helper columns.
+    Keeping the XPath results in their own columns means each is computed once per row,
+    however often later expressions (filters, preferences, casts) refer to a field.
+    """
+    xml_c = F.col(xml_col)
+    helpers: dict[str, Column] = {}
+    out: dict[str, Column] = {}
+    for gi, group in enumerate(_chunks(paths)):
+        pieces = []
+        for name in group:
+            p = _xpath_literal_ok(paths[name])
+            pieces += [f"boolean({p})", f"'{SEP}'", f"string({p})", f"'{SEP}'"]
+        expr = "concat(" + ", ".join(pieces[:-1]) + ")"
+        helper = f"{prefix}{gi}"
+        helpers[helper] = F.split(F.xpath_string(xml_c, F.lit(expr)), SEP, -1)
+        for i, name in enumerate(group):
+            arr = F.col(helper)
+            out[name] = F.when(F.get(arr, 2 * i) == F.lit("true"), F.get(arr, 2 * i + 1))
+    res = df.withColumns(helpers)
+    if drop_xml:
+        res = res.drop(xml_col)
+    return res, out
+
+
 def extract_fields(df: DataFrame, xml_col: str, paths: Mapping[str, str], trim: bool = True) -> DataFrame:
     """Add one column per XPath: the (trimmed) text of its first match, null when absent."""
-    vals = field_values(xml_col, paths)
-    return df.withColumns({k: (trim_ws(v) if trim else v) for k, v in vals.items()})
+    out, vals = with_fields(df, xml_col, paths, drop_xml=False, prefix="_fx")
+    helpers = [c for c in out.columns if c.startswith("_fx") and c not in df.columns]
+    return out.withColumns({k: (trim_ws(v) if trim else v) for k, v in vals.items()}).drop(*helpers)
 
 
 def extract_all_text(xml, path: str) -> Column:
@@ -334,11 +363,11 @@ def extract_records(df: DataFrame, html_col: str, tag: str, paths: Mapping[str,
     child yields null for that field only.
     """
     exploded = df.select("*", F.posexplode(tidy_records(html_col, tag)).alias("_pos0", "_rec"))
-    vals = field_values("_rec", paths)
+    exploded, vals = with_fields(exploded, "_rec", paths)
     return (
         exploded.withColumns({k: (trim_ws(v) if trim else v) for k, v in vals.items()})
         .withColumn(pos_col, (F.col("_pos0") + 1).cast("int"))
-        .drop("_pos0", "_rec")
+        .drop("_pos0", *[c for c in exploded.columns if c.startswith("_fx")])
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.text import extract_between
 from pagetables.functions.urls import DEFAULT_BUDGET, profile_url
-from pagetables.operators.markup import field_values, tidy_html
+from pagetables.operators.markup import tidy_html, with_fields
 from pagetables.operators.sharding import row_range
 from pagetables.plans.base import JobResult, captures_for, pending_of, resolve
 from pagetables.sources.captures import decode_body, has_body
@@ -30,7 +30,7 @@ def profile_fields(captures: DataFrame) -> DataFrame:
     chosen = resolve(captures_for(captures, "profile"), valid=has_body(), budget=DEFAULT_BUDGET,
                      carry=["fetched_at", "charset", "body"])
     xml = chosen.select("url", tidy_html(decode_body()).alias("_xml"))
-    vals = field_values("_xml", PROFILE_PATHS)
+    xml, vals = with_fields(xml, "_xml", PROFILE_PATHS)
     return xml.select(
         "url",
         extract_between(vals["_hosp_href"], "/hospital/", ".htm").alias("hosp_id"),

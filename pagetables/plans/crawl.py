@@ -14,7 +14,7 @@ from pagetables.functions.numbers import page_count
 from pagetables.functions.urls import HTML_KINDS, budget_of, kind_of
 from pagetables.operators.attempts import choose_attempt, first_valid_attempt, usable_flags
 from pagetables.operators.keyvalue import kv_lines as kv_long
-from pagetables.operators.markup import css_path, field_values, tidy_html
+from pagetables.operators.markup import css_path, tidy_html, with_fields
 from pagetables.plans.base import captures_for
 from pagetables.sources.captures import decode_body, has_body, integer_text, json_object, with_kind
 
@@ -149,5 +149,5 @@ def extract_links(captures: DataFrame) -> DataFrame:
 def kv_lines(captures: DataFrame) -> DataFrame:
     """Every label and value of the personal-site statistics lists, unknown labels included."""
     pages = chosen_html_pages(captures, ("site",))
-    stats = field_values("xml", {"stats": css_path("ul.space_statistics")})["stats"]
-    return kv_long(pages.select("url", "crawl_date", stats.alias("_block")), "_block", ["url", "crawl_date"])
+    pages, vals = with_fields(pages, "xml", {"stats": css_path("ul.space_statistics")})
+    return kv_long(pages.select("url", "crawl_date", vals["stats"].alias("_block")), "_block", ["url", "crawl_date"])

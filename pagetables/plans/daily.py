@@ -14,7 +14,7 @@ from pagetables.functions.numbers import first_int, lenient_double, lenient_long
 from pagetables.functions.text import build_url, first_match, strip_tokens, trim_ws
 from pagetables.functions.urls import BUDGETS
 from pagetables.operators.keyvalue import kv_pairs, pivot_pairs
-from pagetables.operators.markup import css_path, field_values, tidy_html
+from pagetables.operators.markup import css_path, tidy_html, with_fields
 from pagetables.operators.rows import distinct_rows, usable_key
 from pagetables.plans.base import captures_for
 from pagetables.operators.attempts import choose_attempt
@@ -86,7 +86,8 @@ def info_rows(daily_list: DataFrame, captures: DataFrame) -> DataFrame:
     caps = captures_for(captures, "info").join(seeds.select(F.col("info_url").alias("url")), "url", "left_semi")
     xml = tidy_html(decode_body())
     parsed = caps.where(has_body()).select("url", "attempt", "crawl_date", "fetched_at", xml.alias("_xml"))
-    vals = {k: trim_ws(v) for k, v in field_values("_xml", INFO_PATHS).items()}
+    parsed, raw = with_fields(parsed, "_xml", INFO_PATHS)
+    vals = {k: trim_ws(v) for k, v in raw.items()}
     named = F.coalesce(F.length(vals["doc_name"]) > 0, F.lit(False))
     fields = {
         "doc_name": vals["doc_name"],
@@ -133,7 +134,7 @@ def profile_rows(inputs: DataFrame, captures: DataFrame) -> DataFrame:
         carry=["fetched_at", "charset", "body"],
     )
     parsed = chosen.select("doc_homepage", "crawl_date", "fetched_at", xml.alias("_xml"))
-    vals = field_values("_xml", SITE_PATHS)
+    parsed, vals = with_fields(parsed, "_xml", SITE_PATHS)
     pairs = kv_pairs(trim_ws(vals["_stats"]))
     wide = parsed.select("doc_homepage", "crawl_date", "fetched_at", pairs.alias("_kv"), *[
         v.alias(k) for k, v in vals.items() if k != "_stats"

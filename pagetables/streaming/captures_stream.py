@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pagetables.functions.numbers import first_int, lenient_double, lenient_long
 from pagetables.functions.text import strip_tokens, trim_ws
 from pagetables.functions.urls import budget_of
-from pagetables.operators.markup import field_values, tidy_html
+from pagetables.operators.markup import tidy_html, with_fields
 from pagetables.operators.rows import distinct_rows, usable_key
 from pagetables.plans import daily
 from pagetables.sources.captures import decode_body, generic_usable, has_body, with_kind
@@ -101,7 +101,7 @@ def incremental_extract(spark: SparkSession, source: str, daily_list: DataFrame,
     caps = with_kind(stream).where((F.col("kind") == "info") & has_body() & (F.col("attempt") <= daily.INFO_BUDGET))
     caps = caps.join(seeds.select("url"), "url", "left_semi")
     parsed = caps.select("url", "attempt", "crawl_date", "fetched_at", tidy_html(decode_body()).alias("_xml"))
-    vals = field_values("_xml", daily.INFO_PATHS)
+    parsed, vals = with_fields(parsed, "_xml", daily.INFO_PATHS)
     v = {k: trim_ws(c) for k, c in vals.items()}
     named = F.coalesce(F.length(v["doc_name"]) > 0, F.lit(False))
     cand = F.struct(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -20,9 +19,6 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app="pagetables-tests")
-    # Tests own their checkpoint folder; on a cluster the session names a shared one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagetables-test-ckpt-"))
     yield session
     session.stop()
 
