@@ -530,3 +530,98 @@ WITH r AS (SELECT row_number() OVER (ORDER BY seq) AS pos, seq, name, url, docto
 SELECT * FROM r WHERE pos BETWEEN {ROW_FROM} AND {ROW_TO}"""
 
 DOCTOR_LIST_AS_READ_SQL = "SELECT seq, name, url, doctor_id FROM doctor_list"
+
+# Bodies as text in which every byte outside printable ASCII reads as '\xNN'; labels are
+# then matched by their GBK or UTF-8 bytes, picked by the declared charset.  Line breaks,
+# tabs and quotes are restored, so '.' stops at the end of a line as on decoded text.
+_BYTES_AS_TEXT = (r"replace(replace(replace(replace(replace(CAST(body AS VARCHAR), '\x0A', chr(10)), "
+                  r"'\x0D', chr(13)), '\x09', chr(9)), '\x22', chr(34)), '\x27', chr(39))")
+
+# Gift job: pager '共 … 页' and dates after '时间：' (GBK bytes CA B1 BC E4 A3 BA).
+GIFTS_SQL = rf"""
+WITH ids AS (SELECT DISTINCT doctor_id FROM doctor_list WHERE doctor_id IS NOT NULL),
+g AS (SELECT DISTINCT url, attempt, fetched_at, upper(coalesce(charset, '')) = 'GBK' AS gbk,
+        {_BYTES_AS_TEXT} AS t
+      FROM captures
+      WHERE contains(url, '/ajaxgetpresentlist.htm') AND body IS NOT NULL AND octet_length(body) > 0
+        AND attempt <= 11),
+p AS (SELECT *, CASE WHEN gbk THEN regexp_extract(t, '\\xB9\\xB2(.+)\\xD2\\xB3', 1)
+                     ELSE regexp_extract(t, '\\xE5\\x85\\xB1(.+)\\xE9\\xA1\\xB5', 1) END AS pager
+      FROM g),
+first_ok AS (SELECT url, min(attempt) AS attempt FROM p WHERE pager <> '' GROUP BY url),
+n AS (SELECT i.doctor_id,
+        TRY_CAST(nullif(regexp_extract(regexp_replace(p.pager, '\\x[0-9A-F][0-9A-F]', '', 'g'), '[0-9]+'), '')
+                 AS BIGINT) AS n
+      FROM ids i
+      JOIN first_ok f ON f.url = 'http://www.yiyuan.test/api/doctor/' || i.doctor_id || '/ajaxgetpresentlist.htm?p=1'
+      JOIN p ON p.url = f.url AND p.attempt = f.attempt),
+pages AS (SELECT doctor_id, unnest(range(1, n + 1)) AS page FROM n WHERE n >= 1),
+chosen AS (SELECT url, min(attempt) AS attempt FROM g GROUP BY url),
+dates AS (
+  SELECT pg.doctor_id, CAST(g.fetched_at AS DATE) AS date,
+    unnest(CASE WHEN g.gbk THEN regexp_extract_all(g.t, '\\xCA\\xB1\\xBC\\xE4\\xA3\\xBA([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1)
+                ELSE regexp_extract_all(g.t, '\\xE6\\x97\\xB6\\xE9\\x97\\xB4\\xEF\\xBC\\x9A([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1)
+           END) AS d
+  FROM pages pg
+  JOIN chosen c ON c.url = 'http://www.yiyuan.test/api/doctor/' || pg.doctor_id || '/ajaxgetpresentlist.htm?p=' || pg.page
+  JOIN g ON g.url = c.url AND g.attempt = c.attempt)
+SELECT s.name AS doctor_name, s.doctor_id, CAST(try_strptime(d.d, '%Y-%m-%d') AS DATE) AS gift_time, d.date
+FROM doctor_list s JOIN dates d ON d.doctor_id = s.doctor_id"""
+
+# Vote job: profile -> vote index link -> (pinyin, id) -> both periods' paged JSON.
+_VOTE_DATE = """CASE WHEN regexp_full_match(t2, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN CAST(try_strptime(t2, '%Y-%m-%d') AS DATE) END"""
+VOTES_SQL = rf"""
+WITH seeds AS (SELECT DISTINCT name, nullif(regexp_extract(url, '/touch/doctor/(.+)\.htm', 1), '') AS doctor_id
+               FROM (SELECT DISTINCT name, url, doctor_id FROM doctor_list)),
+ids AS (SELECT DISTINCT nullif(regexp_extract(url, '/touch/doctor/(.+)\.htm', 1), '') AS doctor_id,
+               'https:' || url AS purl FROM doctor_list),
+prof AS (SELECT url, attempt,
+           regexp_extract({_BYTES_AS_TEXT}, '//m\.yiyuan\.test/jingyan/all-[^"''<>\s]+?\.htm', 0) AS link
+         FROM captures
+         WHERE regexp_matches(url, '^https?://[^/]+/touch/doctor/[^/?]+\.htm$') AND body IS NOT NULL
+           AND NOT contains(url, '/loadmorearticle?') AND attempt <= 12),
+hop1 AS (SELECT url, arg_min(link, attempt) AS link FROM prof WHERE link <> '' GROUP BY url),
+idx AS (SELECT url, attempt,
+          regexp_extract({_BYTES_AS_TEXT}, 'doctorPinyin:"([^"]+)"', 1) AS p,
+          regexp_extract({_BYTES_AS_TEXT}, 'doctorId:"([^"]+)"', 1) AS d
+        FROM captures WHERE contains(url, '/jingyan/') AND body IS NOT NULL AND attempt <= 12),
+hop2 AS (SELECT url, arg_min(p, attempt) AS p, arg_min(d, attempt) AS d FROM idx
+         WHERE p <> '' AND d <> '' GROUP BY url),
+keys AS (SELECT i.doctor_id, h2.p, h2.d FROM ids i JOIN hop1 h1 ON h1.url = i.purl
+         JOIN hop2 h2 ON h2.url = 'https:' || h1.link),
+vp AS (SELECT url, attempt, fetched_at, try(decode(body)) AS t FROM captures
+       WHERE contains(url, '/ajaxshowlist?') AND body IS NOT NULL AND attempt <= 12),
+vchosen AS (SELECT url, min(attempt) AS attempt FROM vp
+            WHERE json_valid(t) AND starts_with(ltrim(t), '{{') GROUP BY url),
+vpage AS (SELECT DISTINCT c.url, vp.fetched_at, vp.t FROM vchosen c JOIN vp USING (url, attempt)),
+base AS (SELECT k.doctor_id, k.p, k.d, per.period,
+           'https://m.yiyuan.test/ndoctor/ajaxshowlist?is2YearsAgo=' || per.period || '&diseasekey=all&doctorPinyin='
+             || k.p || '&doctorId=' || k.d || '&pinyinRef=' || k.p || '&num=' AS prefix
+         FROM keys k CROSS JOIN (VALUES (0), (1)) per(period)),
+n AS (SELECT b.doctor_id, b.prefix,
+        CASE WHEN regexp_full_match(trim(json_extract_string(v.t, '$.data.pageInfo.totalPage')), '[0-9]+')
+             THEN TRY_CAST(trim(json_extract_string(v.t, '$.data.pageInfo.totalPage')) AS BIGINT) END AS n
+      FROM base b JOIN vpage v ON v.url = b.prefix || '1&size=10'),
+pages AS (SELECT doctor_id, prefix, unnest(range(1, n + 1)) AS page FROM n WHERE n >= 1),
+items AS (SELECT pg.doctor_id, CAST(v.fetched_at AS DATE) AS as_of,
+            unnest(CASE WHEN json_type(v.t, '$.data.list') = 'ARRAY' THEN json_extract(v.t, '$.data.list[*]') END) AS e
+          FROM pages pg JOIN vpage v ON v.url = pg.prefix || pg.page || '&size=10'),
+f AS (SELECT doctor_id, as_of,
+        json_extract_string(e, '$.typeDesc') AS category, json_extract_string(e, '$.effect') AS effect,
+        json_extract_string(e, '$.attitude') AS attitude,
+        CASE WHEN regexp_full_match(trim(json_extract_string(e, '$.postCnt')), '[0-9]+')
+             THEN TRY_CAST(trim(json_extract_string(e, '$.postCnt')) AS BIGINT) END AS reply_no,
+        regexp_replace(json_extract_string(e, '$.time'), ' .+', '') AS t0,
+        json_extract_string(e, '$.jsdetailurl') AS vote_url
+      FROM items),
+g AS (SELECT *, replace(replace(t0, '今天', strftime(as_of, '%Y-%m-%d')), '昨天',
+                        strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d')) AS t1 FROM f),
+h AS (SELECT *, CASE WHEN length(t1) < 10 THEN year(as_of) || '-' || t1 ELSE t1 END AS t2 FROM g)
+SELECT s.name AS doctor_name, h.doctor_id, category, effect, attitude, reply_no, {_VOTE_DATE} AS vote_time, vote_url
+FROM h JOIN seeds s ON s.doctor_id = h.doctor_id"""
+
+VOTE_KEYS_SQL = VOTES_SQL.split("vp AS (")[0].rstrip().rstrip(",") + r"""
+SELECT DISTINCT i.doctor_id, 'https:' || h1.link AS vote_index_url, h2.p AS pinyin, h2.d AS vote_doctor_id
+FROM ids i JOIN hop1 h1 ON h1.url = i.purl JOIN hop2 h2 ON h2.url = 'https:' || h1.link
+WHERE i.doctor_id IS NOT NULL"""
