@@ -625,3 +625,63 @@ VOTE_KEYS_SQL = VOTES_SQL.split("vp AS (")[0].rstrip().rstrip(",") + r"""
 SELECT DISTINCT i.doctor_id, 'https:' || h1.link AS vote_index_url, h2.p AS pinyin, h2.d AS vote_doctor_id
 FROM ids i JOIN hop1 h1 ON h1.url = i.purl JOIN hop2 h2 ON h2.url = 'https:' || h1.link
 WHERE i.doctor_id IS NOT NULL"""
+
+# Article job: page count from page 1, one row per <li> item of every valid page.
+_ARTICLE_BASE_SQL = r"""
+WITH seeds AS (SELECT DISTINCT name, nullif(regexp_extract(url, '/touch/doctor/(.+)\.htm', 1), '') AS doctor_id
+               FROM (SELECT DISTINCT name, url, doctor_id FROM doctor_list)),
+ids AS (SELECT DISTINCT doctor_id FROM seeds WHERE doctor_id IS NOT NULL),
+ap AS (SELECT url, attempt, fetched_at, try(decode(body)) AS t FROM captures
+       WHERE contains(url, '/loadmorearticle?') AND body IS NOT NULL AND attempt <= 12),
+chosen AS (SELECT url, min(attempt) AS attempt FROM ap
+           WHERE json_valid(t) AND starts_with(ltrim(t), '{') GROUP BY url),
+page AS (SELECT DISTINCT c.url, ap.fetched_at, ap.t FROM chosen c JOIN ap USING (url, attempt)),
+first AS (SELECT i.doctor_id, 'https://m.yiyuan.test/touch/doctor/loadmorearticle?id=' || i.doctor_id AS prefix,
+            p.url IS NOT NULL AS valid,
+            CASE WHEN regexp_full_match(trim(json_extract_string(p.t, '$.pageInfo.pages')), '[0-9]+')
+                 THEN TRY_CAST(trim(json_extract_string(p.t, '$.pageInfo.pages')) AS BIGINT) END AS n
+          FROM ids i
+          LEFT JOIN page p ON p.url = 'https://m.yiyuan.test/touch/doctor/loadmorearticle?id=' || i.doctor_id || '&p=1'
+          WHERE EXISTS (SELECT 1 FROM captures c
+                        WHERE c.url = 'https://m.yiyuan.test/touch/doctor/loadmorearticle?id=' || i.doctor_id || '&p=1')),
+stubs AS (SELECT doctor_id, CASE WHEN NOT valid OR n IS NULL THEN 'no_page_count' ELSE 'zero_pages' END AS reason
+          FROM first WHERE NOT valid OR n IS NULL OR n = 0)"""
+
+ARTICLE_STUBS_SQL = _ARTICLE_BASE_SQL + """
+SELECT DISTINCT s.name AS doctor_name, s.doctor_id, st.reason FROM stubs st JOIN seeds s USING (doctor_id)"""
+
+_ENTITIES = "replace(replace(replace(replace(replace({x}, '&quot;', '\"'), '&lt;', '<'), '&gt;', '>'), '&#39;', ''''), '&amp;', '&')"
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+
+ARTICLES_SQL = _ARTICLE_BASE_SQL + rf""",
+pages AS (SELECT doctor_id, prefix, unnest(range(1, n + 1)) AS page FROM first WHERE valid AND n >= 1),
+got AS (SELECT pg.doctor_id, CAST(p.fetched_at AS DATE) AS as_of, json_extract_string(p.t, '$.content') AS content
+        FROM pages pg JOIN page p ON p.url = pg.prefix || '&p=' || pg.page),
+keep AS (SELECT doctor_id FROM got GROUP BY doctor_id HAVING bool_or(coalesce(contains(content, '<div'), false))),
+items AS (SELECT g.doctor_id, g.as_of, unnest(string_split(g.content, '<li>')[2:]) AS it
+          FROM got g WHERE g.doctor_id IN (SELECT doctor_id FROM keep)),
+f AS (SELECT doctor_id, as_of,
+        CASE WHEN regexp_matches(it, '<a href="') THEN {_ENTITIES.format(x="regexp_extract(it, '<a href=\"([^\"]*)\"', 1)")} END
+          AS article_link,
+        nullif(trim({_ENTITIES.format(x="regexp_extract(it, '<p class=\"l-title\">([^<]*)</p>', 1)")}, {_WS}), '')
+          AS article_title,
+        nullif(trim(regexp_extract(it, '<span class="l-l-pay">([^<]*)</span>', 1), {_WS}), '') AS label,
+        regexp_extract(it, '<div class="l-i-publish fl"><span>([^<]*)</span>', 1) AS t0,
+        regexp_replace(regexp_extract(it, '<span class="l-i-e-number"><span>([^<]*)</span>', 1), '[,\s]', '', 'g') AS r0
+      FROM items),
+g AS (SELECT *, replace(replace(trim(t0, {_WS}), '今天', strftime(as_of, '%Y-%m-%d')), '昨天',
+                        strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d')) AS t1,
+        TRY_CAST(replace(r0, '万', '') AS DECIMAL(30, 6)) AS num FROM f),
+h AS (SELECT *, CASE WHEN length(t1) < 10 THEN year(as_of) || '-' || t1 ELSE t1 END AS t2 FROM g),
+rows AS (
+  SELECT doctor_id, article_link, article_title, label,
+    CASE WHEN regexp_full_match(t2, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(t2, '%Y-%m-%d') AS DATE) END
+      AS article_time,
+    CAST(trunc(CASE WHEN contains(r0, '万') THEN num * 10000 ELSE num END) AS BIGINT) AS read_account,
+    as_of AS date
+  FROM h
+  UNION ALL
+  SELECT doctor_id, NULL, NULL, NULL, NULL, NULL, NULL FROM stubs)
+SELECT s.name AS doctor_name, r.doctor_id, r.article_link, r.article_title, r.label, r.article_time,
+  r.read_account, r.date
+FROM rows r JOIN seeds s USING (doctor_id)"""
