@@ -685,3 +685,162 @@ rows AS (
 SELECT s.name AS doctor_name, r.doctor_id, r.article_link, r.article_title, r.label, r.article_time,
   r.read_account, r.date
 FROM rows r JOIN seeds s USING (doctor_id)"""
+
+# Reports.  Each statement reads job outputs by name (articles, votes, gifts,
+# affiliations, hospitals, daily_info, daily_profile).  Those built only on the article,
+# vote and gift jobs also exist as whole statements over the input tables.
+TOP_ARTICLES_REPORT_SQL = f"""
+WITH per AS (SELECT doctor_id, article_link, max(read_account) AS read_account,
+               arg_max(struct_pack(t := article_title), read_account).t AS article_title
+             FROM articles WHERE article_link IS NOT NULL AND read_account IS NOT NULL
+             GROUP BY doctor_id, article_link),
+r AS (SELECT *, rank() OVER (ORDER BY read_account DESC) AS rank FROM per)
+SELECT rank, doctor_id, article_link, article_title, read_account FROM r WHERE rank <= {TOP_ARTICLES}"""
+
+ARTICLE_READS_REPORT_SQL = """
+WITH base AS (SELECT DISTINCT doctor_id, article_link, label, read_account FROM articles
+              WHERE article_link IS NOT NULL AND doctor_id IS NOT NULL)
+SELECT doctor_id, count(DISTINCT article_link) AS articles, sum(read_account)::BIGINT AS reads,
+  quantile_disc(read_account, 0.5)::BIGINT AS median_reads,
+  count(DISTINCT CASE WHEN label = '付费' THEN article_link END) AS paid,
+  count(DISTINCT CASE WHEN label = '付费' THEN article_link END) / count(DISTINCT article_link) AS paid_share
+FROM base GROUP BY doctor_id"""
+
+VOTES_BY_MONTH_REPORT_SQL = """
+SELECT doctor_id, CAST(date_trunc('month', vote_time) AS DATE) AS month, category, count(*) AS votes,
+  coalesce(sum(reply_no), 0)::BIGINT AS replies
+FROM votes WHERE vote_time IS NOT NULL GROUP BY ALL"""
+
+GIFTS_BY_MONTH_REPORT_SQL = """
+WITH listed AS (SELECT doctor_id, count(*) AS r FROM doctor_list WHERE doctor_id IS NOT NULL GROUP BY doctor_id),
+per AS (SELECT doctor_id, gift_time, count(*) AS n FROM gifts WHERE gift_time IS NOT NULL GROUP BY ALL)
+SELECT CAST(date_trunc('month', gift_time) AS DATE) AS month, sum(n // r)::BIGINT AS gifts,
+  count(DISTINCT doctor_id) AS doctors
+FROM per JOIN listed USING (doctor_id) GROUP BY ALL"""
+
+TOP_ARTICLES_SQL = f"WITH articles AS ({ARTICLES_SQL}) {TOP_ARTICLES_REPORT_SQL}"
+ARTICLE_READS_SQL = f"WITH articles AS ({ARTICLES_SQL}) {ARTICLE_READS_REPORT_SQL}"
+VOTES_BY_MONTH_SQL = f"WITH votes AS ({VOTES_SQL}) {VOTES_BY_MONTH_REPORT_SQL}"
+GIFTS_BY_MONTH_SQL = f"WITH gifts AS ({GIFTS_SQL}) {GIFTS_BY_MONTH_REPORT_SQL}"
+
+DOCTOR_SUMMARY_REPORT_SQL = """
+WITH ids AS (SELECT doctor_id, count(*) AS listed FROM doctor_list WHERE doctor_id IS NOT NULL GROUP BY doctor_id),
+aff AS (SELECT doctor_id, max(doc_title) AS doc_title, max(hosp_id) AS hosp_id FROM affiliations
+        WHERE doctor_id IS NOT NULL GROUP BY doctor_id),
+links AS (SELECT doctor_id, article_link, max(read_account) AS r FROM articles
+          WHERE article_link IS NOT NULL GROUP BY ALL),
+art AS (SELECT doctor_id, count(*) AS articles, sum(r)::BIGINT AS reads FROM links GROUP BY doctor_id),
+vot AS (SELECT doctor_id, count(*) AS votes FROM votes GROUP BY doctor_id),
+gft AS (SELECT doctor_id, count(*) AS gifts FROM gifts GROUP BY doctor_id)
+SELECT i.doctor_id, a.doc_title, a.hosp_id, coalesce(t.articles, 0) AS articles, t.reads,
+  coalesce(v.votes, 0) AS votes, coalesce(g.gifts // i.listed, 0)::BIGINT AS gifts
+FROM ids i LEFT JOIN aff a USING (doctor_id) LEFT JOIN art t USING (doctor_id)
+LEFT JOIN vot v USING (doctor_id) LEFT JOIN gft g USING (doctor_id)"""
+
+HOSPITAL_DOCTOR_COUNTS_REPORT_SQL = """
+WITH a AS (SELECT * FROM affiliations WHERE hosp_id IS NOT NULL),
+c AS (SELECT hosp_id, count(DISTINCT doctor_id) AS doctors,
+        count(DISTINCT CASE WHEN length(doc_title) > 0 THEN doctor_id END) AS titled FROM a GROUP BY hosp_id)
+SELECT c.hosp_id, h.hosp_name, h.hosp_level, c.doctors, c.titled FROM c LEFT JOIN hospitals h USING (hosp_id)"""
+
+VOTE_SATISFACTION_REPORT_SQL = """
+WITH pairs AS (SELECT DISTINCT doctor_id, hosp_id FROM affiliations WHERE hosp_id IS NOT NULL),
+j AS (SELECT p.hosp_id, v.effect FROM votes v JOIN pairs p USING (doctor_id))
+SELECT hosp_id, count(*) AS votes,
+  count(*) FILTER (WHERE length(effect) > 0 AND effect <> '还不知道') AS rated,
+  count(*) FILTER (WHERE effect IN ('满意', '很满意')) AS satisfied,
+  CASE WHEN count(*) FILTER (WHERE length(effect) > 0 AND effect <> '还不知道') > 0
+       THEN (count(*) FILTER (WHERE effect IN ('满意', '很满意')))
+            / (count(*) FILTER (WHERE length(effect) > 0 AND effect <> '还不知道')) END AS share
+FROM j GROUP BY hosp_id"""
+
+TITLE_GRADE_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT doctor_id, doc_title, hosp_id FROM affiliations WHERE doctor_id IS NOT NULL)
+SELECT a.doc_title, h.hosp_level, count(DISTINCT a.doctor_id) AS doctors
+FROM a LEFT JOIN hospitals h USING (hosp_id) GROUP BY ALL"""
+
+HOSPITAL_RANKING_REPORT_SQL = """
+SELECT hosp_id, hosp_level, pa_satisfaction,
+  dense_rank() OVER (PARTITION BY hosp_level ORDER BY pa_satisfaction DESC)::INT AS rank,
+  CASE WHEN hosp_good + hosp_bad <> 0 THEN hosp_good / (hosp_good + hosp_bad) END AS good_share
+FROM hospitals WHERE pa_satisfaction IS NOT NULL"""
+
+TOP_VOTED_REPORT_SQL = f"""
+WITH per AS (SELECT doctor_id, count(*) AS votes FROM votes GROUP BY doctor_id),
+r AS (SELECT *, rank() OVER (ORDER BY votes DESC) AS rank FROM per),
+h AS (SELECT doctor_id, max(hosp_id) AS hosp_id FROM affiliations WHERE doctor_id IS NOT NULL GROUP BY doctor_id)
+SELECT r.rank, r.doctor_id, r.votes, h.hosp_id FROM r LEFT JOIN h USING (doctor_id) WHERE r.rank <= {TOP_DOCTORS}"""
+
+COUNTER_RECONCILE_REPORT_SQL = """
+SELECT i.homepage, i.crawl_date, i.tl_num AS info_tl_num, p.tl_num AS site_tl_num,
+  i.gift_num AS info_gift_num, p.gift_num AS site_gift_num
+FROM daily_info i JOIN daily_profile p ON p.doc_homepage = i.homepage AND p.crawl_date = i.crawl_date
+WHERE i.tl_num IS DISTINCT FROM p.tl_num OR i.gift_num IS DISTINCT FROM p.gift_num"""
+
+DAILY_COUNTER_DELTAS_REPORT_SQL = """
+WITH w AS (SELECT doc_homepage, crawl_date,
+  lag(crawl_date) OVER s AS prev_date,
+  visit_total - lag(visit_total) OVER s AS d_visit, total_patient - lag(total_patient) OVER s AS d_patient,
+  tl_num - lag(tl_num) OVER s AS d_tl, gift_num - lag(gift_num) OVER s AS d_gift
+  FROM daily_profile WINDOW s AS (PARTITION BY doc_homepage ORDER BY crawl_date))
+SELECT * FROM w WHERE prev_date IS NOT NULL"""
+
+DOCTOR_GROWTH_REPORT_SQL = """
+WITH d AS (SELECT homepage, crawl_date, arg_max(info_visit_total, time) AS v FROM daily_info
+           WHERE info_visit_total IS NOT NULL AND homepage IS NOT NULL GROUP BY homepage, crawl_date)
+SELECT homepage, min(crawl_date) AS first_date, max(crawl_date) AS last_date, count(*) AS days,
+  arg_min(v, crawl_date) AS first_visits, arg_max(v, crawl_date) AS last_visits,
+  arg_max(v, crawl_date) - arg_min(v, crawl_date) AS growth
+FROM d GROUP BY homepage"""
+
+STALE_PROFILES_REPORT_SQL = f"""
+WITH t AS (SELECT doc_homepage, crawl_date,
+  replace(replace(ol_time, '今天', strftime(crawl_date, '%Y-%m-%d')), '昨天',
+          strftime(crawl_date - INTERVAL 1 DAY, '%Y-%m-%d')) AS x FROM daily_profile),
+d AS (SELECT doc_homepage, crawl_date,
+  CASE WHEN regexp_full_match(x, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(x, '%Y-%m-%d') AS DATE) END
+    AS last_online FROM t)
+SELECT doc_homepage, crawl_date, last_online, (crawl_date - last_online)::INT AS days_offline
+FROM d WHERE crawl_date - last_online > {STALE_DAYS}"""
+
+DOCTOR_LATEST_REPORT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY doc_homepage ORDER BY crawl_date DESC, time DESC) AS k,
+             count(DISTINCT crawl_date) OVER (PARTITION BY doc_homepage) AS seen_days FROM daily_profile)
+SELECT doc_homepage, crawl_date, doc_name, doc_hosp, attribution, visit_total, article, total_patient, open_time,
+  seen_days FROM r WHERE k = 1"""
+
+SERVICE_FLAGS_REPORT_SQL = """
+SELECT crawl_date, count(*) AS sites,
+  count(*) FILTER (WHERE length(online_consult) > 0) AS consult,
+  count(*) FILTER (WHERE length(personal_dc) > 0) AS family,
+  count(*) FILTER (WHERE length(oder) > 0) AS booking,
+  count(*) FILTER (WHERE length(doc_team) > 0) AS team,
+  count(*) FILTER (WHERE length(online_consult) > 0) / count(*) AS share_consult,
+  count(*) FILTER (WHERE length(personal_dc) > 0) / count(*) AS share_family,
+  count(*) FILTER (WHERE length(oder) > 0) / count(*) AS share_booking,
+  count(*) FILTER (WHERE length(doc_team) > 0) / count(*) AS share_team
+FROM daily_profile GROUP BY crawl_date"""
+
+PROFILE_CHANGES_REPORT_SQL = """
+WITH w AS (SELECT *, lag(crawl_date) OVER s AS prev,
+  lag(online_consult) OVER s AS o1, lag(personal_dc) OVER s AS o2, lag(oder) OVER s AS o3,
+  lag(doc_team) OVER s AS o4, lag(doc_group) OVER s AS o5, lag(attribution) OVER s AS o6
+  FROM daily_profile WINDOW s AS (PARTITION BY doc_homepage ORDER BY crawl_date)),
+c AS (
+  SELECT doc_homepage, crawl_date, 'online_consult' AS field, o1 AS old_value, online_consult AS new_value FROM w WHERE prev IS NOT NULL
+  UNION ALL SELECT doc_homepage, crawl_date, 'personal_dc', o2, personal_dc FROM w WHERE prev IS NOT NULL
+  UNION ALL SELECT doc_homepage, crawl_date, 'oder', o3, oder FROM w WHERE prev IS NOT NULL
+  UNION ALL SELECT doc_homepage, crawl_date, 'doc_team', o4, doc_team FROM w WHERE prev IS NOT NULL
+  UNION ALL SELECT doc_homepage, crawl_date, 'doc_group', o5, doc_group FROM w WHERE prev IS NOT NULL
+  UNION ALL SELECT doc_homepage, crawl_date, 'attribution', o6, attribution FROM w WHERE prev IS NOT NULL)
+SELECT * FROM c WHERE old_value IS DISTINCT FROM new_value"""
+
+STAGE_COVERAGE_REPORT_SQL = """
+WITH days AS (SELECT DISTINCT crawl_date FROM captures),
+s AS (SELECT count(DISTINCT homepage) AS seeds FROM daily_list WHERE length(homepage) > 0),
+i AS (SELECT crawl_date, count(*) AS info_rows, count(*) FILTER (WHERE length(homepage) > 0) AS with_site
+      FROM daily_info GROUP BY crawl_date),
+p AS (SELECT crawl_date, count(*) AS profiles FROM daily_profile GROUP BY crawl_date)
+SELECT d.crawl_date, s.seeds, coalesce(i.info_rows, 0) AS info_rows, coalesce(i.with_site, 0) AS with_site,
+  coalesce(p.profiles, 0) AS profiles
+FROM days d CROSS JOIN s LEFT JOIN i USING (crawl_date) LEFT JOIN p USING (crawl_date)"""
