@@ -718,10 +718,20 @@ SELECT CAST(date_trunc('month', gift_time) AS DATE) AS month, sum(n // r)::BIGIN
   count(DISTINCT doctor_id) AS doctors
 FROM per JOIN listed USING (doctor_id) GROUP BY ALL"""
 
-TOP_ARTICLES_SQL = f"WITH articles AS ({ARTICLES_SQL}) {TOP_ARTICLES_REPORT_SQL}"
-ARTICLE_READS_SQL = f"WITH articles AS ({ARTICLES_SQL}) {ARTICLE_READS_REPORT_SQL}"
-VOTES_BY_MONTH_SQL = f"WITH votes AS ({VOTES_SQL}) {VOTES_BY_MONTH_REPORT_SQL}"
-GIFTS_BY_MONTH_SQL = f"WITH gifts AS ({GIFTS_SQL}) {GIFTS_BY_MONTH_REPORT_SQL}"
+
+
+def _over(name: str, job_sql: str, report_sql: str) -> str:
+    """A report statement with the job's statement bound to ``name`` in front of it."""
+    body = report_sql.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {name} AS ({job_sql}),\n{body[5:]}"
+    return f"WITH {name} AS ({job_sql})\n{body}"
+
+
+TOP_ARTICLES_SQL = _over("articles", ARTICLES_SQL, TOP_ARTICLES_REPORT_SQL)
+ARTICLE_READS_SQL = _over("articles", ARTICLES_SQL, ARTICLE_READS_REPORT_SQL)
+VOTES_BY_MONTH_SQL = _over("votes", VOTES_SQL, VOTES_BY_MONTH_REPORT_SQL)
+GIFTS_BY_MONTH_SQL = _over("gifts", GIFTS_SQL, GIFTS_BY_MONTH_REPORT_SQL)
 
 DOCTOR_SUMMARY_REPORT_SQL = """
 WITH ids AS (SELECT doctor_id, count(*) AS listed FROM doctor_list WHERE doctor_id IS NOT NULL GROUP BY doctor_id),
