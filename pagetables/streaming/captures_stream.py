@@ -24,7 +24,7 @@ from pagetables.operators.markup import tidy_html, with_fields
 from pagetables.operators.rows import distinct_rows, usable_key
 from pagetables.plans import daily
 from pagetables.sources.captures import decode_body, generic_usable, has_body, with_kind
-from pagetables.session import configure
+from pagetables.session import checkpoint_root, configure
 
 CAPTURE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -49,14 +49,19 @@ def read_capture_stream(spark: SparkSession, folder: str, glob: str | None = Non
     return r.parquet(folder)
 
 
-def upsert_by_key(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def upsert_by_key(path: str, keys: Sequence[str], partition_col: str | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink that replaces rows by key in a parquet table at ``path``.
 
-    The merged table is written as a new version folder and a small pointer file names
-    the current version, so a batch that fails half-way leaves the previous version
-    intact and a replayed batch rewrites the same content.
+    With ``partition_col`` (a key column such as ``crawl_date``) the table is partitioned
+    by it and a batch rewrites only the partitions it touches: the stored rows of those
+    partitions are merged with the batch, cut from their lineage with ``checkpoint()``
+    and written back with dynamic partition overwrite.  A replayed batch merges the same
+    rows again, so replays are harmless.
+
+    Without it the merged table is written as a new version folder and a small pointer
+    file names the current version (for small tables, such as hourly counts).
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write_versioned(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = current_version(spark, path)
         new = batch
@@ -67,7 +72,39 @@ def upsert_by_key(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
         new.write.mode("overwrite").parquet(target)
         spark.createDataFrame([(target,)], "version string").coalesce(1).write.mode("overwrite").json(f"{path}/_current")
 
-    return write
+    def write_partitions(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        # The batch's updated keys are staged once, so the stateful plan runs only once.
+        stage = f"{path}/_staging/batch-{batch_id:08d}"
+        batch.write.mode("overwrite").parquet(stage)
+        staged = spark.read.parquet(stage)
+        # the handful of partition values this batch touches, to prune the stored table
+        touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+        merged = staged
+        if touched and _exists(spark, path):
+            old = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+            merged = old.join(staged.select(*keys), list(keys), "left_anti").unionByName(
+                staged.select(*old.columns)).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+        _remove(spark, stage)
+
+    return write_partitions if partition_col else write_versioned
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this sink wrote in the same batch."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -78,10 +115,17 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return rows[0]["version"] if rows else None
 
 
-def read_upserted(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType | str,
+                  partitioned: bool = False) -> DataFrame:
+    """The current content of an upserted table (empty with ``schema`` before any batch)."""
+    empty = spark.createDataFrame([], schema)
+    if partitioned:
+        if not _exists(spark, path):
+            return empty
+        return spark.read.parquet(path).select(*empty.columns)
     cur = current_version(spark, path)
     if cur is None:
-        return spark.createDataFrame([], schema)
+        return empty
     return spark.read.parquet(cur)
 
 
@@ -114,7 +158,8 @@ def incremental_extract(spark: SparkSession, source: str, daily_list: DataFrame,
         F.col("fetched_at").alias("time"),
     )
     best = parsed.groupBy("url", "crawl_date").agg(F.min(cand).alias("b")).select("url", "crawl_date", "b.*").drop("pref", "attempt")
-    _run(best.writeStream.outputMode("update").foreachBatch(upsert_by_key(sink, ["url", "crawl_date"])), checkpoint)
+    _run(best.writeStream.outputMode("update").foreachBatch(upsert_by_key(sink, ["url", "crawl_date"], "crawl_date")),
+         checkpoint)
     return info_from_sink(spark, sink)
 
 
@@ -124,7 +169,7 @@ INFO_SINK_SCHEMA = ("url string, crawl_date date, doc_name string, doc_hosp stri
 
 
 def info_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return read_upserted(spark, sink, INFO_SINK_SCHEMA).select(*daily.INFO_COLUMNS)
+    return read_upserted(spark, sink, INFO_SINK_SCHEMA, partitioned=True).select(*daily.INFO_COLUMNS)
 
 
 def capture_stream_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -149,8 +194,10 @@ def stream_first_valid(spark: SparkSession, source: str, sink: str, checkpoint:
         F.col("b.charset").alias("charset"),
         F.size(F.filter("_a", lambda a: a <= F.col("b.attempt"))).cast("bigint").alias("tries"),
     )
-    _run(out.writeStream.outputMode("update").foreachBatch(upsert_by_key(sink, ["url", "crawl_date"])), checkpoint)
-    return read_upserted(spark, sink, "url string, crawl_date date, attempt int, fetched_at timestamp, charset string, tries bigint")
+    _run(out.writeStream.outputMode("update").foreachBatch(upsert_by_key(sink, ["url", "crawl_date"], "crawl_date")),
+         checkpoint)
+    return read_upserted(spark, sink, "url string, crawl_date date, attempt int, fetched_at timestamp, charset string, "
+                                      "tries bigint", partitioned=True)
 
 
 def stream_run_report(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -161,9 +208,10 @@ def stream_run_report(spark: SparkSession, source: str, sink: str, checkpoint: s
         F.count(F.lit(1)).alias("captures"), F.count("error").alias("errors"),
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"),
     )
-    _run(g.writeStream.outputMode("update").foreachBatch(upsert_by_key(sink, ["crawl_date", "kind"])), checkpoint)
+    _run(g.writeStream.outputMode("update").foreachBatch(upsert_by_key(sink, ["crawl_date", "kind"], "crawl_date")),
+         checkpoint)
     return read_upserted(spark, sink, "crawl_date date, kind string, captures bigint, errors bigint, "
-                                      "first_fetch timestamp, last_fetch timestamp")
+                                      "first_fetch timestamp, last_fetch timestamp", partitioned=True)
 
 
 def windowed_fetch_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = "2 hours",
