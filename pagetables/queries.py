@@ -854,3 +854,49 @@ p AS (SELECT crawl_date, count(*) AS profiles FROM daily_profile GROUP BY crawl_
 SELECT d.crawl_date, s.seeds, coalesce(i.info_rows, 0) AS info_rows, coalesce(i.with_site, 0) AS with_site,
   coalesce(p.profiles, 0) AS profiles
 FROM days d CROSS JOIN s LEFT JOIN i USING (crawl_date) LEFT JOIN p USING (crawl_date)"""
+
+JSON_PAYLOADS_SQL = r"""
+WITH c AS (SELECT url, attempt, crawl_date, try(decode(body)) AS t, contains(url, '/loadmorearticle?') AS art
+           FROM captures
+           WHERE body IS NOT NULL AND (contains(url, '/loadmorearticle?') OR contains(url, '/ajaxshowlist?'))),
+v0 AS (SELECT *, coalesce(json_valid(t) AND starts_with(ltrim(t), '{'), false) AS ok FROM c),
+v AS (SELECT *, CASE WHEN ok AND art THEN json_extract_string(t, '$.pageInfo.pages')
+                     WHEN ok THEN json_extract_string(t, '$.data.pageInfo.totalPage') END AS pc FROM v0)
+SELECT url, attempt, crawl_date, NOT ok AS corrupt,
+  CASE WHEN ok AND regexp_full_match(trim(pc), '[0-9]+') THEN TRY_CAST(trim(pc) AS BIGINT) END AS page_count,
+  CASE WHEN NOT ok THEN NULL
+       WHEN art THEN CASE WHEN json_type(t, '$.content') = 'VARCHAR'
+                          THEN len(regexp_extract_all(json_extract_string(t, '$.content'), '<li[\s>/]')) END
+       ELSE CASE WHEN json_type(t, '$.data.list') = 'ARRAY' THEN json_array_length(t, '$.data.list') END
+  END::BIGINT AS items
+FROM v"""
+
+# Page requests implied by each paged endpoint's first page (as chosen by first_valid_attempt).
+EXPAND_PAGES_SQL = rf"""
+WITH f AS ({FIRST_VALID_ATTEMPT_SQL}),
+first AS (SELECT DISTINCT c.url, c.charset, c.body,
+            CASE WHEN contains(c.url, '/loadmorearticle?') THEN 'article_page'
+                 WHEN contains(c.url, '/ajaxshowlist?') THEN 'vote_page' ELSE 'gift_page' END AS kind
+          FROM f JOIN captures c ON c.url = f.url AND c.crawl_date = f.crawl_date AND c.attempt = f.attempt
+          WHERE (contains(c.url, '/loadmorearticle?') AND ends_with(c.url, 'p=1'))
+             OR (contains(c.url, '/ajaxgetpresentlist.htm') AND ends_with(c.url, 'p=1'))
+             OR (contains(c.url, '/ajaxshowlist?') AND contains(c.url, '&num=1&'))),
+n AS (SELECT url, kind,
+        CASE WHEN kind = 'article_page' THEN
+               CASE WHEN regexp_full_match(trim(json_extract_string(try(decode(body)), '$.pageInfo.pages')), '[0-9]+')
+                    THEN TRY_CAST(trim(json_extract_string(try(decode(body)), '$.pageInfo.pages')) AS BIGINT) END
+             WHEN kind = 'vote_page' THEN
+               CASE WHEN regexp_full_match(trim(json_extract_string(try(decode(body)), '$.data.pageInfo.totalPage')), '[0-9]+')
+                    THEN TRY_CAST(trim(json_extract_string(try(decode(body)), '$.data.pageInfo.totalPage')) AS BIGINT) END
+             ELSE TRY_CAST(nullif(regexp_extract(regexp_replace(
+                    CASE WHEN upper(coalesce(charset, '')) = 'GBK'
+                         THEN regexp_extract({_BYTES_AS_TEXT}, '\\xB9\\xB2(.+)\\xD2\\xB3', 1)
+                         ELSE regexp_extract({_BYTES_AS_TEXT}, '\\xE5\\x85\\xB1(.+)\\xE9\\xA1\\xB5', 1) END,
+                    '\\x[0-9A-F][0-9A-F]', '', 'g'), '[0-9]+'), '') AS BIGINT)
+        END AS n
+      FROM first),
+p AS (SELECT url AS first_url, kind, unnest(range(1, n + 1)) AS page FROM n WHERE n >= 1),
+u AS (SELECT first_url, page,
+        CASE WHEN kind = 'vote_page' THEN replace(first_url, '&num=1&', '&num=' || page || '&')
+             ELSE regexp_replace(first_url, 'p=1$', 'p=' || page) END AS url FROM p)
+SELECT u.first_url, u.page, u.url, u.url IN (SELECT url FROM captures) AS captured FROM u"""
