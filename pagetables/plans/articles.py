@@ -38,8 +38,9 @@ def seeds_of(doctor_list: DataFrame) -> DataFrame:
 
 
 def _chosen_pages(captures: DataFrame) -> DataFrame:
-    caps = captures_for(captures, "article_page")
-    v = json_object(F.decode(F.col("body"), "UTF-8"))
+    # parse each body once into a column; the validity test and the fields read it
+    caps = captures_for(captures, "article_page").withColumn("_v", json_object(F.decode(F.col("body"), "UTF-8")))
+    v = F.col("_v")
     return resolve(
         caps, valid=v.isNotNull(), budget=DEFAULT_BUDGET,
         carry={

@@ -57,8 +57,9 @@ def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     # two periods per doctor: a fixed two-row table, so broadcasting it is bounded
     plans = keys.crossJoin(F.broadcast(periods))
     plans = plans.withColumn("url", vote_page_url("period", "pinyin", "vote_doctor_id", F.lit(1)))
-    v = json_object(F.decode(F.col("body"), "UTF-8"))
-    vcaps = captures_for(captures, "vote_page")
+    # parse each body once into a column; the validity test and the fields read it
+    vcaps = captures_for(captures, "vote_page").withColumn("_v", json_object(F.decode(F.col("body"), "UTF-8")))
+    v = F.col("_v")
     chosen = resolve(vcaps, valid=v.isNotNull(), budget=DEFAULT_BUDGET, carry={
         "fetched_at": F.col("fetched_at"),
         "n": integer_text(F.try_variant_get(v, "$.data.pageInfo.totalPage", "string")),
