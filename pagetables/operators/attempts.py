@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.sources.captures import generic_usable, with_budget, with_kind
+from pagetables.sources.captures import generic_usable, narrow, with_budget, with_kind
 
 
 def choose_attempt(
@@ -56,7 +56,7 @@ def first_valid_attempt(captures: DataFrame) -> DataFrame:
     Usable: a non-empty body, and one JSON object for article and vote list pages.
     Budgets: 9 for info pages and personal sites, 11 for gift pages, 12 otherwise.
     """
-    df = with_budget(with_kind(captures.select("url", "attempt", "crawl_date", "fetched_at", "charset", "body")))
+    df = with_budget(with_kind(narrow(captures, "url", "attempt", "crawl_date", "fetched_at", "charset", "body")))
     return choose_attempt(
         df,
         ["url", "crawl_date"],

@@ -16,14 +16,14 @@ from pyspark.sql import types as T
 
 from pagetables.functions.urls import budget_of
 from pagetables.operators.attempts import choose_attempt
-from pagetables.sources.captures import decode_body, generic_usable, with_kind
+from pagetables.sources.captures import decode_body, generic_usable, narrow, with_kind
 
 PageFn = Callable[[str, str], Iterable[dict]]
 
 
 def chosen_pages(captures: DataFrame, url_filter: Column | None = None) -> DataFrame:
     """(url, crawl_date, text) of the capture first_valid_attempt picks per group."""
-    df = with_kind(captures.select("url", "attempt", "crawl_date", "charset", "body"))
+    df = with_kind(narrow(captures, "url", "attempt", "crawl_date", "charset", "body"))
     if url_filter is not None:
         df = df.where(url_filter)
     chosen = choose_attempt(df.withColumn("budget", budget_of("kind")), ["url", "crawl_date"],

@@ -22,8 +22,10 @@ class JobResult:
 
 
 def captures_for(captures: DataFrame, kind: str, cols: Sequence[str] = ("url", "attempt", "crawl_date", "fetched_at", "charset", "body")) -> DataFrame:
-    """Captures of one response kind, only the needed columns."""
-    return with_kind(captures.select(*cols)).where(F.col("kind") == kind).drop("kind")
+    """Captures of one response kind, only the needed columns (a stored ``kind`` column
+    is used as it is, so staged captures are pruned to that kind's folders)."""
+    keep = list(cols) + (["kind"] if "kind" in captures.columns and "kind" not in cols else [])
+    return with_kind(captures.select(*keep)).where(F.col("kind") == kind).drop("kind")
 
 
 def resolve(

@@ -16,7 +16,7 @@ from pagetables.operators.attempts import choose_attempt, first_valid_attempt, u
 from pagetables.operators.keyvalue import kv_lines as kv_long
 from pagetables.operators.markup import css_path, tidy_html, with_fields
 from pagetables.plans.base import captures_for
-from pagetables.sources.captures import decode_body, has_body, integer_text, json_object, with_kind
+from pagetables.sources.captures import decode_body, has_body, integer_text, json_object, narrow, with_kind
 
 REPLACEMENT = "�"
 _MICROS_PER_DAY = 86_400_000_000
@@ -43,7 +43,7 @@ def run_report(captures: DataFrame) -> DataFrame:
 
 def retry_histogram(captures: DataFrame) -> DataFrame:
     """Per kind: how many (url, crawl_date) requests needed each number of tries (null: never)."""
-    groups = with_kind(captures.select("url", "crawl_date").distinct())
+    groups = with_kind(narrow(captures, "url", "crawl_date").distinct())
     chosen = first_valid_attempt(captures).select("url", "crawl_date", F.col("attempt").alias("tries"))
     return groups.join(chosen, ["url", "crawl_date"], "left").groupBy("kind", "tries").agg(
         F.count(F.lit(1)).alias("requests")
@@ -52,7 +52,7 @@ def retry_histogram(captures: DataFrame) -> DataFrame:
 
 def late_captures(captures: DataFrame) -> DataFrame:
     """Captures that arrived after their crawl day (UTC), per day and kind, with the worst delay."""
-    df = with_kind(captures.select("url", "attempt", "crawl_date", "fetched_at"))
+    df = with_kind(narrow(captures, "url", "attempt", "crawl_date", "fetched_at"))
     late = df.where(utc_date("fetched_at") > F.col("crawl_date"))
     day_end = (F.unix_date("crawl_date").cast("bigint") + 1) * F.lit(_MICROS_PER_DAY)
     return late.groupBy("crawl_date", "kind").agg(
@@ -83,7 +83,7 @@ def charset_check(captures: DataFrame) -> DataFrame:
 
 def approx_body_size_quantiles(captures: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per kind: exact count and approximate median and 95th percentile of body bytes."""
-    df = with_kind(captures.select("url", "body")).where(F.col("body").isNotNull())
+    df = with_kind(narrow(captures, "url", "body")).where(F.col("body").isNotNull())
     q = F.percentile_approx(F.octet_length("body"), [0.5, 0.95], accuracy)
     return df.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "kind", "n", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p95")
@@ -92,13 +92,13 @@ def approx_body_size_quantiles(captures: DataFrame, accuracy: int = 10_000) -> D
 
 def approx_distinct_sites(captures: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per crawl day: estimated distinct info-page and personal-site URLs (HyperLogLog++)."""
-    df = with_kind(captures.select("url", "crawl_date")).where(F.col("kind").isin("info", "site"))
+    df = with_kind(narrow(captures, "url", "crawl_date")).where(F.col("kind").isin("info", "site"))
     return df.groupBy("crawl_date", "kind").agg(F.approx_count_distinct("url", rsd).alias("distinct_urls"))
 
 
 def expand_pages(captures: DataFrame) -> DataFrame:
     """Every page request implied by a usable first page of the paged list endpoints."""
-    df = with_kind(captures.select("url", "attempt", "crawl_date", "charset", "body"))
+    df = with_kind(narrow(captures, "url", "attempt", "crawl_date", "charset", "body"))
     first = df.where(
         (F.col("kind").isin("article_page", "gift_page") & F.col("url").endswith("p=1"))
         | ((F.col("kind") == "vote_page") & F.col("url").contains("&num=1&"))
@@ -130,7 +130,7 @@ def expand_pages(captures: DataFrame) -> DataFrame:
 
 def chosen_html_pages(captures: DataFrame, kinds=HTML_KINDS) -> DataFrame:
     """Per (url, crawl_date) of HTML kinds: the capture first_valid_attempt picks, as XHTML."""
-    df = with_kind(captures.select("url", "attempt", "crawl_date", "charset", "body")).where(F.col("kind").isin(*kinds))
+    df = with_kind(narrow(captures, "url", "attempt", "crawl_date", "charset", "body")).where(F.col("kind").isin(*kinds))
     chosen = choose_attempt(
         df.withColumn("budget", budget_of("kind")), ["url", "crawl_date"], valid=has_body(),
         budget=F.col("budget"), carry=["charset", "body"],

@@ -35,9 +35,30 @@ def has_body(body="body") -> Column:
 
 
 def with_kind(df: DataFrame) -> DataFrame:
+    """Add the response kind of each URL; a stored ``kind`` column is kept as it is, so a
+    filter on it prunes the partitions of a table written by :func:`stage_captures`."""
+    if "kind" in df.columns:
+        return df
     return df.withColumn("kind", kind_of("url"))
 
 
+def narrow(captures: DataFrame, *cols: str) -> DataFrame:
+    """The named columns, plus a stored ``kind`` column when the table has one."""
+    extra = ["kind"] if "kind" in captures.columns and "kind" not in cols else []
+    return captures.select(*cols, *extra)
+
+
+def stage_captures(captures: DataFrame, path: str) -> None:
+    """Store captures partitioned by crawl day and response kind.
+
+    Every job reads the captures of one or two kinds.  On the raw table each job scans all
+    bodies; on the staged copy a job reads only its kinds' folders (and one day's folder
+    for the daily run).  Re-staging a day replaces only that day's folders.
+    """
+    (with_kind(captures).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("crawl_date", "kind").parquet(path))
+
+
 def generic_usable(kind="kind", body="body", charset="charset") -> Column:
     """Usable response: non-empty body, and one JSON object for the JSON list kinds."""
     k = _col(kind)
