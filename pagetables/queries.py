@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetables.operators import attempts, rows as row_ops, sharding
 from pagetables.plans import affiliations as aff_job
 from pagetables.plans import articles as art_job
-from pagetables.plans import crawl, daily, reports, runs
+from pagetables.plans import crawl, daily, pages, reports, runs
 from pagetables.plans import gifts as gift_job
 from pagetables.plans import hospitals as hosp_job
 from pagetables.plans import votes as vote_job
@@ -403,6 +403,43 @@ def streamed_hourly_fetches(spark, folder):
     return captures_stream.windowed_fetch_counts(spark, folder, sink, ckpt, glob="captures.parquet")
 
 
+# -- page-level steps -------------------------------------------------------------------
+def info_fields_raw(spark, folder):
+    return pages.info_page_fields(captures(spark, folder))
+
+
+def hospital_grade_labels(spark, folder):
+    return pages.hospital_labels(captures(spark, folder))
+
+
+def site_fields_by_class(spark, folder):
+    return pages.site_class_fields(captures(spark, folder))
+
+
+def site_statistics_wide(spark, folder):
+    return pages.site_statistics(captures(spark, folder))
+
+
+def article_list_items(spark, folder):
+    return pages.article_items(captures(spark, folder))
+
+
+def article_pages_with_markup(spark, folder):
+    return pages.article_pages_with_items(captures(spark, folder))
+
+
+def vote_list_items(spark, folder):
+    return pages.vote_items(captures(spark, folder))
+
+
+def profile_requests(spark, folder):
+    return pages.resolve_profiles(doctor_list(spark, folder), captures(spark, folder))
+
+
+def vote_first_pages(spark, folder):
+    return pages.vote_period_requests(doctor_list(spark, folder), captures(spark, folder))
+
+
 # -- links --------------------------------------------------------------------------------
 def reachable_from_seeds(spark, folder):
     from pagetables.plans.graph import reachable_pages
