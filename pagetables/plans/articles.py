@@ -51,9 +51,26 @@ def _chosen_pages(captures: DataFrame) -> DataFrame:
     )
 
 
+def names_by_doctor(seeds: DataFrame) -> DataFrame:
+    """One row per doctor id: the seed names listed for it (nulls kept), as an array.
+
+    Carrying this small array from the one-row-per-doctor stage through the page rows
+    means item rows never meet the seeds in a join on doctor id, where a very active
+    doctor would put a large share of all rows into one task.
+    """
+    return seeds.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
+        F.collect_list(F.struct("doctor_name")).alias("_names"))
+
+
+def with_names(df: DataFrame) -> DataFrame:
+    """One row per seed name of each row's doctor (drops the carried array)."""
+    return df.withColumn("_n", F.explode("_names")).withColumn("doctor_name", F.col("_n.doctor_name")).drop(
+        "_names", "_n")
+
+
 def _plan(doctor_list: DataFrame, captures: DataFrame):
     seeds = seeds_of(doctor_list)
-    ids = seeds.select("doctor_id").where(F.col("doctor_id").isNotNull()).distinct()
+    ids = names_by_doctor(seeds)
     req1 = ids.withColumn("url", article_page_url("doctor_id", F.lit(1)))
     caps = captures_for(captures, "article_page", ("url",))
     captured1 = req1.join(caps.distinct(), "url", "left_semi")
@@ -64,8 +81,8 @@ def _plan(doctor_list: DataFrame, captures: DataFrame):
         .when(F.col("n") == 0, F.lit("zero_pages"))
     )
     first = captured1.join(chosen.select("url", "n", F.lit(True).alias("_found")), "url", "left")
-    stubs = first.select("doctor_id", stub_reason.alias("reason")).where(F.col("reason").isNotNull())
-    pages = expand_pages(first.where(F.col("n") >= 1).select("doctor_id", "n"), "n")
+    stubs = first.select("doctor_id", "_names", stub_reason.alias("reason")).where(F.col("reason").isNotNull())
+    pages = expand_pages(first.where(F.col("n") >= 1).select("doctor_id", "_names", "n"), "n")
     pages = pages.withColumn("url", article_page_url("doctor_id", F.col("page")))
     got = pages.join(chosen.select("url", "fetched_at", "content"), "url")
     return seeds, req1, pages, got, stubs
@@ -73,22 +90,23 @@ def _plan(doctor_list: DataFrame, captures: DataFrame):
 
 def articles(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     seeds, req1, pages, got, stubs = _plan(doctor_list, captures)
-    # A doctor whose valid pages hold no '<div' at all gets no row (not even a stub).
+    # A doctor whose valid pages hold no '<div' at all gets no row (not even a stub).  Those
+    # doctors are few, so the anti join is broadcast once their count is known at run time.
     with_div = got.groupBy("doctor_id").agg(F.max(F.col("content").contains("<div").cast("int")).alias("_div"))
-    keep = with_div.where(F.col("_div") == 1).select("doctor_id")
+    unmarked = with_div.where(F.col("_div") == 0).select("doctor_id")
     items = extract_records(
-        got.join(keep, "doctor_id", "left_semi").select("doctor_id", "page", "fetched_at", "content"),
+        got.join(unmarked, "doctor_id", "left_anti").select("doctor_id", "_names", "page", "fetched_at", "content"),
         "content", "li", ITEM_PATHS,
     )
     as_of = utc_date("fetched_at")
     items = items.select(
-        "doctor_id", "article_link", "article_title", "label",
+        "doctor_id", "_names", "article_link", "article_title", "label",
         normalise_date(F.col("_time"), as_of).alias("article_time"),
         scale_wan(F.col("_reads")).alias("read_account"),
         as_of.alias("date"),
     )
-    rows = items.join(seeds, "doctor_id").select(*COLUMNS)
-    stub_rows = stubs.join(seeds, "doctor_id").select(
+    rows = with_names(items).select(*COLUMNS)
+    stub_rows = with_names(stubs).select(
         "doctor_name", "doctor_id",
         *[F.lit(None).cast(t).alias(c) for c, t in [
             ("article_link", "string"), ("article_title", "string"), ("label", "string"),
@@ -96,10 +114,10 @@ def articles(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     )
     caps = captures_for(captures, "article_page", ("url",))
     pending = pending_of(req1.select("url").unionByName(pages.select("url")), caps)
-    return JobResult(rows=rows.unionByName(stub_rows), rejects=stubs, pending=pending)
+    return JobResult(rows=rows.unionByName(stub_rows), rejects=stubs.drop("_names"), pending=pending)
 
 
 def article_stubs(doctor_list: DataFrame, captures: DataFrame) -> DataFrame:
     """Doctors with a captured page 1 but no usable page count, or a count of 0."""
-    seeds, _, _, _, stubs = _plan(doctor_list, captures)
-    return stubs.join(seeds, "doctor_id").select("doctor_name", "doctor_id", "reason")
+    _, _, _, _, stubs = _plan(doctor_list, captures)
+    return with_names(stubs).select("doctor_name", "doctor_id", "reason").distinct()

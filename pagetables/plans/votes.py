@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetables.functions.dates import normalise_date, utc_date
 from pagetables.functions.text import build_url, drop_time, first_match
 from pagetables.functions.urls import DEFAULT_BUDGET, VOTE_INDEX_LINK, profile_url, vote_page_url
-from pagetables.plans.articles import seeds_of
+from pagetables.plans.articles import names_by_doctor, seeds_of, with_names
 from pagetables.plans.base import JobResult, captures_for, expand_pages, pending_of, resolve
 from pagetables.sources.captures import decode_body, integer_text, json_object
 
@@ -54,8 +54,11 @@ def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     keys, seeds, hop_requests = vote_keys_of(doctor_list, captures)
     spark = doctor_list.sparkSession
     periods = spark.createDataFrame([(k,) for k in PERIODS], "period int")
+    # Seed names join the keys while both have one row per doctor; the pages then carry them.
+    # (Keys without a doctor id still request their pages but yield no rows.)
+    named = keys.join(names_by_doctor(seeds), "doctor_id", "left")
     # two periods per doctor: a fixed two-row table, so broadcasting it is bounded
-    plans = keys.crossJoin(F.broadcast(periods))
+    plans = named.crossJoin(F.broadcast(periods))
     plans = plans.withColumn("url", vote_page_url("period", "pinyin", "vote_doctor_id", F.lit(1)))
     # parse each body once into a column; the validity test and the fields read it
     vcaps = captures_for(captures, "vote_page").withColumn("_v", json_object(F.decode(F.col("body"), "UTF-8")))
@@ -66,12 +69,12 @@ def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
         "items": F.try_variant_get(v, "$.data.list", VOTE_ITEM),
     })
     first = plans.join(chosen.select("url", "n"), "url")
-    pages = expand_pages(first.select("doctor_id", "period", "pinyin", "vote_doctor_id", "n"), "n")
+    pages = expand_pages(first.select("doctor_id", "_names", "period", "pinyin", "vote_doctor_id", "n"), "n")
     pages = pages.withColumn("url", vote_page_url("period", "pinyin", "vote_doctor_id", F.col("page")))
-    got = pages.select("doctor_id", "url").join(chosen.select("url", "fetched_at", "items"), "url")
+    got = pages.select("doctor_id", "_names", "url").join(chosen.select("url", "fetched_at", "items"), "url")
     as_of = utc_date("fetched_at")
-    items = got.select("doctor_id", as_of.alias("_as_of"), F.explode("items").alias("it")).select(
-        "doctor_id",
+    items = got.select("doctor_id", "_names", as_of.alias("_as_of"), F.explode("items").alias("it")).select(
+        "doctor_id", "_names",
         F.col("it.typeDesc").alias("category"),
         F.col("it.effect").alias("effect"),
         F.col("it.attitude").alias("attitude"),
@@ -79,7 +82,7 @@ def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
         normalise_date(drop_time(F.col("it.time")), F.col("_as_of")).alias("vote_time"),
         F.col("it.jsdetailurl").alias("vote_url"),
     )
-    rows = items.join(seeds, "doctor_id").select(*COLUMNS)
+    rows = with_names(items).select(*COLUMNS)
     all_caps = captures.select("url")
     pending = pending_of(
         hop_requests.unionByName(plans.select("url")).unionByName(pages.select("url")), all_caps
