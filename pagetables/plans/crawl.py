@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.dates import utc_date
 from pagetables.functions.numbers import page_count
-from pagetables.functions.urls import HTML_KINDS, budget_of, kind_of
+from pagetables.functions.urls import HTML_KINDS, budget_of
 from pagetables.operators.attempts import choose_attempt, first_valid_attempt, usable_flags
 from pagetables.operators.keyvalue import kv_lines as kv_long
 from pagetables.operators.markup import css_path, tidy_html, with_fields
-from pagetables.plans.base import captures_for
 from pagetables.sources.captures import decode_body, has_body, integer_text, json_object, narrow, with_kind
 
 REPLACEMENT = "�"

@@ -16,7 +16,6 @@ from pagetables.plans.crawl import chosen_html_pages
 from pagetables.session import checkpoint_root
 
 
-
 def absolute(href, page_url) -> F.Column:
     """'//x' -> 'https://x'; '/x' -> the page's scheme and host + '/x'; others unchanged."""
     h = F.col(href) if isinstance(href, str) else href

@@ -5,7 +5,6 @@ gift rejects, daily rejects and pending requests."""
 from __future__ import annotations
 
 import json
-import math
 import re
 from collections import Counter, defaultdict
 
