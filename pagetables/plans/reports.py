@@ -267,3 +267,46 @@ def daily_info_upsert(history: DataFrame | None, day_rows: DataFrame) -> DataFra
         return new.select(*cols)
     kept = history.join(new.select("homepage", "crawl_date"), ["homepage", "crawl_date"], "left_anti")
     return kept.select(*cols).unionByName(new.select(*cols))
+
+
+def article_activity_by_month(articles: DataFrame) -> DataFrame:
+    """Per doctor and month of publication: articles, their reads and how many are paid.
+
+    Articles are counted once per link (a link seen on several listings counts once, with
+    its largest read count).
+    """
+    per = articles.where(F.col("article_link").isNotNull() & F.col("article_time").isNotNull()
+                         & F.col("doctor_id").isNotNull()).groupBy("doctor_id", "article_link").agg(
+        F.min("article_time").alias("t"), F.max("read_account").alias("r"),
+        F.max((F.col("label") == "付费").cast("int")).alias("p"))
+    return per.groupBy("doctor_id", F.trunc("t", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("articles"), F.sum("r").cast("bigint").alias("reads"),
+        F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("paid"))
+
+
+def vote_effect_by_category(votes: DataFrame, affiliations: DataFrame) -> DataFrame:
+    """Per hospital and vote category: votes, rated votes and the share rating the effect
+    satisfied.  Votes are counted per doctor first, so a very active doctor adds one row
+    per category to the join."""
+    per_doctor = votes.groupBy("doctor_id", "category").agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.count_if(usable_key("effect") & (F.col("effect") != "还不知道")).alias("rated"),
+        F.count_if(F.col("effect").isin("满意", "很满意")).alias("satisfied"),
+    )
+    pairs = affiliations.where(F.col("hosp_id").isNotNull()).select("doctor_id", "hosp_id").distinct()
+    g = per_doctor.join(pairs, "doctor_id").groupBy("hosp_id", "category").agg(
+        F.sum("votes").cast("bigint").alias("votes"), F.sum("rated").cast("bigint").alias("rated"),
+        F.sum("satisfied").cast("bigint").alias("satisfied"))
+    return g.withColumn("share", F.when(F.col("rated") > 0, F.col("satisfied") / F.col("rated")))
+
+
+def site_counter_drops(profile: DataFrame) -> DataFrame:
+    """Personal-site counters that fell since the site's previous crawl day, one row per
+    site, day and falling counter (visits, patients, letters, gifts)."""
+    deltas = daily_counter_deltas(profile)
+    names = {"d_visit": "visit_total", "d_patient": "total_patient", "d_tl": "tl_num", "d_gift": "gift_num"}
+    stacked = deltas.select("doc_homepage", "crawl_date", "prev_date", F.explode(F.array(*[
+        F.struct(F.lit(counter).alias("counter"), F.col(d).alias("delta")) for d, counter in names.items()
+    ])).alias("_c"))
+    return stacked.select("doc_homepage", "crawl_date", "prev_date", "_c.counter", "_c.delta").where(
+        F.col("delta") < 0)

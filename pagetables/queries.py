@@ -366,6 +366,19 @@ def read_count_quantiles(spark, folder):
     return reports.approx_read_quantiles(article_table(spark, folder))
 
 
+def monthly_article_activity(spark, folder):
+    return reports.article_activity_by_month(article_table(spark, folder))
+
+
+def hospital_category_satisfaction(spark, folder):
+    dl, cap = doctor_list(spark, folder), captures(spark, folder)
+    return reports.vote_effect_by_category(vote_job.votes(dl, cap).rows, aff_job.affiliations(dl, cap).rows)
+
+
+def falling_site_counters(spark, folder):
+    return reports.site_counter_drops(daily_profile_table(spark, folder))
+
+
 # -- streaming --------------------------------------------------------------------------
 def _stream_dirs(spark, name):
     root = scratch_dir(spark, name)
@@ -937,3 +950,31 @@ u AS (SELECT first_url, page,
         CASE WHEN kind = 'vote_page' THEN replace(first_url, '&num=1&', '&num=' || page || '&')
              ELSE regexp_replace(first_url, 'p=1$', 'p=' || page) END AS url FROM p)
 SELECT u.first_url, u.page, u.url, u.url IN (SELECT url FROM captures) AS captured FROM u"""
+
+ARTICLE_ACTIVITY_REPORT_SQL = """
+WITH per AS (SELECT doctor_id, article_link, min(article_time) AS t, max(read_account) AS r,
+               max(CASE WHEN label = '付费' THEN 1 ELSE 0 END) AS p
+             FROM articles WHERE article_link IS NOT NULL AND article_time IS NOT NULL AND doctor_id IS NOT NULL
+             GROUP BY doctor_id, article_link)
+SELECT doctor_id, CAST(date_trunc('month', t) AS DATE) AS month, count(*) AS articles, sum(r)::BIGINT AS reads,
+  coalesce(sum(p), 0)::BIGINT AS paid
+FROM per GROUP BY ALL"""
+
+ARTICLE_ACTIVITY_SQL = _over("articles", ARTICLES_SQL, ARTICLE_ACTIVITY_REPORT_SQL)
+
+VOTE_EFFECT_BY_CATEGORY_REPORT_SQL = """
+WITH pairs AS (SELECT DISTINCT doctor_id, hosp_id FROM affiliations WHERE hosp_id IS NOT NULL),
+j AS (SELECT p.hosp_id, v.category, v.effect FROM votes v JOIN pairs p USING (doctor_id)),
+c AS (SELECT hosp_id, category, count(*) AS votes,
+        count(*) FILTER (WHERE length(effect) > 0 AND effect <> '还不知道') AS rated,
+        count(*) FILTER (WHERE effect IN ('满意', '很满意')) AS satisfied
+      FROM j GROUP BY hosp_id, category)
+SELECT *, CASE WHEN rated > 0 THEN satisfied / rated END AS share FROM c"""
+
+SITE_COUNTER_DROPS_REPORT_SQL = f"""
+WITH d AS ({DAILY_COUNTER_DELTAS_REPORT_SQL}),
+s AS (SELECT doc_homepage, crawl_date, prev_date, 'visit_total' AS counter, d_visit AS delta FROM d
+      UNION ALL SELECT doc_homepage, crawl_date, prev_date, 'total_patient', d_patient FROM d
+      UNION ALL SELECT doc_homepage, crawl_date, prev_date, 'tl_num', d_tl FROM d
+      UNION ALL SELECT doc_homepage, crawl_date, prev_date, 'gift_num', d_gift FROM d)
+SELECT * FROM s WHERE delta < 0"""
