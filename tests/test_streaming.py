@@ -86,3 +86,16 @@ def test_stream_run_report_counts_every_row(spark, landing):
         "crawl_date", "kind", (F.col("captures") + F.coalesce("c2", F.lit(0))).alias("captures"),
         (F.col("errors") + F.coalesce("e2", F.lit(0))).alias("errors"), "first_fetch", "last_fetch")
     assert rows_of_spark(out, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_hourly_counts_in_one_batch_count_every_row(spark, landing):
+    base, staged, files, caps = landing
+    src = os.path.join(base, "hourly", "src")
+    os.makedirs(src)
+    for f in files:
+        shutil.copy(os.path.join(staged, f), os.path.join(src, f))
+    out = cs.windowed_fetch_counts(spark, src, os.path.join(base, "hourly", "sink"),
+                                   os.path.join(base, "hourly", "ckpt"), glob="*.parquet")
+    want = caps.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("captures")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "captures")
+    assert rows_of_spark(out, want.columns) == rows_of_spark(want, want.columns)
