@@ -459,7 +459,7 @@ def reachable_from_seeds(spark, folder):
     return reachable_pages(doctor_list(spark, folder), daily_list(spark, folder), captures(spark, folder))
 
 
-# -- reference SQL ------------------------------------------------------------------------
+# -- DuckDB statements -----------------------------------------------------------------
 # DuckDB statements that say what some of the queries above return, over the input tables
 # registered as views under their names.  The tests compare each query with its statement;
 # they share no code with the Spark plans.
