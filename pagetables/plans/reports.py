@@ -310,3 +310,27 @@ def site_counter_drops(profile: DataFrame) -> DataFrame:
     ])).alias("_c"))
     return stacked.select("doc_homepage", "crawl_date", "prev_date", "_c.counter", "_c.delta").where(
         F.col("delta") < 0)
+
+
+def doctor_hospital_moves(info: DataFrame) -> DataFrame:
+    """Info-page rows whose hospital differs from the same personal site's previous crawl day.
+
+    Per (homepage, crawl_date) the latest row counts.  Only a change between two named
+    hospitals is a move; a day where the hospital is missing is skipped, so the next named
+    hospital is compared with the last named one.
+    """
+    per_day = info.where(F.col("homepage").isNotNull() & usable_key("doc_hosp")).groupBy("homepage", "crawl_date").agg(
+        F.max_by("doc_hosp", F.struct("time", "doc_hosp")).alias("hosp"))
+    w = Window.partitionBy("homepage").orderBy("crawl_date")
+    p = per_day.select("homepage", "crawl_date", "hosp", F.lag("crawl_date").over(w).alias("prev_date"),
+                       F.lag("hosp").over(w).alias("old_hosp"))
+    return p.where(F.col("prev_date").isNotNull() & (F.col("hosp") != F.col("old_hosp"))).select(
+        "homepage", "crawl_date", "prev_date", "old_hosp", F.col("hosp").alias("new_hosp"))
+
+
+def reply_rate_by_doctor(votes: DataFrame) -> DataFrame:
+    """Per doctor: votes, votes with at least one reply, their share and the replies in all."""
+    g = votes.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
+        F.count(F.lit(1)).alias("votes"), F.count_if(F.col("reply_no") > 0).alias("replied"),
+        F.coalesce(F.sum("reply_no"), F.lit(0)).cast("bigint").alias("replies"))
+    return g.select("doctor_id", "votes", "replied", (F.col("replied") / F.col("votes")).alias("reply_share"), "replies")

@@ -379,6 +379,14 @@ def falling_site_counters(spark, folder):
     return reports.site_counter_drops(daily_profile_table(spark, folder))
 
 
+def hospital_moves(spark, folder):
+    return reports.doctor_hospital_moves(daily_info_table(spark, folder))
+
+
+def vote_reply_rates(spark, folder):
+    return reports.reply_rate_by_doctor(vote_table(spark, folder))
+
+
 # -- streaming --------------------------------------------------------------------------
 def _stream_dirs(spark, name):
     root = scratch_dir(spark, name)
@@ -978,3 +986,18 @@ s AS (SELECT doc_homepage, crawl_date, prev_date, 'visit_total' AS counter, d_vi
       UNION ALL SELECT doc_homepage, crawl_date, prev_date, 'tl_num', d_tl FROM d
       UNION ALL SELECT doc_homepage, crawl_date, prev_date, 'gift_num', d_gift FROM d)
 SELECT * FROM s WHERE delta < 0"""
+
+HOSPITAL_MOVES_REPORT_SQL = """
+WITH d AS (SELECT homepage, crawl_date, arg_max(doc_hosp, struct_pack(t := time, h := doc_hosp)) AS hosp
+           FROM daily_info WHERE homepage IS NOT NULL AND length(doc_hosp) > 0 GROUP BY homepage, crawl_date),
+w AS (SELECT *, lag(crawl_date) OVER s AS prev_date, lag(hosp) OVER s AS old_hosp
+      FROM d WINDOW s AS (PARTITION BY homepage ORDER BY crawl_date))
+SELECT homepage, crawl_date, prev_date, old_hosp, hosp AS new_hosp FROM w
+WHERE prev_date IS NOT NULL AND hosp <> old_hosp"""
+
+REPLY_RATE_REPORT_SQL = """
+SELECT doctor_id, count(*) AS votes, count(*) FILTER (WHERE reply_no > 0) AS replied,
+  (count(*) FILTER (WHERE reply_no > 0)) / count(*) AS reply_share, coalesce(sum(reply_no), 0)::BIGINT AS replies
+FROM votes WHERE doctor_id IS NOT NULL GROUP BY doctor_id"""
+
+REPLY_RATE_SQL = _over("votes", VOTES_SQL, REPLY_RATE_REPORT_SQL)
