@@ -152,3 +152,16 @@ def test_records_keep_missing_child_null(spark):
     paths = {"link": "/li/a/@href", "title": '/li/a/p[@class="t"]/text()', "label": '/li/a/span[@class="pay"]/text()'}
     got = [(r.pos, r.link, r.title, r.label) for r in extract_records(df, "content", "li", paths).orderBy("pos").collect()]
     assert got == [(1, "/1", "A", "付费"), (2, "/2", "B & C", None), (3, "/3", "D", "x")]
+
+
+def test_hospital_moves_skip_days_without_a_hospital(spark):
+    from pagetables.plans.reports import doctor_hospital_moves
+    rows = [("s", dt.date(2018, 5, 1), "甲", dt.datetime(2018, 5, 1, 1)),
+            ("s", dt.date(2018, 5, 2), None, dt.datetime(2018, 5, 2, 1)),
+            ("s", dt.date(2018, 5, 3), "乙", dt.datetime(2018, 5, 3, 1)),
+            ("s", dt.date(2018, 5, 3), "甲", dt.datetime(2018, 5, 3, 0)),
+            ("t", dt.date(2018, 5, 1), "丙", dt.datetime(2018, 5, 1, 1)),
+            ("t", dt.date(2018, 5, 2), "丙", dt.datetime(2018, 5, 2, 1))]
+    info = spark.createDataFrame(rows, "homepage string, crawl_date date, doc_hosp string, time timestamp")
+    got = [tuple(r) for r in doctor_hospital_moves(info).collect()]
+    assert got == [("s", dt.date(2018, 5, 3), dt.date(2018, 5, 1), "甲", "乙")]
