@@ -40,79 +40,98 @@ def _first_daily_day(spark: SparkSession, folder: str):
 
 # -- captures ---------------------------------------------------------------------------
 def decoded_captures(spark, folder):
+    """Every stored body as text, decoded by its declared charset (GBK, else UTF-8)."""
     return cap_src.decode_captures(captures(spark, folder))
 
 
 def json_list_payloads(spark, folder):
+    """Article and vote list bodies parsed as JSON: corrupt flag, page count and item count."""
     return cap_src.json_payloads(captures(spark, folder))
 
 
 def first_valid_attempts(spark, folder):
+    """Per URL and crawl day, the earliest usable attempt within the kind's budget."""
     return attempts.first_valid_attempt(captures(spark, folder))
 
 
 def failed_request_groups(spark, folder):
+    """URLs captured on a day that never gave a usable response within the budget."""
     return attempts.failed_requests(captures(spark, folder))
 
 
 def crawl_run_report(spark, folder):
+    """Requests, successes, failures, rows and fetch span per crawl day and response kind."""
     return crawl.run_report(captures(spark, folder))
 
 
 def attempts_histogram(spark, folder):
+    """How many requests needed each number of attempts, per response kind."""
     return crawl.retry_histogram(captures(spark, folder))
 
 
 def late_capture_counts(spark, folder):
+    """Captures that arrived after their crawl day, per day and kind, with the worst delay."""
     return crawl.late_captures(captures(spark, folder))
 
 
 def repeated_captures(spark, folder):
+    """Capture keys stored more than once, with their copy counts."""
     return crawl.duplicate_captures(captures(spark, folder))
 
 
 def undecodable_captures(spark, folder):
+    """Captures whose body does not decode cleanly under its charset."""
     return crawl.charset_check(captures(spark, folder))
 
 
 def body_size_quantiles(spark, folder):
+    """Approximate median and 95th percentile of body size per response kind."""
     return crawl.approx_body_size_quantiles(captures(spark, folder))
 
 
 def distinct_sites_per_day(spark, folder):
+    """Approximate distinct info pages and personal sites captured per crawl day."""
     return crawl.approx_distinct_sites(captures(spark, folder))
 
 
 def implied_page_requests(spark, folder):
+    """The page requests each captured first page of a paged endpoint implies."""
     return crawl.expand_pages(captures(spark, folder))
 
 
 def page_links(spark, folder):
+    """Every link target of every chosen HTML page, in document order."""
     return crawl.extract_links(captures(spark, folder))
 
 
 def statistics_lines(spark, folder):
+    """Every label and value of the personal-site statistics lists, as a long table."""
     return crawl.kv_lines(captures(spark, folder))
 
 
 # -- seed lists -------------------------------------------------------------------------
 def doctor_list_distinct(spark, folder):
+    """The doctor list without whole-row repeats, each with its first position."""
     return row_ops.distinct_rows(doctor_list(spark, folder), ["name", "url", "doctor_id"])
 
 
 def hospital_ids(spark, folder):
+    """Distinct hospital ids of the hospital list (null and '' included) with their counts."""
     return row_ops.distinct_keys(hospital_list(spark, folder), "hosp_id")
 
 
 def daily_list_keep_last(spark, folder):
+    """One row per daily homepage URL, the last in list order; null and '' dropped."""
     return row_ops.dedup_keep_last(daily_list(spark, folder), "homepage")
 
 
 def doctor_list_required(spark, folder):
+    """Doctor list rows with a doctor id and a non-empty URL."""
     return row_ops.filter_required(doctor_list(spark, folder), not_null=["doctor_id"], non_empty=["url"])
 
 
 def seed_coverage(spark, folder):
+    """Raw row count and distinct usable keys of each seed list."""
     return row_ops.coverage_counts({
         "doctor_list": (doctor_list(spark, folder), "doctor_id"),
         "daily_list": (daily_list(spark, folder), "homepage"),
@@ -121,6 +140,7 @@ def seed_coverage(spark, folder):
 
 
 def seed_union(spark, folder):
+    """The three seed lists united by column name."""
     return row_ops.union_fill({
         "doctor_list": doctor_list(spark, folder),
         "daily_list": daily_list(spark, folder),
@@ -129,39 +149,48 @@ def seed_union(spark, folder):
 
 
 def daily_list_contiguous_shards(spark, folder):
+    """The daily list split into SHARDS consecutive blocks."""
     return sharding.shard_contiguous(daily_list(spark, folder), SHARDS).select("seq", "homepage", "batch_id")
 
 
 def daily_list_round_robin_shards(spark, folder):
+    """The daily list dealt to SHARDS shards in turn."""
     return sharding.shard_round_robin(daily_list(spark, folder), SHARDS).select("seq", "homepage", "batch_id")
 
 
 def daily_list_one_shard(spark, folder):
+    """Contiguous shard SHARD of SHARDS of the daily list."""
     return sharding.select_shard(daily_list(spark, folder), SHARDS, SHARD).select("seq", "homepage")
 
 
 def doctor_list_rows(spark, folder):
+    """Doctor list rows at positions ROW_FROM..ROW_TO, in list order."""
     return sharding.row_range(doctor_list(spark, folder), ROW_FROM, ROW_TO)
 
 
 # -- batch jobs -------------------------------------------------------------------------
 def article_table(spark, folder):
+    """The articles job: each listed doctor's articles with normalised date and read count."""
     return art_job.articles(doctor_list(spark, folder), captures(spark, folder)).rows
 
 
 def vote_table(spark, folder):
+    """The votes job: each listed doctor's patient votes over both periods."""
     return vote_job.votes(doctor_list(spark, folder), captures(spark, folder)).rows
 
 
 def gift_table(spark, folder):
+    """The gifts job: one row per gift date per seed row."""
     return gift_job.gifts(doctor_list(spark, folder), captures(spark, folder)).rows
 
 
 def affiliation_table(spark, folder):
+    """The affiliations job: each seed row's job title and hospital id."""
     return aff_job.affiliations(doctor_list(spark, folder), captures(spark, folder)).rows
 
 
 def hospital_table(spark, folder):
+    """The hospitals job: statistics of each distinct hospital id of the hospital list."""
     return hosp_job.hospitals(hospital_list(spark, folder), captures(spark, folder)).rows
 
 
@@ -176,18 +205,22 @@ def affiliation_rows_in_range(spark, folder):
 
 
 def vote_key_map(spark, folder):
+    """Vote-list identifiers found through each doctor's profile and vote index."""
     return vote_job.vote_keys(doctor_list(spark, folder), captures(spark, folder))
 
 
 def gift_skips(spark, folder):
+    """Doctors the gifts job skips because their first gift page shows no pager."""
     return gift_job.gift_rejects(doctor_list(spark, folder), captures(spark, folder))
 
 
 def article_stub_doctors(spark, folder):
+    """Doctors listed for articles with a failed or zero page count."""
     return art_job.article_stubs(doctor_list(spark, folder), captures(spark, folder))
 
 
 def missing_requests(spark, folder):
+    """Requests the five batch jobs would make that have no capture at all."""
     dl, cap = doctor_list(spark, folder), captures(spark, folder)
     parts = {
         "articles": art_job.articles(dl, cap).pending,
@@ -204,38 +237,46 @@ def missing_requests(spark, folder):
 
 
 def hospitals_of_affiliations(spark, folder):
+    """The hospitals job over the hospital ids the affiliations job finds."""
     return runs.hospitals_from_affiliations(doctor_list(spark, folder), captures(spark, folder))
 
 
 def directory_tables(spark, folder):
+    """The batch build: five tables written under a fresh folder, with their row counts."""
     return runs.directory_build(spark, doctor_list(spark, folder), captures(spark, folder), scratch_dir(spark, "directory"))
 
 
 # -- daily jobs -------------------------------------------------------------------------
 def daily_info_table(spark, folder):
+    """Daily stage one: counters and personal-site link per info page and crawl day."""
     return daily.daily_info(daily_list(spark, folder), captures(spark, folder))
 
 
 def daily_profile_table(spark, folder):
+    """Daily stage two: counters and services per personal site found by stage one."""
     return daily.daily_profile(daily_list(spark, folder), captures(spark, folder))
 
 
 def daily_reject_table(spark, folder):
+    """Daily requests of either stage that gave no row, with the reason."""
     return daily.daily_rejects(daily_list(spark, folder), captures(spark, folder))
 
 
 def daily_run_report(spark, folder):
+    """One crawl day run end to end (stored, exported), reported per stage."""
     day = _first_daily_day(spark, folder)
     return runs.daily_run(spark, daily_list(spark, folder), captures(spark, folder), day, scratch_dir(spark, "daily_run"))
 
 
 def daily_info_one_shard(spark, folder):
+    """Stage one for shard SHARD of SHARDS of the first daily crawl day, written as CSV."""
     day = _first_daily_day(spark, folder)
     return runs.daily_info_shard(spark, daily_list(spark, folder), captures(spark, folder), SHARDS, SHARD, day,
                                  scratch_dir(spark, "daily_info_shard"))
 
 
 def daily_info_history(spark, folder):
+    """Every crawl day's info rows merged into a stored history, then the first day again."""
     return runs.daily_info_upsert_run(spark, daily_list(spark, folder), captures(spark, folder),
                                       scratch_dir(spark, "daily_info_upsert"))
 
@@ -251,6 +292,7 @@ def daily_info_stored_day(spark, folder):
 
 
 def daily_profile_gbk_roundtrip(spark, folder):
+    """The first day's profile rows exported as GBK CSV and read back."""
     day = _first_daily_day(spark, folder)
     prof = daily.daily_profile(daily_list(spark, folder), captures(spark, folder)).where(F.col("crawl_date") == F.lit(day))
     path = scratch_dir(spark, "gbk_export")
@@ -260,6 +302,7 @@ def daily_profile_gbk_roundtrip(spark, folder):
 
 
 def affiliations_journal(spark, folder):
+    """The affiliations rows appended to a headerless CSV journal and read back."""
     path = scratch_dir(spark, "csv_append")
     rows = aff_job.affiliations(doctor_list(spark, folder), captures(spark, folder)).rows
     files.csv_append_sink(rows, path)
@@ -280,110 +323,134 @@ def daily_info_shard_snapshot(spark, folder):
 
 
 def info_profile_disagreements(spark, folder):
+    """Doctor-days where info page and personal site disagree on letters or gifts."""
     dl, cap = daily_list(spark, folder), captures(spark, folder)
     return reports.counter_reconcile(daily.daily_info(dl, cap), daily.daily_profile(dl, cap))
 
 
 def profile_counter_deltas(spark, folder):
+    """Day-over-day change of each personal site's counters."""
     return reports.daily_counter_deltas(daily_profile_table(spark, folder))
 
 
 def info_visit_growth(spark, folder):
+    """Growth of each site's info-page visit total from its first to its last crawl day."""
     return reports.doctor_growth(daily_info_table(spark, folder))
 
 
 def offline_profiles(spark, folder):
+    """Personal sites whose doctor was last online more than STALE_DAYS days before."""
     return reports.stale_profiles(daily_profile_table(spark, folder), STALE_DAYS)
 
 
 def latest_profiles(spark, folder):
+    """The most recent daily profile row of each personal site."""
     return reports.doctor_latest(daily_profile_table(spark, folder))
 
 
 def service_share_by_day(spark, folder):
+    """Share of personal sites offering each online service, per crawl day."""
     return reports.service_flags_share(daily_profile_table(spark, folder))
 
 
 def profile_field_changes(spark, folder):
+    """Day-to-day changes of a site's services, team or affiliation text."""
     return reports.profile_changes(daily_profile_table(spark, folder))
 
 
 def daily_stage_coverage(spark, folder):
+    """Seeds, stage-one rows, rows with a site link and stage-two rows per crawl day."""
     dl, cap = daily_list(spark, folder), captures(spark, folder)
     return reports.stage_coverage(dl, cap, daily.daily_info(dl, cap), daily.daily_profile(dl, cap))
 
 
 # -- reports on the batch tables ---------------------------------------------------------
 def doctor_totals(spark, folder):
+    """One row per listed doctor with title, hospital and article, vote and gift totals."""
     dl, cap = doctor_list(spark, folder), captures(spark, folder)
     return reports.doctor_summary(dl, aff_job.affiliations(dl, cap).rows, art_job.articles(dl, cap).rows,
                                   vote_job.votes(dl, cap).rows, gift_job.gifts(dl, cap).rows)
 
 
 def doctors_per_hospital(spark, folder):
+    """Distinct doctors (and titled ones) per hospital of the affiliations."""
     dl, cap = doctor_list(spark, folder), captures(spark, folder)
     return reports.hospital_doctor_counts(aff_job.affiliations(dl, cap).rows,
                                           hosp_job.hospitals(hospital_list(spark, folder), cap).rows)
 
 
 def hospital_vote_satisfaction(spark, folder):
+    """Share of votes rating the effect satisfied, per hospital."""
     dl, cap = doctor_list(spark, folder), captures(spark, folder)
     return reports.vote_satisfaction_by_hospital(vote_job.votes(dl, cap).rows, aff_job.affiliations(dl, cap).rows)
 
 
 def most_read_articles(spark, folder):
+    """The TOP_ARTICLES most-read articles, ties included."""
     return reports.top_articles(article_table(spark, folder), TOP_ARTICLES)
 
 
 def doctor_article_reads(spark, folder):
+    """Per doctor: articles, total and median reads, paid articles and their share."""
     return reports.article_reads_by_doctor(article_table(spark, folder))
 
 
 def monthly_votes(spark, folder):
+    """Votes and replies per doctor, month and vote category."""
     return reports.votes_by_month(vote_table(spark, folder))
 
 
 def monthly_gifts(spark, folder):
+    """Gifts per month across the directory, each listing counted once."""
     return reports.gifts_by_month(gift_table(spark, folder), doctor_list(spark, folder))
 
 
 def titles_by_grade(spark, folder):
+    """Distinct doctors per job title and hospital grade."""
     dl, cap = doctor_list(spark, folder), captures(spark, folder)
     return reports.title_grade_matrix(aff_job.affiliations(dl, cap).rows,
                                       hosp_job.hospitals(hospital_list(spark, folder), cap).rows)
 
 
 def hospitals_by_satisfaction(spark, folder):
+    """Hospitals ranked by patient satisfaction within each grade."""
     return reports.hospital_ranking(hospital_table(spark, folder))
 
 
 def most_voted_doctors(spark, folder):
+    """The TOP_DOCTORS doctors with the most votes, ties included, with their hospital."""
     dl, cap = doctor_list(spark, folder), captures(spark, folder)
     return reports.top_voted_doctors(vote_job.votes(dl, cap).rows, aff_job.affiliations(dl, cap).rows, TOP_DOCTORS)
 
 
 def read_count_quantiles(spark, folder):
+    """Approximate quartiles and 99th percentile of article read counts."""
     return reports.approx_read_quantiles(article_table(spark, folder))
 
 
 def monthly_article_activity(spark, folder):
+    """Articles, reads and paid articles per doctor and month of publication."""
     return reports.article_activity_by_month(article_table(spark, folder))
 
 
 def hospital_category_satisfaction(spark, folder):
+    """Vote ratings per hospital and vote category."""
     dl, cap = doctor_list(spark, folder), captures(spark, folder)
     return reports.vote_effect_by_category(vote_job.votes(dl, cap).rows, aff_job.affiliations(dl, cap).rows)
 
 
 def falling_site_counters(spark, folder):
+    """Personal-site counters that fell since the previous crawl day."""
     return reports.site_counter_drops(daily_profile_table(spark, folder))
 
 
 def hospital_moves(spark, folder):
+    """Personal sites whose info page names a new hospital."""
     return reports.doctor_hospital_moves(daily_info_table(spark, folder))
 
 
 def vote_reply_rates(spark, folder):
+    """Per doctor: votes, votes with replies, their share and all replies."""
     return reports.reply_rate_by_doctor(vote_table(spark, folder))
 
 
@@ -403,6 +470,7 @@ def streamed_daily_info(spark, folder):
 
 
 def streamed_capture_store(spark, folder):
+    """Captures ingested as a stream, each stored once; run twice to show a restart."""
     sink, ckpt = _stream_dirs(spark, "capture_stream_dedup")
     for _ in range(2):
         out = captures_stream.capture_stream_dedup(spark, folder, sink, ckpt, glob="captures.parquet")
@@ -410,59 +478,72 @@ def streamed_capture_store(spark, folder):
 
 
 def streamed_first_valid(spark, folder):
+    """The first usable attempt per URL and day, kept up to date from the capture stream."""
     sink, ckpt = _stream_dirs(spark, "stream_first_valid")
     return captures_stream.stream_first_valid(spark, folder, sink, ckpt, glob="captures.parquet")
 
 
 def streamed_run_report(spark, folder):
+    """Running capture, error and fetch-span counts per day and kind from the stream."""
     sink, ckpt = _stream_dirs(spark, "stream_run_report")
     return captures_stream.stream_run_report(spark, folder, sink, ckpt, glob="captures.parquet")
 
 
 def streamed_hourly_fetches(spark, folder):
+    """Hourly capture counts by fetch time from the stream, with a watermark."""
     sink, ckpt = _stream_dirs(spark, "windowed_fetch_counts")
     return captures_stream.windowed_fetch_counts(spark, folder, sink, ckpt, glob="captures.parquet")
 
 
 # -- page-level steps -------------------------------------------------------------------
 def info_fields_raw(spark, folder):
+    """Raw text of each info-page field on every chosen info page."""
     return pages.info_page_fields(captures(spark, folder))
 
 
 def hospital_grade_labels(spark, folder):
+    """Grade labels of every chosen hospital page."""
     return pages.hospital_labels(captures(spark, folder))
 
 
 def site_fields_by_class(spark, folder):
+    """Class-selected fields of every chosen personal site."""
     return pages.site_class_fields(captures(spark, folder))
 
 
 def site_statistics_wide(spark, folder):
+    """Each chosen personal site's statistics, one text column per known label."""
     return pages.site_statistics(captures(spark, folder))
 
 
 def article_list_items(spark, folder):
+    """One row per article item of every chosen article list page."""
     return pages.article_items(captures(spark, folder))
 
 
 def article_pages_with_markup(spark, folder):
+    """Article list pages whose content holds markup."""
     return pages.article_pages_with_items(captures(spark, folder))
 
 
 def vote_list_items(spark, folder):
+    """One row per vote item of every chosen vote list page."""
     return pages.vote_items(captures(spark, folder))
 
 
 def profile_requests(spark, folder):
+    """Each profile request of the doctor list with its chosen attempt and status."""
     return pages.resolve_profiles(doctor_list(spark, folder), captures(spark, folder))
 
 
 def vote_first_pages(spark, folder):
+    """First vote-list page request per doctor with vote keys and period."""
     return pages.vote_period_requests(doctor_list(spark, folder), captures(spark, folder))
 
 
 # -- links --------------------------------------------------------------------------------
 def reachable_from_seeds(spark, folder):
+    """Captured pages reachable from the seed lists, with their link distance."""
     from pagetables.plans.graph import reachable_pages
     return reachable_pages(doctor_list(spark, folder), daily_list(spark, folder), captures(spark, folder))
 
