@@ -80,15 +80,31 @@ def info_seeds(daily_list: DataFrame) -> DataFrame:
     return d.where(usable_key("homepage")).select(F.col("homepage").alias("info_url"), F.col("seq").alias("seed_seq"))
 
 
-def info_rows(daily_list: DataFrame, captures: DataFrame) -> DataFrame:
-    """Stage 1 with the info URL and seed order kept (internal columns ``info_url``, ``seed_seq``)."""
+# The two info-page fields stage 2 needs: the name (to choose the attempt) and the link.
+LINK_PATHS = {k: INFO_PATHS[k] for k in ("doc_name", "homepage")}
+
+
+def info_rows(daily_list: DataFrame, captures: DataFrame, links_only: bool = False) -> DataFrame:
+    """Stage 1 with the info URL and seed order kept (internal columns ``info_url``, ``seed_seq``).
+
+    With ``links_only`` only the name and the personal-site link are read from each page
+    (same attempt choice), which is all stage 2 needs; the XPaths of the other fields are
+    then never evaluated.
+    """
     seeds = info_seeds(daily_list)
     caps = captures_for(captures, "info").join(seeds.select(F.col("info_url").alias("url")), "url", "left_semi")
     xml = tidy_html(decode_body())
     parsed = caps.where(has_body()).select("url", "attempt", "crawl_date", "fetched_at", xml.alias("_xml"))
-    parsed, raw = with_fields(parsed, "_xml", INFO_PATHS)
+    parsed, raw = with_fields(parsed, "_xml", LINK_PATHS if links_only else INFO_PATHS)
     vals = {k: trim_ws(v) for k, v in raw.items()}
     named = F.coalesce(F.length(vals["doc_name"]) > 0, F.lit(False))
+    if links_only:
+        chosen = choose_attempt(
+            parsed, ["url", "crawl_date"], valid=F.lit(True), budget=INFO_BUDGET,
+            carry={"homepage": vals["homepage"], "time": F.col("fetched_at")},
+            prefer=F.when(named, F.lit(0)).otherwise(F.lit(1)),
+        )
+        return chosen.join(seeds.withColumnRenamed("info_url", "url"), "url").withColumnRenamed("url", "info_url")
     fields = {
         "doc_name": vals["doc_name"],
         "doc_hosp": vals["doc_hosp"],
@@ -151,13 +167,13 @@ def profile_rows(inputs: DataFrame, captures: DataFrame) -> DataFrame:
 
 def daily_profile(daily_list: DataFrame, captures: DataFrame) -> DataFrame:
     """One row per personal site found by stage 1 and crawl day."""
-    info = info_rows(daily_list, captures)
+    info = info_rows(daily_list, captures, links_only=True)
     return profile_rows(profile_inputs(info), captures)
 
 
 def daily_rejects(daily_list: DataFrame, captures: DataFrame) -> DataFrame:
     """Usable requests of either stage that produced no row that day, with a reason."""
-    info = info_rows(daily_list, captures)
+    info = info_rows(daily_list, captures, links_only=True)
     seeds = info_seeds(daily_list).select(F.col("info_url").alias("url"))
     icaps = captures_for(captures, "info", ("url", "crawl_date"))
     days = icaps.select("crawl_date").distinct()
