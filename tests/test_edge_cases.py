@@ -165,3 +165,25 @@ def test_hospital_moves_skip_days_without_a_hospital(spark):
     info = spark.createDataFrame(rows, "homepage string, crawl_date date, doc_hosp string, time timestamp")
     got = [tuple(r) for r in doctor_hospital_moves(info).collect()]
     assert got == [("s", dt.date(2018, 5, 3), dt.date(2018, 5, 1), "甲", "乙")]
+
+
+def test_row_numbers_across_many_range_buckets(spark, monkeypatch):
+    # small buckets force the multi-bucket path used on large lists
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 37)
+    df = spark.range(1000).select(((F.col("id") * 7919) % 1000 * 3 + 11).alias("seq")).repartition(5)
+    got = sorted((r.seq, r.rn) for r in sharding.row_numbers(df, "seq").collect())
+    assert [rn for _, rn in got] == list(range(1, 1001))
+    sizes = [r["count"] for r in sharding.shard_contiguous(df, 7).groupBy("batch_id").count().orderBy("batch_id").collect()]
+    assert sizes == [143] * 6 + [142]
+
+
+def test_reshard_orders_by_file_then_line_with_large_line_ids(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 5)
+    # line ids as monotonically_increasing_id gives them: partition index in the high bits
+    rows = [(f"h{f}-{i}", f, (p << 33) + i) for f, p in ((1, 3), (2, 0), (3, 1)) for i in range(4)]
+    df = spark.createDataFrame(rows, "homepage string, batch_id int, line long")
+    got = {r.homepage: r.batch_id for r in sharding.reshard_if_changed(df, 2).collect()}
+    assert got == {**{f"h1-{i}": 1 for i in range(4)}, **{f"h2-{i}": 1 if i < 2 else 2 for i in range(4)},
+                   **{f"h3-{i}": 2 for i in range(4)}}
+    kept = {r.homepage: r.batch_id for r in sharding.reshard_if_changed(df, 3).collect()}
+    assert kept == {h: int(h[1]) for h in kept}
