@@ -20,6 +20,7 @@ from pagetables.plans import hospitals as hosp_job
 from pagetables.plans import votes as vote_job
 from pagetables.plans.base import captures_for
 from pagetables.plans.reports import daily_info_upsert
+from pagetables.session import checkpoint_root
 from pagetables.sources import files
 
 REPORT_COLUMNS = ["stage", "crawl_date", "seeds", "usable", "extracted", "failed", "first_fetch", "last_fetch"]
@@ -135,8 +136,10 @@ def daily_info_upsert_run(spark: SparkSession, daily_list: DataFrame, captures:
                           again=None) -> DataFrame:
     """Merge each crawl day's info rows into a stored history, in day order, then one day again.
 
-    Each merge reads the current version and writes the next, so a failed merge never
-    leaves a half-written history.
+    The history (``root/history``) is partitioned by crawl_date.  A day's rows only touch
+    keys of that day, so each merge reads and rewrites that day's partition alone: the
+    work per merge does not grow with the history.  Merging a day again gives the same
+    partition.
     """
     days = [r[0] for r in captures_for(captures, "info", ("url", "crawl_date")).select("crawl_date").distinct()
             .orderBy("crawl_date").collect()]
@@ -144,12 +147,32 @@ def daily_info_upsert_run(spark: SparkSession, daily_list: DataFrame, captures:
     # Extract every day once into a day-partitioned table; each merge then reads one day.
     staged = f"{root}/info"
     files.write_days(daily.daily_info(daily_list, captures), staged)
-    path = None
-    for i, day in enumerate(order):
-        rows = files.read_day(spark, staged, day)
-        history = spark.read.parquet(path) if path else None
-        merged = daily_info_upsert(history, rows)
-        nxt = f"{root}/v{i:04d}"
-        merged.write.mode("overwrite").parquet(nxt)
-        path = nxt
-    return spark.read.parquet(path)
+    history = f"{root}/history"
+    for day in order:
+        merge_info_day(spark, history, files.read_day(spark, staged, day), day)
+    return spark.read.parquet(history).select(*UPSERT_COLUMNS)
+
+
+UPSERT_COLUMNS = ["homepage", "crawl_date", "doc_name", "doc_hosp", "see_ex_count", "tl_num", "gift_num", "hot",
+                  "total_patient", "patient_tw", "info_visit_total", "time"]
+
+
+def merge_info_day(spark: SparkSession, history: str, day_rows: DataFrame, day) -> None:
+    """Merge one day's info rows into the day-partitioned history at ``history``.
+
+    The stored partition of that day is read, merged by key, cut from its lineage with a
+    reliable checkpoint (the write replaces what it read) and written back with dynamic
+    partition overwrite, so other days stay as they are.
+    """
+    checkpoint_root(spark)
+    stored = None
+    if _has_table(spark, history):
+        stored = files.read_day(spark, history, day).select(*UPSERT_COLUMNS)
+    merged = daily_info_upsert(stored, day_rows).checkpoint()
+    files.write_days(merged, history)
+
+
+def _has_table(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
