@@ -566,6 +566,12 @@ KIND_SQL = r"""CASE
        AND NOT regexp_matches(url, '^https?://(www|m)\.') THEN 'site'
 END"""
 
+# UTC calendar date of a timestamp, whether it loads with a time zone or without one
+# (from epoch microseconds, so the session's time zone plays no part).
+def _utc_date(ts: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({ts}) / 86400000000) AS INTEGER))"
+
+
 # Captures with kind, attempt budget and the generic usability test.
 USABLE_CAPTURES_SQL = f"""
 WITH k AS (SELECT *, {KIND_SQL} AS kind, try(decode(body)) AS utf8 FROM captures)
@@ -615,9 +621,9 @@ GROUP BY g.kind, f.attempt"""
 
 LATE_CAPTURES_SQL = f"""
 WITH k AS (SELECT url, attempt, crawl_date, fetched_at, {KIND_SQL} AS kind FROM captures
-           WHERE CAST(fetched_at AS DATE) > crawl_date)
+           WHERE {_utc_date("fetched_at")} > crawl_date)
 SELECT crawl_date, kind, count(DISTINCT (url, attempt)) AS late,
-  floor(date_diff('microsecond', CAST(crawl_date + INTERVAL 1 DAY AS TIMESTAMP), max(fetched_at)) / 1e6)::BIGINT
+  floor((epoch_us(max(fetched_at)) - epoch_us(CAST(crawl_date AS TIMESTAMP)) - 86400000000) / 1e6)::BIGINT
     AS max_delay_s
 FROM k GROUP BY crawl_date, kind"""
 
@@ -697,7 +703,7 @@ n AS (SELECT i.doctor_id,
 pages AS (SELECT doctor_id, unnest(range(1, n + 1)) AS page FROM n WHERE n >= 1),
 chosen AS (SELECT url, min(attempt) AS attempt FROM g GROUP BY url),
 dates AS (
-  SELECT pg.doctor_id, CAST(g.fetched_at AS DATE) AS date,
+  SELECT pg.doctor_id, {_utc_date("g.fetched_at")} AS date,
     unnest(CASE WHEN g.gbk THEN regexp_extract_all(g.t, '\\xCA\\xB1\\xBC\\xE4\\xA3\\xBA([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1)
                 ELSE regexp_extract_all(g.t, '\\xE6\\x97\\xB6\\xE9\\x97\\xB4\\xEF\\xBC\\x9A([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1)
            END) AS d
@@ -743,7 +749,7 @@ n AS (SELECT b.doctor_id, b.prefix,
              THEN TRY_CAST(trim(json_extract_string(v.t, '$.data.pageInfo.totalPage')) AS BIGINT) END AS n
       FROM base b JOIN vpage v ON v.url = b.prefix || '1&size=10'),
 pages AS (SELECT doctor_id, prefix, unnest(range(1, n + 1)) AS page FROM n WHERE n >= 1),
-items AS (SELECT pg.doctor_id, CAST(v.fetched_at AS DATE) AS as_of,
+items AS (SELECT pg.doctor_id, {_utc_date("v.fetched_at")} AS as_of,
             unnest(CASE WHEN json_type(v.t, '$.data.list') = 'ARRAY' THEN json_extract(v.t, '$.data.list[*]') END) AS e
           FROM pages pg JOIN vpage v ON v.url = pg.prefix || pg.page || '&size=10'),
 f AS (SELECT doctor_id, as_of,
@@ -794,7 +800,7 @@ _WS = "' ' || chr(9) || chr(13) || chr(10)"
 
 ARTICLES_SQL = _ARTICLE_BASE_SQL + rf""",
 pages AS (SELECT doctor_id, prefix, unnest(range(1, n + 1)) AS page FROM first WHERE valid AND n >= 1),
-got AS (SELECT pg.doctor_id, CAST(p.fetched_at AS DATE) AS as_of, json_extract_string(p.t, '$.content') AS content
+got AS (SELECT pg.doctor_id, {_utc_date("p.fetched_at")} AS as_of, json_extract_string(p.t, '$.content') AS content
         FROM pages pg JOIN page p ON p.url = pg.prefix || '&p=' || pg.page),
 keep AS (SELECT doctor_id FROM got GROUP BY doctor_id HAVING bool_or(coalesce(contains(content, '<div'), false))),
 items AS (SELECT g.doctor_id, g.as_of, unnest(string_split(g.content, '<li>')[2:]) AS it
