@@ -50,7 +50,8 @@ def vote_keys_of(doctor_list: DataFrame, captures: DataFrame) -> tuple[DataFrame
     return keys, seeds, requests
 
 
-def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
+def votes_with_period(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
+    """The votes job with ``period`` kept: 0 for recent votes, 1 for votes older than two years."""
     keys, seeds, hop_requests = vote_keys_of(doctor_list, captures)
     spark = doctor_list.sparkSession
     periods = spark.createDataFrame([(k,) for k in PERIODS], "period int")
@@ -71,10 +72,10 @@ def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     first = plans.join(chosen.select("url", "n"), "url")
     pages = expand_pages(first.select("doctor_id", "_names", "period", "pinyin", "vote_doctor_id", "n"), "n")
     pages = pages.withColumn("url", vote_page_url("period", "pinyin", "vote_doctor_id", F.col("page")))
-    got = pages.select("doctor_id", "_names", "url").join(chosen.select("url", "fetched_at", "items"), "url")
+    got = pages.select("doctor_id", "_names", "period", "url").join(chosen.select("url", "fetched_at", "items"), "url")
     as_of = utc_date("fetched_at")
-    items = got.select("doctor_id", "_names", as_of.alias("_as_of"), F.explode("items").alias("it")).select(
-        "doctor_id", "_names",
+    items = got.select("doctor_id", "_names", "period", as_of.alias("_as_of"), F.explode("items").alias("it")).select(
+        "doctor_id", "_names", "period",
         F.col("it.typeDesc").alias("category"),
         F.col("it.effect").alias("effect"),
         F.col("it.attitude").alias("attitude"),
@@ -82,7 +83,7 @@ def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
         normalise_date(drop_time(F.col("it.time")), F.col("_as_of")).alias("vote_time"),
         F.col("it.jsdetailurl").alias("vote_url"),
     )
-    rows = with_names(items).select(*COLUMNS)
+    rows = with_names(items).select(*COLUMNS, "period")
     all_caps = captures.select("url")
     pending = pending_of(
         hop_requests.unionByName(plans.select("url")).unionByName(pages.select("url")), all_caps
@@ -93,6 +94,12 @@ def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     return JobResult(rows=rows, rejects=failed_hops, pending=pending)
 
 
+def votes(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
+    """Each listed doctor's patient votes over both periods (the table's own columns)."""
+    result = votes_with_period(doctor_list, captures)
+    return JobResult(rows=result.rows.select(*COLUMNS), rejects=result.rejects, pending=result.pending)
+
+
 def vote_keys(doctor_list: DataFrame, captures: DataFrame) -> DataFrame:
     keys, _, _ = vote_keys_of(doctor_list, captures)
     return keys.where(F.col("doctor_id").isNotNull())

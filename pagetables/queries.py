@@ -174,6 +174,11 @@ def article_table(spark, folder):
     return art_job.articles(doctor_list(spark, folder), captures(spark, folder)).rows
 
 
+def vote_table_with_period(spark, folder):
+    """The votes job with the period kept (0 recent, 1 older than two years)."""
+    return vote_job.votes_with_period(doctor_list(spark, folder), captures(spark, folder)).rows
+
+
 def vote_table(spark, folder):
     """The votes job: each listed doctor's patient votes over both periods."""
     return vote_job.votes(doctor_list(spark, folder), captures(spark, folder)).rows
@@ -713,10 +718,11 @@ dates AS (
 SELECT s.name AS doctor_name, s.doctor_id, CAST(try_strptime(d.d, '%Y-%m-%d') AS DATE) AS gift_time, d.date
 FROM doctor_list s JOIN dates d ON d.doctor_id = s.doctor_id"""
 
-# Vote job: profile -> vote index link -> (pinyin, id) -> both periods' paged JSON.
+# Vote job: profile -> vote index link -> (pinyin, id) -> both periods' paged JSON, with
+# the period kept (0 recent, 1 older than two years); the votes table drops it.
 _VOTE_DATE = """CASE WHEN regexp_full_match(t2, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                    THEN CAST(try_strptime(t2, '%Y-%m-%d') AS DATE) END"""
-VOTES_SQL = rf"""
+VOTES_WITH_PERIOD_SQL = rf"""
 WITH seeds AS (SELECT DISTINCT name, nullif(regexp_extract(url, '/touch/doctor/(.+)\.htm', 1), '') AS doctor_id
                FROM (SELECT DISTINCT name, url, doctor_id FROM doctor_list)),
 ids AS (SELECT DISTINCT nullif(regexp_extract(url, '/touch/doctor/(.+)\.htm', 1), '') AS doctor_id,
@@ -744,15 +750,15 @@ base AS (SELECT k.doctor_id, k.p, k.d, per.period,
            'https://m.yiyuan.test/ndoctor/ajaxshowlist?is2YearsAgo=' || per.period || '&diseasekey=all&doctorPinyin='
              || k.p || '&doctorId=' || k.d || '&pinyinRef=' || k.p || '&num=' AS prefix
          FROM keys k CROSS JOIN (VALUES (0), (1)) per(period)),
-n AS (SELECT b.doctor_id, b.prefix,
+n AS (SELECT b.doctor_id, b.prefix, b.period,
         CASE WHEN regexp_full_match(trim(json_extract_string(v.t, '$.data.pageInfo.totalPage')), '[0-9]+')
              THEN TRY_CAST(trim(json_extract_string(v.t, '$.data.pageInfo.totalPage')) AS BIGINT) END AS n
       FROM base b JOIN vpage v ON v.url = b.prefix || '1&size=10'),
-pages AS (SELECT doctor_id, prefix, unnest(range(1, n + 1)) AS page FROM n WHERE n >= 1),
-items AS (SELECT pg.doctor_id, {_utc_date("v.fetched_at")} AS as_of,
+pages AS (SELECT doctor_id, prefix, period, unnest(range(1, n + 1)) AS page FROM n WHERE n >= 1),
+items AS (SELECT pg.doctor_id, pg.period, {_utc_date("v.fetched_at")} AS as_of,
             unnest(CASE WHEN json_type(v.t, '$.data.list') = 'ARRAY' THEN json_extract(v.t, '$.data.list[*]') END) AS e
           FROM pages pg JOIN vpage v ON v.url = pg.prefix || pg.page || '&size=10'),
-f AS (SELECT doctor_id, as_of,
+f AS (SELECT doctor_id, period, as_of,
         json_extract_string(e, '$.typeDesc') AS category, json_extract_string(e, '$.effect') AS effect,
         json_extract_string(e, '$.attitude') AS attitude,
         CASE WHEN regexp_full_match(trim(json_extract_string(e, '$.postCnt')), '[0-9]+')
@@ -763,10 +769,14 @@ f AS (SELECT doctor_id, as_of,
 g AS (SELECT *, replace(replace(t0, '今天', strftime(as_of, '%Y-%m-%d')), '昨天',
                         strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d')) AS t1 FROM f),
 h AS (SELECT *, CASE WHEN length(t1) < 10 THEN year(as_of) || '-' || t1 ELSE t1 END AS t2 FROM g)
-SELECT s.name AS doctor_name, h.doctor_id, category, effect, attitude, reply_no, {_VOTE_DATE} AS vote_time, vote_url
+SELECT s.name AS doctor_name, h.doctor_id, category, effect, attitude, reply_no, {_VOTE_DATE} AS vote_time, vote_url,
+  period
 FROM h JOIN seeds s ON s.doctor_id = h.doctor_id"""
 
-VOTE_KEYS_SQL = VOTES_SQL.split("vp AS (")[0].rstrip().rstrip(",") + r"""
+VOTES_SQL = """SELECT doctor_name, doctor_id, category, effect, attitude, reply_no, vote_time, vote_url
+FROM (""" + VOTES_WITH_PERIOD_SQL + ")"
+
+VOTE_KEYS_SQL = VOTES_WITH_PERIOD_SQL.split("vp AS (")[0].rstrip().rstrip(",") + r"""
 SELECT DISTINCT i.doctor_id, 'https:' || h1.link AS vote_index_url, h2.p AS pinyin, h2.d AS vote_doctor_id
 FROM ids i JOIN hop1 h1 ON h1.url = i.purl JOIN hop2 h2 ON h2.url = 'https:' || h1.link
 WHERE i.doctor_id IS NOT NULL"""
