@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm import decontamination, licenses, pii, toxicity
+from pagetables.llm import decontamination, licenses, pii, simhash, toxicity
 from pagetables.sources.tables import read_table
 
 
@@ -60,3 +60,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("pii", lambda x: x["kind"].isin(*pii.BASE_KINDS))
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in pii.BASE_KINDS],
                         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("pii")).alias("spans"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of each document, and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        F.col("component").alias("component_id"))
