@@ -5,10 +5,13 @@ Each takes (spark, folder) and runs one operator over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm import decontamination, licenses, pii, simhash, toxicity
+from pagetables.llm import decontamination, licenses, pii, sentencepieces, simhash, tokenfiles, toxicity
+from pagetables.session import scratch_dir
 from pagetables.sources.tables import read_table
 
 
@@ -67,3 +70,20 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents written as packed token ids, and read back: where each one's ids start, their number and checksum."""
+    path = scratch_dir(spark, "token-files")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenfiles.write_token_files(read_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return tokenfiles.read_token_files(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
+
+
+def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of each document, and whether decoding them gives the document back."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentencepieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return sentencepieces.decode(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
