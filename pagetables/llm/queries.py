@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm import decontamination, licenses, pii, sentencepieces, simhash, tokenfiles, toxicity
+from pagetables.llm import decontamination, licenses, pii, quality, sentencepieces, simhash, tokenfiles, toxicity
 from pagetables.session import scratch_dir
 from pagetables.sources.tables import read_table
 
@@ -87,3 +87,13 @@ def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     return sentencepieces.decode(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, from a model fitted on three of four folds of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 4) != 2).select("doc_id", "quality")
+    model = quality.fit(docs.join(labels, "doc_id"))
+    return quality.score(docs, model, into="score").select(
+        "doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
