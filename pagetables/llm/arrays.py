@@ -113,13 +113,15 @@ def word_hashes(data: np.ndarray, found: Words) -> np.ndarray:
     return _runs(_BYTE_VALUES[data], found.starts, found.ends, _BYTE_STEP)
 
 
-def window_hashes(hashes: np.ndarray, size: int, salt: int = 0) -> np.ndarray:
-    """A 64-bit hash for each run of ``size`` consecutive words; another salt gives independent hashes."""
-    if len(hashes) < size:
-        return np.zeros(0, np.uint64)
-    starts = np.arange(len(hashes) - size + 1)
-    values = mixed(hashes ^ _U(salt)) if salt else hashes
-    return _runs(values, starts, starts + size, _WORD_STEP)
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash for each run of ``size`` consecutive words."""
+    starts = np.arange(max(0, len(hashes) - size + 1))
+    return _runs(hashes, starts, starts + size, _WORD_STEP)
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each run of words from one place to another; equal to ``window_hashes`` for equal words."""
+    return _runs(hashes, starts, ends, _WORD_STEP)
 
 
 def lists(values: pa.Array, counts: np.ndarray) -> pa.Array:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm import decontamination, licenses, pii, quality, sentencepieces, simhash, tokenfiles, toxicity
+from pagetables.llm import decontamination, embeddings, licenses, passages, pii, quality, sentencepieces, simhash, tokenfiles, toxicity
 from pagetables.session import scratch_dir
 from pagetables.sources.tables import read_table
 
@@ -97,3 +97,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(docs, model, into="score").select(
         "doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 35 words or more that stand in more than one place."""
+    found = passages.remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "passages.n_words", "passages.n_removed",
+                        F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with the number of near duplicates under the same label, and the one of each group to keep."""
+    found = embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))
