@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -104,6 +105,13 @@ class Vocabulary:
         return text.replace(SPACE, "\0" + SPACE)[1:].split("\0")
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> tuple[Vocabulary, ChunkIds]:
+    """The vocabulary of this worker process, and the ids of chunks, which the next task finds again."""
+    vocabulary = Vocabulary(model)
+    return vocabulary, ChunkIds(lambda chunks: [vocabulary.best_ids(x) for x in chunks])
+
+
 def _batches(column: pa.Array) -> Iterator[pa.Array]:
     """Slices of a text column of about BATCH_CHARS bytes."""
     for part in arrays.slices(column, BATCH_CHARS):
@@ -124,8 +132,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "id
 
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.value)
-        known = ChunkIds(lambda chunks: [vocabulary.best_ids(x) for x in chunks])
+        vocabulary, known = _loaded(model.value)
         for column in columns:
             out = [pa.array([], pa.list_(pa.int32()))]
             for batch in _batches(column):
@@ -142,7 +149,7 @@ def decode(docs: DataFrame, model_file: str, ids: str = "ids", into: str = "deco
 
     @F.arrow_udf("string")
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.value)
+        vocabulary, _ = _loaded(model.value)
         for column in columns:
             out = []
             for x in column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,12 @@ class Encoder:
         return text_ids(texts, cut, self.exact)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """The encoder of this worker process, whose chunks the next task finds again."""
+    return Encoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, text: str = "text",
                       key: str = "doc_id") -> None:
     """Encode each text, append ``end_id``, and write all ids below ``path`` in the order of the keys.
@@ -83,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     key_type = docs.schema[key].dataType
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, file_no, before = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        encode, file_no, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             sizes = np.cumsum([len(x.as_py() or "") for x in batch.column(1)])
             first = 0
@@ -116,10 +123,10 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     ``ids_crc32`` is the CRC-32 of the document's ids as little-endian 32-bit integers.
     """
     blocks = spark.read.parquet(path)
-    # One small row per file: how many ids stand in the files before it.
+    # One small row per file, so it can be broadcast: how many ids stand in the files before it.
     files = blocks.groupBy("file_no").agg(F.sum("n_ids").alias("n"))
     files = files.select("file_no", (F.sum("n").over(Window.orderBy("file_no")) - F.col("n")).alias("files_before"))
-    placed = blocks.join(files, "file_no").select((F.col("files_before") + F.col("before")).alias("start"),
+    placed = blocks.join(F.broadcast(files), "file_no").select((F.col("files_before") + F.col("before")).alias("start"),
                                                   "n_ids", "keys", "lengths", "words")
     key_type = blocks.schema["keys"].dataType.elementType
 

@@ -21,7 +21,8 @@ BITS = 18
 LENGTHS = (3, 4, 5)
 SAMPLE_ROWS = 4000
 BATCH_CHARS = 500_000
-KEPT_FEATURES = 4000
+KEPT_FEATURES = 600
+LEAST_TEXTS = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,7 +72,7 @@ def _batches(texts: pa.Array) -> Iterator[list[str | None]]:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-        max_rows: int = SAMPLE_ROWS, steps: int = 100, penalty: float = 0.02) -> Model:
+        max_rows: int = SAMPLE_ROWS, steps: int = 100, penalty: float = 10.0) -> Model:
     """Fit on at most ``max_rows`` labelled rows, the first in the order of a hash of their key.
 
     Rows without a label are left out; a null text is an empty one.  With no row, or with
@@ -112,6 +113,7 @@ def _fit(columns: np.ndarray, lengths: np.ndarray, y: np.ndarray, steps: int, pe
     ratio = np.log(p / q)
     # The n-grams whose ratio is most certain; the rest have weight zero.
     certainty = np.abs(ratio) / np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
+    certainty[toxic + clean < LEAST_TEXTS] = 0
     used = np.sort(np.argsort(-certainty, kind="stable")[:KEPT_FEATURES])
     place = np.full(size, -1, np.int32)
     place[used] = np.arange(len(used))
