@@ -12,7 +12,7 @@ from itertools import repeat
 
 import numpy as np
 
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 500_000
 
 
 def take(values: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
