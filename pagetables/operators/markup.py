@@ -71,6 +71,13 @@ def _esc_attr(s: str) -> str:
     return _esc_text(s).replace('"', "&quot;").replace("\n", "&#10;").replace("\t", "&#9;")
 
 
+# Elements that end an item's reach: a new item closes an earlier one up to these.
+_ITEM_LISTS = {"li": {"ul", "ol"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}}
+
+# Marked sections other than CDATA hold nothing to show, and the tokenizer refuses unknown ones.
+_ODD_SECTION = re.compile(r"<!\[(?!CDATA\[)[^>]*>")
+
+
 class _Tidier(HTMLParser):
     """Streams HTML tokens into well-formed XHTML under a single ``html`` root."""
 
@@ -146,6 +153,15 @@ class _Tidier(HTMLParser):
         closes = IMPLIED_END.get(tag, frozenset({"p"}) if tag in _BLOCK_CLOSES_P else frozenset())
         while len(self.stack) > 2 and self.stack[-1] in closes:
             self._close_top()
+        if tag in _ITEM_LISTS:  # an open item ends at the next one, whatever is still open inside it
+            top = len(self.stack)
+            for place in range(len(self.stack) - 1, 1, -1):
+                if self.stack[place] in _ITEM_LISTS[tag]:
+                    break
+                if self.stack[place] in closes:
+                    top = place
+            while len(self.stack) > top:
+                self._close_top()
         if tag == "tr" and self.stack[-1] == "table":
             self._open("tbody", [])
         self._open(tag, attrs)
@@ -188,9 +204,10 @@ class _Tidier(HTMLParser):
     def unknown_decl(self, data):
         return
 
-    def finish(self) -> str:
-        self.close()
-        if self.rawdata and not self.rawdata.lstrip().startswith("<"):
+    def finish(self, broken: bool = False) -> str:
+        if not broken:
+            self.close()
+        if not broken and self.rawdata and not self.rawdata.lstrip().startswith("<"):
             self.handle_data(self.rawdata)
         while len(self.stack) > 1:
             self._close_top()
@@ -204,10 +221,10 @@ def tidy_one(html: str | None, record_tag: str | None = None):
         return None
     t = _Tidier(record_tag)
     try:
-        t.feed(html)
+        t.feed(_ODD_SECTION.sub("", html))
         doc = t.finish()
-    except Exception:
-        return None
+    except (AssertionError, ValueError):  # a declaration the tokenizer can't read: keep what stands before it
+        doc = t.finish(broken=True)
     return t.records if record_tag is not None else doc
 
 

@@ -190,10 +190,11 @@ def daily_rejects(daily_list: DataFrame, captures: DataFrame) -> DataFrame:
     prof = profile_rows(profile_inputs(info), captures).select(F.col("doc_homepage").alias("url"), "crawl_date")
     pmiss = inputs.join(prof, ["url", "crawl_date"], "left_anti")
     scaps = captures_for(captures, "site", ("url", "crawl_date")).distinct()
-    scaps = scaps.select(F.regexp_replace("url", "/$", "").alias("_u"), "crawl_date").distinct()
-    prof_rej = pmiss.withColumn("_u", F.regexp_replace("url", "/$", "")).join(
-        scaps.withColumn("_seen", F.lit(True)), ["_u", "crawl_date"], "left"
-    ).select(
+    # A site is asked for under its homepage as listed, and with a slash added.
+    asked = pmiss.select("url", "crawl_date", F.explode(F.array("url", F.concat("url", F.lit("/")))).alias("_u"))
+    seen_sites = asked.join(scaps.withColumnRenamed("url", "_u"), ["_u", "crawl_date"], "left_semi")
+    seen_sites = seen_sites.select("url", "crawl_date").distinct().withColumn("_seen", F.lit(True))
+    prof_rej = pmiss.join(seen_sites, ["url", "crawl_date"], "left").select(
         F.lit("profile").alias("stage"), "url", "crawl_date",
         F.when(F.col("_seen"), F.lit("no_usable_attempt")).otherwise(F.lit("no_capture")).alias("reason"),
     )

@@ -73,7 +73,7 @@ def vote_satisfaction_by_hospital(votes: DataFrame, affiliations: DataFrame) ->
 def top_articles(articles: DataFrame, k: int = 100) -> DataFrame:
     """The k most-read articles, ties sharing a rank and all kept."""
     per = articles.where(F.col("article_link").isNotNull() & F.col("read_account").isNotNull()).groupBy(
-        "doctor_id", "article_link").agg(F.max_by(F.struct("read_account", "article_title"), "read_account").alias("_b"))
+        "doctor_id", "article_link").agg(F.max(F.struct("read_account", "article_title")).alias("_b"))
     per = per.select("doctor_id", "article_link", F.col("_b.article_title").alias("article_title"),
                      F.col("_b.read_account").alias("read_account"))
     return rank_top(per, "read_account", k).select("rank", "doctor_id", "article_link", "article_title", "read_account")

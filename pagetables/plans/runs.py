@@ -39,16 +39,16 @@ def daily_run(spark: SparkSession, daily_list: DataFrame, captures: DataFrame, d
     """
     caps = _day_captures(captures, day)
     info = daily.info_rows(daily_list, caps)
-    files.write_days(info.select(*daily.INFO_COLUMNS, "info_url", "seed_seq"), f"{root}/daily_info")
+    files.write_days(info.select(*daily.INFO_COLUMNS, "info_url", "seed_seq"), f"{root}/daily_info", day=day)
     stored_info = files.read_day(spark, f"{root}/daily_info", day)
     prof = daily.profile_rows(daily.profile_inputs(stored_info), caps)
-    files.write_days(prof, f"{root}/daily_profile")
+    files.write_days(prof, f"{root}/daily_profile", day=day)
     stored_prof = files.read_day(spark, f"{root}/daily_profile", day)
     tag = str(day).replace("-", "")
     files.gbk_export(stored_info.select(*daily.INFO_COLUMNS[:-1]), f"{root}/export/{tag}/daily_info")
     files.gbk_export(stored_prof.select(*daily.PROFILE_COLUMNS[:-1]), f"{root}/export/{tag}/daily_profile")
     rejects = daily.daily_rejects(daily_list, caps)
-    files.write_days(rejects, f"{root}/rejects")
+    files.write_days(rejects, f"{root}/rejects", day=day)
 
     d = F.lit(day).cast("date")
     seeds = daily_list.agg(
@@ -66,7 +66,8 @@ def daily_run(spark: SparkSession, daily_list: DataFrame, captures: DataFrame, d
         F.count(F.lit(1)).alias("seeds"), F.count_distinct(F.when(usable_key("homepage"), F.col("homepage"))).alias("usable"))
     homes = stored_info.where(usable_key("homepage")).select(F.col("homepage").alias("h")).distinct()
     scaps = captures_for(caps, "site", ("url",)).distinct()
-    reached = homes.join(scaps, (scaps["url"] == homes["h"]) | (scaps["url"] == build_url(homes["h"], "/")), "left_semi")
+    asked = homes.select("h", F.explode(F.array("h", build_url(F.col("h"), "/"))).alias("url"))
+    reached = asked.join(scaps, "url", "left_semi").select("h").distinct()
     p_failed = reached.join(stored_prof.select(F.col("doc_homepage").alias("h")), "h", "left_anti").agg(
         F.count(F.lit(1)).alias("failed"))
     p_stats = stored_prof.agg(F.count(F.lit(1)).alias("extracted"), F.min("time").alias("first_fetch"),

@@ -465,12 +465,20 @@ def _stream_dirs(spark, name):
     return f"{root}/table", f"{root}/checkpoint"
 
 
+def _capture_files(folder):
+    """The captures table for a stream, be it one file or a folder of part files.
+
+    A stream takes a single file only as the match of a pattern.
+    """
+    return f"{folder}/captures.parque[t]"
+
+
 def streamed_daily_info(spark, folder):
     """Run the streaming info stage over the captures table, then restart it once."""
     sink, ckpt = _stream_dirs(spark, "incremental_extract")
     dl = daily_list(spark, folder)
     for _ in range(2):
-        out = captures_stream.incremental_extract(spark, folder, dl, sink, ckpt, glob="captures.parquet")
+        out = captures_stream.incremental_extract(spark, _capture_files(folder), dl, sink, ckpt)
     return out
 
 
@@ -478,26 +486,26 @@ def streamed_capture_store(spark, folder):
     """Captures ingested as a stream, each stored once; run twice to show a restart."""
     sink, ckpt = _stream_dirs(spark, "capture_stream_dedup")
     for _ in range(2):
-        out = captures_stream.capture_stream_dedup(spark, folder, sink, ckpt, glob="captures.parquet")
+        out = captures_stream.capture_stream_dedup(spark, _capture_files(folder), sink, ckpt)
     return out
 
 
 def streamed_first_valid(spark, folder):
     """The first usable attempt per URL and day, kept up to date from the capture stream."""
     sink, ckpt = _stream_dirs(spark, "stream_first_valid")
-    return captures_stream.stream_first_valid(spark, folder, sink, ckpt, glob="captures.parquet")
+    return captures_stream.stream_first_valid(spark, _capture_files(folder), sink, ckpt)
 
 
 def streamed_run_report(spark, folder):
     """Running capture, error and fetch-span counts per day and kind from the stream."""
     sink, ckpt = _stream_dirs(spark, "stream_run_report")
-    return captures_stream.stream_run_report(spark, folder, sink, ckpt, glob="captures.parquet")
+    return captures_stream.stream_run_report(spark, _capture_files(folder), sink, ckpt)
 
 
 def streamed_hourly_fetches(spark, folder):
     """Hourly capture counts by fetch time from the stream, with a watermark."""
     sink, ckpt = _stream_dirs(spark, "windowed_fetch_counts")
-    return captures_stream.windowed_fetch_counts(spark, folder, sink, ckpt, glob="captures.parquet")
+    return captures_stream.windowed_fetch_counts(spark, _capture_files(folder), sink, ckpt)
 
 
 # -- page-level steps -------------------------------------------------------------------

@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 
 # Runtime settings every job needs:
 # - GBK is not one of Spark's default charsets for decode() and the CSV writer;
-# - an invalid byte must become U+FFFD instead of failing the task.
+# - an invalid byte must become U+FFFD instead of failing the task;
+# - of a JSON object's repeated keys the last one counts.
 _RUNTIME_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings that only make sense when nothing else has chosen them.
@@ -62,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         # Local runs only: the setting is static, so the folder is registered with the
         # context, where the next call finds it.

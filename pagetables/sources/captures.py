@@ -22,10 +22,16 @@ def decode_body(body="body", charset="charset") -> Column:
 
 
 def json_object(text) -> Column:
-    """Parsed VARIANT when the text is exactly one JSON object, else null."""
+    """Parsed VARIANT when the text is exactly one JSON object, else null.
+
+    The parser stops after the first value, so the text is parsed as the first of two list
+    items: whatever follows the object then breaks the list or moves the second item.  Of
+    repeated keys the last one counts (set by :func:`pagetables.session.configure`).
+    """
     t = F.ltrim(_col(text))
-    v = F.try_parse_json(t)
-    return F.when(t.startswith("{") & v.isNotNull(), v)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"end"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == "end"
+    return F.when(t.startswith("{") & whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def has_body(body="body") -> Column:
@@ -109,7 +115,7 @@ def integer_text(c) -> Column:
 
 
 def captures_of_kind(captures: DataFrame, *kinds: str) -> DataFrame:
-    """Captures whose URL has one of the given kinds (prefix filters reach the scan)."""
+    """Captures whose URL has one of the given kinds (a stored ``kind`` column prunes the scan)."""
     df = with_kind(captures)
     return df.where(F.col("kind").isin(*kinds))
 

@@ -259,7 +259,7 @@ def test_daily_rejects(spark, odd_dir, caps):
     for d, rows in info_rows_by_day.items():
         for h in {r.homepage for r in rows if r.homepage}:
             if (h, d) not in profiled:
-                captured = (h, d) in seen or (h + "/", d) in seen or (h.rstrip("/"), d) in seen
+                captured = (h, d) in seen or (h + "/", d) in seen
                 want.add(("profile", h, d, "no_usable_attempt" if captured else "no_capture"))
     got = {tuple(r) for r in q.daily_reject_table(spark, odd_dir).select("stage", "url", "crawl_date", "reason").collect()}
     assert got == want, (sorted(got - want)[:3], sorted(want - got)[:3])
