@@ -71,6 +71,10 @@ def gift_page_url(doctor_id, page) -> Column:
                      "/ajaxgetpresentlist.htm?p=", _col(page).cast("string"))
 
 
+def info_url(doctor_id) -> Column:
+    return build_url(f"https://{DESKTOP_HOST}/doctor/", _col(doctor_id), ".htm")
+
+
 def hospital_url(hosp_id) -> Column:
     return build_url(f"http://{DESKTOP_HOST}/hospital/", _col(hosp_id), ".htm")
 

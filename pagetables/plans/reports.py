@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetables.functions.dates import relative_date
+from pagetables.functions.urls import info_url
 from pagetables.operators.rows import usable_key
 
 SERVICE_FIELDS = ["online_consult", "personal_dc", "oder", "doc_team", "doc_group", "attribution"]
@@ -138,16 +139,62 @@ def title_grade_matrix(affiliations: DataFrame, hospitals: DataFrame) -> DataFra
 
 
 def hospital_ranking(hospitals: DataFrame) -> DataFrame:
-    """Dense rank of satisfaction within each grade, and the share of good reviews."""
+    """Dense rank of satisfaction within each grade, and the share of good reviews.
+
+    Only the distinct satisfaction values of a grade are ranked, so a grade with very many
+    hospitals does not end up in one task.
+    """
     h = hospitals.where(F.col("pa_satisfaction").isNotNull())
     w = Window.partitionBy("hosp_level").orderBy(F.col("pa_satisfaction").desc())
+    ranks = h.select("hosp_level", "pa_satisfaction").distinct().select(
+        F.col("hosp_level").alias("_level"), F.col("pa_satisfaction").alias("_value"),
+        F.row_number().over(w).alias("rank"))
     total = F.col("hosp_good") + F.col("hosp_bad")
-    return h.select(
-        "hosp_id", "hosp_level", "pa_satisfaction", F.dense_rank().over(w).cast("int").alias("rank"),
+    same = F.col("hosp_level").eqNullSafe(F.col("_level")) & (F.col("pa_satisfaction") == F.col("_value"))
+    return h.join(ranks, same).select(
+        "hosp_id", "hosp_level", "pa_satisfaction", "rank",
         F.when(total != 0, F.col("hosp_good") / total).alias("good_share"),
     )
 
 
+def field_fill_rates(info: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per page type, crawl day and field: the share of pages that yield it, and the share on the day before.
+
+    An empty text counts as missing, a zero as found.  The day before is the latest earlier
+    one with pages of that type.
+    """
+    def shares(rows: DataFrame, page: str) -> DataFrame:
+        fields = [f for f in rows.schema if f.name not in ("time", "crawl_date", "doc_homepage")]
+        found = lambda f: F.length(f.name) > 0 if f.dataType.typeName() == "string" else F.col(f.name).isNotNull()
+        per_day = rows.groupBy("crawl_date").agg(
+            F.count(F.lit(1)).alias("pages"), *[F.count_if(found(f)).alias(f.name) for f in fields])
+        return per_day.unpivot(["crawl_date", "pages"], [f.name for f in fields], "field", "filled").withColumn(
+            "page", F.lit(page))
+
+    out = shares(info, "info").unionByName(shares(profile, "site")).withColumn("share", F.col("filled") / F.col("pages"))
+    before = F.lag("share").over(Window.partitionBy("page", "field").orderBy("crawl_date"))
+    return out.select("page", "crawl_date", "field", "pages", "filled", "share", before.alias("previous_share"))
+
+
+def harvest_completeness(summary: DataFrame, info: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per doctor: articles, votes and gifts that the personal site claims, and how many were collected.
+
+    ``summary`` holds the doctors' collected totals, ``info`` the daily info rows with their
+    ``info_url``.  The claims are those of the latest day on which the doctor's info page names
+    a site that was also read that day; doctors without such a day give no rows.
+    """
+    claims = {"articles": "article", "votes": "patient_vote", "gifts": "gift_num"}
+    sites = profile.select(F.col("doc_homepage").alias("homepage"), "crawl_date", *claims.values())
+    latest = info.select("info_url", "homepage", "crawl_date").join(sites, ["homepage", "crawl_date"]).groupBy(
+        "info_url").agg(F.max(F.struct("crawl_date", "homepage", *claims.values())).alias("site"))
+    doctors = summary.select("doctor_id", *claims, info_url("doctor_id").alias("info_url")).join(latest, "info_url")
+    items = F.array(*[F.struct(F.lit(item).alias("item"), F.col(f"site.{claim}").cast("bigint").alias("claimed"),
+                               F.col(item).alias("collected")) for item, claim in claims.items()])
+    return doctors.select("doctor_id", "site.homepage", "site.crawl_date", F.explode(items).alias("_i")).select(
+        "doctor_id", "_i.item", "homepage", "crawl_date", "_i.claimed", "_i.collected",
+        (F.col("_i.claimed") - F.col("_i.collected")).alias("missing"))
+
+
 def _differs(a, b):
     return ~F.equal_null(a, b)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetables.operators import attempts, rows as row_ops, sharding
 from pagetables.plans import affiliations as aff_job
 from pagetables.plans import articles as art_job
-from pagetables.plans import crawl, daily, pages, reports, runs
+from pagetables.plans import crawl, daily, pages, panel, reports, runs
 from pagetables.plans import gifts as gift_job
 from pagetables.plans import hospitals as hosp_job
 from pagetables.plans import votes as vote_job
@@ -459,6 +459,32 @@ def vote_reply_rates(spark, folder):
     return reports.reply_rate_by_doctor(vote_table(spark, folder))
 
 
+def doctor_months(spark, folder):
+    """Each doctor's articles, votes and gifts by month, quiet months included; stored, then read back."""
+    path = f"{scratch_dir(spark, 'doctor-months')}/panel"
+    panel.doctor_month_panel(doctor_list(spark, folder), article_table(spark, folder), vote_table(spark, folder),
+                             gift_table(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def activity_and_votes(spark, folder):
+    """Whether doctors get more votes in months with more articles or gifts than in their other months."""
+    return panel.activity_effects(doctor_months(spark, folder))
+
+
+def daily_field_fill_rates(spark, folder):
+    """Share of daily pages that yield each field, beside the share on the crawl day before."""
+    return reports.field_fill_rates(daily_info_table(spark, folder), daily_profile_table(spark, folder))
+
+
+def collected_share_of_sites(spark, folder):
+    """Articles, votes and gifts that doctors' sites claim to hold, beside those collected."""
+    dl, cap = daily_list(spark, folder), captures(spark, folder)
+    info = daily.info_rows(dl, cap, links_only=True)
+    return reports.harvest_completeness(doctor_totals(spark, folder), info, daily.profile_rows(
+        daily.profile_inputs(info), cap))
+
+
 # -- streaming --------------------------------------------------------------------------
 def _stream_dirs(spark, name):
     root = scratch_dir(spark, name)
@@ -938,6 +964,34 @@ SELECT hosp_id, hosp_level, pa_satisfaction,
   CASE WHEN hosp_good + hosp_bad <> 0 THEN hosp_good / (hosp_good + hosp_bad) END AS good_share
 FROM hospitals WHERE pa_satisfaction IS NOT NULL"""
 
+DOCTOR_MONTHS_REPORT_SQL = """
+WITH listed AS (SELECT doctor_id, count(*) AS n FROM doctor_list GROUP BY doctor_id),
+a AS (SELECT doctor_id, date_trunc('month', article_time)::DATE AS month, count(DISTINCT article_link) AS articles
+      FROM articles WHERE article_link IS NOT NULL AND article_time IS NOT NULL GROUP BY ALL),
+v AS (SELECT doctor_id, date_trunc('month', vote_time)::DATE AS month, count(*) AS votes
+      FROM votes WHERE vote_time IS NOT NULL GROUP BY ALL),
+g AS (SELECT doctor_id, date_trunc('month', gift_time)::DATE AS month, count(*) // any_value(n) AS gifts
+      FROM gifts JOIN listed USING (doctor_id) WHERE gift_time IS NOT NULL GROUP BY ALL),
+span AS (SELECT doctor_id, min(month) AS first, max(month) AS last
+         FROM (SELECT doctor_id, month FROM a UNION ALL SELECT doctor_id, month FROM v
+               UNION ALL SELECT doctor_id, month FROM g) WHERE doctor_id IS NOT NULL GROUP BY doctor_id),
+m AS (SELECT doctor_id, unnest(generate_series(first, last, INTERVAL 1 MONTH))::DATE AS month FROM span)
+SELECT doctor_id, month, coalesce(articles, 0) AS articles, coalesce(votes, 0) AS votes, coalesce(gifts, 0) AS gifts
+FROM m LEFT JOIN a USING (doctor_id, month) LEFT JOIN v USING (doctor_id, month) LEFT JOIN g USING (doctor_id, month)"""
+
+FIELD_FILL_RATES_REPORT_SQL = """
+WITH i AS (SELECT 'info' AS page, crawl_date, count(*) OVER (PARTITION BY crawl_date) AS pages,
+             COLUMNS(* EXCLUDE (time, crawl_date))::VARCHAR FROM daily_info),
+s AS (SELECT 'site' AS page, crawl_date, count(*) OVER (PARTITION BY crawl_date) AS pages,
+        COLUMNS(* EXCLUDE (time, crawl_date, doc_homepage))::VARCHAR FROM daily_profile),
+u AS (FROM i UNPIVOT INCLUDE NULLS (x FOR field IN (COLUMNS(* EXCLUDE (page, crawl_date, pages))))
+      UNION ALL
+      FROM s UNPIVOT INCLUDE NULLS (x FOR field IN (COLUMNS(* EXCLUDE (page, crawl_date, pages))))),
+c AS (SELECT page, crawl_date, field, any_value(pages) AS pages, count(*) FILTER (WHERE length(x) > 0) AS filled
+      FROM u GROUP BY ALL)
+SELECT *, filled / pages AS share,
+  lag(filled / pages) OVER (PARTITION BY page, field ORDER BY crawl_date) AS previous_share FROM c"""
+
 TOP_VOTED_REPORT_SQL = f"""
 WITH per AS (SELECT doctor_id, count(*) AS votes FROM votes GROUP BY doctor_id),
 r AS (SELECT *, rank() OVER (ORDER BY votes DESC) AS rank FROM per),
