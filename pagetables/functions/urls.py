@@ -18,6 +18,24 @@ SITE_DOMAIN = "yiyuan.test"
 # Response kinds, in the order they are tested (article pages live under /touch/doctor/).
 KINDS = ("article_page", "vote_page", "gift_page", "vote_index", "profile", "hospital", "info", "site")
 
+# Text that every URL of a kind holds.  A Parquet scan can look for it, unlike kind_of.
+URL_MARKS = {
+    "article_page": "/loadmorearticle?",
+    "vote_page": "/ajaxshowlist?",
+    "gift_page": "/ajaxgetpresentlist.htm",
+    "vote_index": "/jingyan/",
+    "profile": "/touch/doctor/",
+    "hospital": "/hospital/",
+    "info": f"//{DESKTOP_HOST}/doctor/",
+    "site": f".{SITE_DOMAIN}",
+}
+
+# What the requests of a kind start with, where the jobs build them from an id alone.
+ARTICLE_PAGES = f"https://{MOBILE_HOST}/touch/doctor/loadmorearticle?id="
+VOTE_PAGES = f"https://{MOBILE_HOST}/ndoctor/ajaxshowlist?"
+GIFT_PAGES = f"http://{DESKTOP_HOST}/api/doctor/"
+HOSPITAL_PAGES = f"http://{DESKTOP_HOST}/hospital/"
+
 # Attempt budgets per kind (first try included): daily pages 9, gift pages 11, else 12.
 DEFAULT_BUDGET = 12
 BUDGETS = {"info": 9, "site": 9, "gift_page": 11}
@@ -32,12 +50,12 @@ def kind_of(url) -> Column:
     """Response kind of a captured URL, or null for anything else."""
     u = _col(url)
     return (
-        F.when(u.contains("/loadmorearticle?"), F.lit("article_page"))
-        .when(u.contains("/ajaxshowlist?"), F.lit("vote_page"))
-        .when(u.contains("/ajaxgetpresentlist.htm"), F.lit("gift_page"))
-        .when(u.contains("/jingyan/"), F.lit("vote_index"))
+        F.when(u.contains(URL_MARKS["article_page"]), F.lit("article_page"))
+        .when(u.contains(URL_MARKS["vote_page"]), F.lit("vote_page"))
+        .when(u.contains(URL_MARKS["gift_page"]), F.lit("gift_page"))
+        .when(u.contains(URL_MARKS["vote_index"]), F.lit("vote_index"))
         .when(u.rlike(r"^https?://[^/]+/touch/doctor/[^/?]+\.htm$"), F.lit("profile"))
-        .when(u.contains("/hospital/"), F.lit("hospital"))
+        .when(u.contains(URL_MARKS["hospital"]), F.lit("hospital"))
         .when(u.rlike(r"^https?://" + DESKTOP_HOST.replace(".", r"\.") + "/doctor/"), F.lit("info"))
         .when(u.rlike(r"^https?://[^/.]+\." + SITE_DOMAIN.replace(".", r"\.") + r"/?$")
               & ~u.rlike(r"^https?://(www|m)\."), F.lit("site"))
@@ -62,12 +80,12 @@ def profile_url(seed_url) -> Column:
 
 
 def article_page_url(doctor_id, page) -> Column:
-    return build_url(f"https://{MOBILE_HOST}/touch/doctor/loadmorearticle?id=", _col(doctor_id),
+    return build_url(ARTICLE_PAGES, _col(doctor_id),
                      "&p=", _col(page).cast("string"))
 
 
 def gift_page_url(doctor_id, page) -> Column:
-    return build_url(f"http://{DESKTOP_HOST}/api/doctor/", _col(doctor_id),
+    return build_url(GIFT_PAGES, _col(doctor_id),
                      "/ajaxgetpresentlist.htm?p=", _col(page).cast("string"))
 
 
@@ -76,12 +94,12 @@ def info_url(doctor_id) -> Column:
 
 
 def hospital_url(hosp_id) -> Column:
-    return build_url(f"http://{DESKTOP_HOST}/hospital/", _col(hosp_id), ".htm")
+    return build_url(HOSPITAL_PAGES, _col(hosp_id), ".htm")
 
 
 def vote_page_url(period, pinyin, vote_doctor_id, page) -> Column:
     return build_url(
-        f"https://{MOBILE_HOST}/ndoctor/ajaxshowlist?is2YearsAgo=", _col(period).cast("string"),
+        VOTE_PAGES + "is2YearsAgo=", _col(period).cast("string"),
         "&diseasekey=all&doctorPinyin=", _col(pinyin), "&doctorId=", _col(vote_doctor_id),
         "&pinyinRef=", _col(pinyin), "&num=", _col(page).cast("string"), "&size=10",
     )

@@ -52,9 +52,3 @@ def pivot_pairs(pairs, labels: Mapping[str, str]) -> dict[str, Column]:
         hits = F.filter(p, matching(label))
         out[name] = F.when(F.size(hits) > 0, F.element_at(hits, -1)["value"])
     return out
-
-
-def pivot_long(df: DataFrame, key: list[str], labels: Mapping[str, str], order: str = "pos") -> DataFrame:
-    """Long (key, item, value, pos) rows to one wide row per key; the last repeat wins."""
-    g = df.where(F.col("item").isin(*labels)).groupBy(*key).pivot("item", list(labels)).agg(F.max_by("value", order))
-    return g.select(*key, *[F.col(f"`{lab}`").alias(name) for lab, name in labels.items()])

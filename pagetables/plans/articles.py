@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.dates import normalise_date, utc_date
 from pagetables.functions.numbers import scale_wan
-from pagetables.functions.urls import DEFAULT_BUDGET, article_page_url, doctor_id_from_seed_url
+from pagetables.functions.urls import ARTICLE_PAGES, DEFAULT_BUDGET, article_page_url, doctor_id_from_seed_url
 from pagetables.operators.markup import extract_records
 from pagetables.operators.rows import distinct_rows
-from pagetables.plans.base import JobResult, captures_for, expand_pages, pending_of, resolve
+from pagetables.plans.base import MOST_PAGES, JobResult, captures_for, expand_pages, pending_of, resolve
 from pagetables.sources.captures import integer_text, json_object
 
 COLUMNS = ["doctor_name", "doctor_id", "article_link", "article_title", "label", "article_time",
@@ -39,7 +39,7 @@ def seeds_of(doctor_list: DataFrame) -> DataFrame:
 
 def _chosen_pages(captures: DataFrame) -> DataFrame:
     # parse each body once into a column; the validity test and the fields read it
-    caps = captures_for(captures, "article_page").withColumn("_v", json_object(F.decode(F.col("body"), "UTF-8")))
+    caps = captures_for(captures, "article_page", prefix=ARTICLE_PAGES).withColumn("_v", json_object(F.decode(F.col("body"), "UTF-8")))
     v = F.col("_v")
     return resolve(
         caps, valid=v.isNotNull(), budget=DEFAULT_BUDGET,
@@ -72,12 +72,12 @@ def _plan(doctor_list: DataFrame, captures: DataFrame):
     seeds = seeds_of(doctor_list)
     ids = names_by_doctor(seeds)
     req1 = ids.withColumn("url", article_page_url("doctor_id", F.lit(1)))
-    caps = captures_for(captures, "article_page", ("url",))
+    caps = captures_for(captures, "article_page", ("url",), ARTICLE_PAGES)
     captured1 = req1.join(caps.distinct(), "url", "left_semi")
     chosen = _chosen_pages(captures)
     stub_reason = (
         F.when(F.col("_found").isNull(), F.lit("no_page_count"))
-        .when(F.col("n").isNull(), F.lit("no_page_count"))
+        .when(F.col("n").isNull() | (F.col("n") > MOST_PAGES), F.lit("no_page_count"))
         .when(F.col("n") == 0, F.lit("zero_pages"))
     )
     first = captured1.join(chosen.select("url", "n", F.lit(True).alias("_found")), "url", "left")
@@ -112,7 +112,7 @@ def articles(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
             ("article_link", "string"), ("article_title", "string"), ("label", "string"),
             ("article_time", "date"), ("read_account", "bigint"), ("date", "date")]],
     )
-    caps = captures_for(captures, "article_page", ("url",))
+    caps = captures_for(captures, "article_page", ("url",), ARTICLE_PAGES)
     pending = pending_of(req1.select("url").unionByName(pages.select("url")), caps)
     return JobResult(rows=rows.unionByName(stub_rows), rejects=stubs.drop("_names"), pending=pending)
 

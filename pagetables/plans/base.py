@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetables.functions.urls import URL_MARKS
 from pagetables.operators.attempts import choose_attempt
 from pagetables.sources.captures import with_kind
 
+# A pager that shows more pages is damaged: no doctor has ten million articles, votes or gifts.
+MOST_PAGES = 1_000_000
+
 
 @dataclass
 class JobResult:
@@ -21,9 +25,18 @@ class JobResult:
     pending: DataFrame
 
 
-def captures_for(captures: DataFrame, kind: str, cols: Sequence[str] = ("url", "attempt", "crawl_date", "fetched_at", "charset", "body")) -> DataFrame:
-    """Captures of one response kind, only the needed columns (a stored ``kind`` column
-    is used as it is, so staged captures are pruned to that kind's folders)."""
+def captures_for(captures: DataFrame, kind: str, cols: Sequence[str] = ("url", "attempt", "crawl_date", "fetched_at", "charset", "body"),
+                 prefix: str = "") -> DataFrame:
+    """Captures of one response kind, only the needed columns.
+
+    A stored ``kind`` column is used as it is, so staged captures are pruned to that kind's
+    folders.  On the raw table the scan gets a plain test of the URL.  With ``prefix``, only
+    URLs that start so are read, which skips row groups where a crawl's captures lie together.
+    """
+    if "kind" not in captures.columns:
+        captures = captures.where(F.col("url").contains(URL_MARKS[kind]))
+    if prefix:
+        captures = captures.where(F.col("url").startswith(prefix))
     keep = list(cols) + (["kind"] if "kind" in captures.columns and "kind" not in cols else [])
     return with_kind(captures.select(*keep)).where(F.col("kind") == kind).drop("kind")
 
@@ -47,10 +60,6 @@ def pending_of(requests: DataFrame, captures: DataFrame, url_col: str = "url") -
 
 
 def expand_pages(df: DataFrame, n_col: str, page_col: str = "page") -> DataFrame:
-    """One row per page 1..n; none when n is null or below 1 (sequence(1, 0) is [1, 0])."""
+    """One row per page 1..n; none when n is null, below 1 (sequence(1, 0) is [1, 0]) or above MOST_PAGES."""
     n = F.col(n_col)
-    return df.withColumn(page_col, F.explode(F.when(n >= 1, F.sequence(F.lit(1).cast("bigint"), n.cast("bigint")))))
-
-
-def empty_like(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).limit(0)
+    return df.withColumn(page_col, F.explode(F.when(n.between(1, MOST_PAGES), F.sequence(F.lit(1).cast("bigint"), n.cast("bigint")))))

@@ -15,6 +15,7 @@ from pagetables.functions.urls import HTML_KINDS, budget_of
 from pagetables.operators.attempts import choose_attempt, first_valid_attempt, usable_flags
 from pagetables.operators.keyvalue import kv_lines as kv_long
 from pagetables.operators.markup import css_path, tidy_html, with_fields
+from pagetables.plans import base
 from pagetables.sources.captures import decode_body, has_body, integer_text, json_object, narrow, with_kind
 
 REPLACEMENT = "�"
@@ -111,10 +112,7 @@ def expand_pages(captures: DataFrame) -> DataFrame:
         .otherwise(page_count(text))
     )
     chosen = choose_attempt(first, ["url"], valid=usable, budget=F.col("budget"), carry={"n": n, "kind": F.col("kind")})
-    pages = chosen.where(F.col("n") >= 1).select(
-        F.col("url").alias("first_url"), "kind",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("page"),
-    )
+    pages = base.expand_pages(chosen, "n").select(F.col("url").alias("first_url"), "kind", "page")
     page_s = F.col("page").cast("string")
     url = (
         F.when(F.col("kind") == "vote_page", F.regexp_replace("first_url", F.lit("&num=1&"), F.concat(F.lit("&num="), page_s, F.lit("&"))))

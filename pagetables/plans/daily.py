@@ -94,7 +94,7 @@ def info_rows(daily_list: DataFrame, captures: DataFrame, links_only: bool = Fal
     seeds = info_seeds(daily_list)
     caps = captures_for(captures, "info").join(seeds.select(F.col("info_url").alias("url")), "url", "left_semi")
     xml = tidy_html(decode_body())
-    parsed = caps.where(has_body()).select("url", "attempt", "crawl_date", "fetched_at", xml.alias("_xml"))
+    parsed = caps.where(has_body() & (F.col("attempt") <= INFO_BUDGET)).select("url", "attempt", "crawl_date", "fetched_at", xml.alias("_xml"))
     parsed, raw = with_fields(parsed, "_xml", LINK_PATHS if links_only else INFO_PATHS)
     vals = {k: trim_ws(v) for k, v in raw.items()}
     named = F.coalesce(F.length(vals["doc_name"]) > 0, F.lit(False))

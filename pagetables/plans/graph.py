@@ -48,8 +48,7 @@ def reachable_pages(doctor_list: DataFrame, daily_list: DataFrame, captures: Dat
         .join(known, "url", "left_semi")
     )
     edges = link_edges(captures).checkpoint()
-    reached = starts.withColumn("depth", F.lit(0)).checkpoint()
-    frontier = reached
+    reached = frontier = starts.withColumn("depth", F.lit(0)).checkpoint()
     depth = 0
     while not frontier.isEmpty():
         depth += 1
@@ -59,6 +58,6 @@ def reachable_pages(doctor_list: DataFrame, daily_list: DataFrame, captures: Dat
             .join(reached.select("url"), "url", "left_anti")
             .withColumn("depth", F.lit(depth))
         ).checkpoint()
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)  # each round's pages are stored once, by its own checkpoint
         frontier = nxt
     return reached.select("url", F.col("depth").cast("int").alias("depth"))

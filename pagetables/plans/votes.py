@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.dates import normalise_date, utc_date
 from pagetables.functions.text import build_url, drop_time, first_match
-from pagetables.functions.urls import DEFAULT_BUDGET, VOTE_INDEX_LINK, profile_url, vote_page_url
+from pagetables.functions.urls import DEFAULT_BUDGET, VOTE_INDEX_LINK, VOTE_PAGES, profile_url, vote_page_url
 from pagetables.plans.articles import names_by_doctor, seeds_of, with_names
 from pagetables.plans.base import JobResult, captures_for, expand_pages, pending_of, resolve
 from pagetables.sources.captures import decode_body, integer_text, json_object
@@ -62,7 +62,7 @@ def votes_with_period(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     plans = named.crossJoin(F.broadcast(periods))
     plans = plans.withColumn("url", vote_page_url("period", "pinyin", "vote_doctor_id", F.lit(1)))
     # parse each body once into a column; the validity test and the fields read it
-    vcaps = captures_for(captures, "vote_page").withColumn("_v", json_object(F.decode(F.col("body"), "UTF-8")))
+    vcaps = captures_for(captures, "vote_page", prefix=VOTE_PAGES).withColumn("_v", json_object(F.decode(F.col("body"), "UTF-8")))
     v = F.col("_v")
     chosen = resolve(vcaps, valid=v.isNotNull(), budget=DEFAULT_BUDGET, carry={
         "fetched_at": F.col("fetched_at"),

@@ -114,11 +114,5 @@ def integer_text(c) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
-def captures_of_kind(captures: DataFrame, *kinds: str) -> DataFrame:
-    """Captures whose URL has one of the given kinds (a stored ``kind`` column prunes the scan)."""
-    df = with_kind(captures)
-    return df.where(F.col("kind").isin(*kinds))
-
-
 def with_budget(df: DataFrame) -> DataFrame:
     return df.withColumn("budget", budget_of("kind"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetables.functions import (
-    complete_year, extract_between, first_int, first_match, normalise_date, page_count, relative_date, scale_wan,
+    complete_year, date_tokens, extract_between, first_int, first_match, normalise_date, page_count, relative_date, scale_wan,
     trim_ws,
 )
 from pagetables.operators import rows as row_ops
@@ -64,8 +64,14 @@ def test_relative_and_year(spark):
     assert got == [dt.date(2018, 12, 30), None, None, None, None]
 
 
+def test_date_tokens(spark):
+    df = spark.createDataFrame([(dt.datetime(2018, 5, 1, 12, 30),), (None,)], "x timestamp")
+    assert [tuple(r) for r in df.select(date_tokens("x"), date_tokens("x", "yyyy.MM.dd.HH.mm.ss")).collect()] == [
+        ("20180501", "2018.05.01.12.30.00"), (None, None)]
+
+
 def test_expand_pages(spark):
-    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", None)], "k string, n int")
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", None), ("damaged pager", 9999999999)], "k string, n long")
     got = sorted((r.k, r.page) for r in expand_pages(df, "n").collect())
     assert got == [("a", 1), ("a", 2), ("a", 3)]
 
@@ -167,9 +173,15 @@ def test_hospital_moves_skip_days_without_a_hospital(spark):
     assert got == [("s", dt.date(2018, 5, 3), dt.date(2018, 5, 1), "甲", "乙")]
 
 
-def test_row_numbers_across_many_range_buckets(spark, monkeypatch):
-    # small buckets force the multi-bucket path used on large lists
-    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 37)
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "27")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_row_numbers_across_many_range_buckets(spark, many_partitions):
     df = spark.range(1000).select(((F.col("id") * 7919) % 1000 * 3 + 11).alias("seq")).repartition(5)
     got = sorted((r.seq, r.rn) for r in sharding.row_numbers(df, "seq").collect())
     assert [rn for _, rn in got] == list(range(1, 1001))
@@ -177,8 +189,12 @@ def test_row_numbers_across_many_range_buckets(spark, monkeypatch):
     assert sizes == [143] * 6 + [142]
 
 
-def test_reshard_orders_by_file_then_line_with_large_line_ids(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 5)
+def test_rows_without_an_order_value_are_numbered_first(spark):
+    df = spark.createDataFrame([(x,) for x in (5, None, 3, 9, 7)], "seq int")
+    assert {r.seq: r.rn for r in sharding.row_numbers(df, "seq").collect()} == {None: 1, 3: 2, 5: 3, 7: 4, 9: 5}
+
+
+def test_reshard_orders_by_file_then_line_with_large_line_ids(spark, many_partitions):
     # line ids as monotonically_increasing_id gives them: partition index in the high bits
     rows = [(f"h{f}-{i}", f, (p << 33) + i) for f, p in ((1, 3), (2, 0), (3, 1)) for i in range(4)]
     df = spark.createDataFrame(rows, "homepage string, batch_id int, line long")

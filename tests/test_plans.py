@@ -43,6 +43,14 @@ def test_markup_step_is_arrow_batched(spark, tiny_dir, query):
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", [
+    q.article_table, q.vote_table, q.gift_table, q.affiliation_table, q.hospital_table, q.daily_info_table,
+    q.daily_profile_table])
+def test_jobs_push_a_url_filter_to_the_captures_scan(spark, tiny_dir, query):
+    scans = re.findall(r"PushedFilters: \[(.*?)\]\n?ReadSchema: struct<.*?body:", plan_of(query(spark, tiny_dir)))
+    assert scans and all(re.search(r"String(StartsWith|Contains)\(url", x) for x in scans)
+
+
 def test_stored_day_read_prunes_partitions(spark, tiny_dir):
     info = daily.daily_info(daily_list(spark, tiny_dir), captures(spark, tiny_dir))
     path = scratch_dir(spark, "prune-test")
