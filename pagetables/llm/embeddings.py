@@ -5,8 +5,8 @@ stored as codes: for each part of its distance from the centre, the nearest of 2
 A query looks up table distances to a list's codes, and computes exact cosines only for those
 that may be close enough.
 
-No link is lost: a query visits every list that can hold a vector within the wanted distance
-(by its distance to the plane between the two centres), and the table distance is compared
+No link is lost: of two lists, the vectors of the earlier one visit the later one if it can hold
+a vector within the wanted distance (by the plane between the two centres), and the table distance is compared
 with room for each vector's own coding error.
 """
 
@@ -33,6 +33,9 @@ LIST_PART = 4096
 TABLE_CELLS = 2_000_000
 _ROOM = 1e-6
 
+# What a row is to the list it is sent to, in the order in which a task reads them.
+ENTRY, OWN, VISITOR = range(3)
+
 
 class Quantiser(NamedTuple):
     """Coarse centres, and codewords for each part of what remains; shorter vectors are filled with zeros."""
@@ -90,8 +93,8 @@ class _List:
         coded = np.stack([words[self.codes[:, i]] for i, words in enumerate(model.codewords)], 1)
         self.error = np.sqrt(((rest - coded) ** 2).sum((1, 2)))
 
-    def links(self, ids: np.ndarray, x: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, entry) with a cosine of at least ``least``."""
+    def links(self, ids: np.ndarray, x: np.ndarray, least: float, own: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query, entry) with a cosine of at least ``least``; of the list's own vectors, each pair once."""
         reach = np.sqrt(2 - 2 * least) + _ROOM
         found = [np.zeros((2, 0), np.int64)]
         for start in range(0, len(x), step := max(1, TABLE_CELLS // max(1, len(self.x)))):
@@ -100,7 +103,9 @@ class _List:
             for i, words in enumerate(self.model.codewords):
                 distance += _squares(rest[:, i], words)[:, self.codes[:, i]]
             a, b = np.nonzero(np.sqrt(distance) <= reach + self.error)
-            near = (np.einsum("ij,ij->i", q[a], self.x[b]) >= least) & (ids[start + a] != self.ids[b])
+            near = np.einsum("ij,ij->i", q[a], self.x[b]) >= least
+            if own:
+                near &= ids[start + a] > self.ids[b]
             found.append(np.stack([a[near] + start, b[near]]))
         return tuple(np.concatenate(found, 1))
 
@@ -119,18 +124,18 @@ def _search(shared, least: float):
                     continue
                 if tuple(key[:4, a]) != place:
                     place, waiting, own = tuple(key[:4, a]), [], None
-                if not key[4, a]:
+                if key[4, a] == ENTRY:
                     waiting.append((ids[a:b], times[a:b], x[a:b]))
                     continue
                 if own is None and waiting:
                     own = _List(model, int(key[2, a]), *(np.concatenate(c) for c in zip(*waiting)))
                 if own is None:
                     continue
-                query, entry = own.links(ids[a:b], x[a:b], least)
+                query, entry = own.links(ids[a:b], x[a:b], least, own=key[4, a] == OWN)
                 if not len(query):
                     continue
                 nodes, at = np.unique(np.concatenate([ids[a:b][query], own.ids[entry]]), return_inverse=True)
-                n = np.bincount(at[:len(query)], own.times[entry], len(nodes)).astype(np.int64)
+                n = np.bincount(at, np.concatenate([own.times[entry], times[a:b][query]]), len(nodes)).astype(np.int64)
                 root = nodes[local_roots(at[:len(query)], at[len(query):], len(nodes))]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(n), pa.array(root)], ["node", "n", "root"])
 
@@ -185,7 +190,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
 def _links(nodes: DataFrame, shared, least: float) -> DataFrame:
     @F.arrow_udf("array<int>")
     def lists(vectors: pa.Array) -> pa.Array:
-        """A vector's own list, then the others that can hold a link."""
+        """A vector's own list, then the later ones that can hold a link; vectors of earlier lists come to it."""
         model = shared.value
         reach = np.sqrt(2 - 2 * least) + _ROOM
         between = np.sqrt(_squares(model.centres, model.centres))
@@ -196,7 +201,7 @@ def _links(nodes: DataFrame, shared, least: float) -> DataFrame:
             own = square.argmin(1)
             apart = square - square[np.arange(len(own)), own][:, None]
             near = apart <= 2 * reach * between[own] + _ROOM
-            near[np.arange(len(own)), own] = False
+            near &= np.arange(len(model.centres)) > own[:, None]
             row, other = np.nonzero(near)
             n = near.sum(1)
             out.append(arrays.lists(pa.array(np.insert(other, np.cumsum(n) - n, own).astype(np.int32)), n + 1))
@@ -213,6 +218,7 @@ def _links(nodes: DataFrame, shared, least: float) -> DataFrame:
     entries = entries.join(size, ["label", "width", "list"]).withColumn("part", F.pmod("node", F.col("parts")).cast("int"))
     queries = queries.join(size, ["label", "width", "list"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     place = ["label", "width", "list", "part"]
-    columns = lambda rows, role: rows.select(*place, F.lit(role).alias("role"), "node", "times", "vector")
-    return columns(entries, 0).union(columns(queries, 1)).repartition(*place).sortWithinPartitions(*place, "role").mapInArrow(
+    columns = lambda rows, role: rows.select(*place, role.alias("role"), "node", "times", "vector")
+    role = F.when(F.col("list") == F.get("lists", F.lit(0)), OWN).otherwise(VISITOR)
+    return columns(entries, F.lit(ENTRY)).union(columns(queries, role)).repartition(*place).sortWithinPartitions(*place, "role").mapInArrow(
         _search(shared, least), "node bigint, n bigint, root bigint")
