@@ -7,6 +7,7 @@ its file.  So any block decodes alone, and files can be read, retried and commit
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ from pagetables.llm import arrays, packing
 from pagetables.llm.pieces import ChunkIds, text_ids
 
 BLOCK_CHARS = 500_000
+#: New chunks that the tokenizer gets as one text, which costs less than a text for each.
+JOINED = 50
 
 #: White space as the tokenizers' split pattern has it.
 _SPACE = r"\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -49,7 +52,12 @@ class Encoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        # Spark already keeps every core busy, so the library's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        size = self.tokenizer.get_vocab_size()
+        #: Whether a token starts with a space, which a byte-level vocabulary writes as Ġ.
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.quick, self.exact = ChunkIds(self._checked), ChunkIds(self._encode, 100_000)
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:
@@ -58,7 +66,17 @@ class Encoder:
     def _checked(self, chunks: list[str]) -> list[list[int]]:
         if any(not x or x[-1].isspace() for x in chunks):
             raise _Unsafe
-        return self._encode(chunks)
+        spaced, first = [x for x in chunks if x[0] == " "], [x for x in chunks if x[0] != " "]
+        known = dict(zip(spaced, self._joined(spaced))) | dict(zip(first, self._encode(first)))
+        return [known[x] for x in chunks]
+
+    def _joined(self, chunks: list[str]) -> list[list[int]]:
+        """Ids of chunks that hold one space each, their first character: encoded together, cut before each space."""
+        ids = [i for x in self._encode(["".join(chunks[i:i + JOINED]) for i in range(0, len(chunks), JOINED)]) for i in x]
+        starts = np.flatnonzero(self.opens[np.array(ids, np.int64)]).tolist()
+        if len(starts) != len(chunks):
+            return self._encode(chunks)
+        return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each one has."""
