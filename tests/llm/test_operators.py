@@ -163,6 +163,20 @@ def test_token_files(spark, rows, folders, tmp_path):
     assert all(len(r.ids) == r.n_tokens for r in tokenfiles.read_token_files(spark, str(tmp_path / "ids")).collect())
 
 
+def test_encoder_equals_the_tokenizer_on_odd_spacing():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as f:
+        encoder = tokenfiles.Encoder(f.read())
+    rng = random.Random(4)
+    letters = " \n\tab1.,'é漢\u3000\u00a0\x1c\r\0"
+    texts = ["", " a", "a  b", "Ġ Ġa", "don't we'll 12 34a", "end ", *(
+        "".join(rng.choices(letters, [9] + [1] * (len(letters) - 1), k=rng.randrange(30))) for _ in range(500))]
+    plain = Tokenizer.from_file(file)
+    for text in texts:
+        assert encoder([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_sentence_pieces_restore_every_text(spark, rows, folders):
     found = queries.sentence_pieces(spark, folders[0]).collect()
     assert len(found) == len(rows["documents"]) and all(r.restored for r in found)
