@@ -1,6 +1,6 @@
 """Texts of an Arrow column as flat byte arrays, and hashes of their words, for work inside tasks.
 
-Everything here is vectorised over a slice of a few megabytes of text, so a task's memory
+Everything here is vectorised over a slice of about a megabyte of text, so a task's memory
 does not grow with its partition.  Null texts count as empty.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -88,7 +88,7 @@ def _steps(step: int, n: int) -> tuple[np.ndarray, np.ndarray]:
         up, down = np.full(n, step, np.uint64), np.full(n, pow(step, -1, 2**64), np.uint64)
         up[0] = down[0] = 1
         have = np.cumprod(up), np.cumprod(down)
-        if n <= 4 * SLICE_BYTES:  # tables for one very long text are not kept
+        if n <= SLICE_BYTES + 1:  # tables for one very long text are not kept
             _powers[step] = have
     return have
 
