@@ -33,9 +33,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id; of rows with equal ids, one.
 
-    ``docs`` is read from files, so a row's number is the same each time it is read.
+    The numbered rows are written once and read again: numbers made anew for a second job could
+    fall on other rows, since Spark cuts files by the cores it has when it plans a job.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    path = scratch_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     groups = simhash.near_duplicates(numbered.select(order.alias("order"), "text"), key="order")
     kept = groups.where("order = component").select(F.col("order._row").alias("_row"))

@@ -231,3 +231,19 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir, folders):
     assert corpus_pipeline.run(spark, folders[1]).count() == 0
     twice = docs.limit(50).union(docs.limit(50)).withColumn("doc_id", F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")))
     assert corpus_pipeline.drop_near_duplicates(spark, twice, small_dir).count() <= 50
+
+
+def test_near_duplicates_keep_their_rows_when_files_are_cut_anew(spark, tmp_path):
+    texts = [f"{a} {b} {c}" for a, b, c in zip(VOCABULARY, VOCABULARY[7:], VOCABULARY[3:])]
+    rows = [(i, texts[i % len(texts)]) for i in range(2 * len(texts))]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8, "doc_id").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    want = set(brute.simhash_groups({i: brute.fingerprint(t) for i, t in rows}).values())
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "300")
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(want)
+    finally:
+        spark.conf.set(size, before)
