@@ -80,8 +80,7 @@ def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phra
     )
     # Phrases keep their diagonals apart; a notice's close ones are numbered as one.
     by_notice = Window.partitionBy("key", "text_hash", "phrase").orderBy("diagonal")
-    votes = votes.where(F.col("exact") & (F.bit_count("seen") == F.col("n_pairs")) | F.col("phrase").isNull()
-                        | ~F.col("exact") & (F.bit_count("seen") >= F.least(F.lit(LEAST_VOTES), F.col("n_pairs"))))
+    votes = votes.where(~F.col("exact") | (F.bit_count("seen") == F.col("n_pairs")) | F.col("phrase").isNull())
     apart = F.col("exact") | F.coalesce(
         F.col("diagonal") - F.lag("diagonal").over(by_notice) > MERGED_DIAGONALS, F.lit(True))
     spans = (
@@ -89,7 +88,8 @@ def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phra
         .groupBy("key", "text_hash", "n_words", "phrase", "label", "n_pairs", "exact", "span")
         .agg(F.min("diagonal").alias("first"), F.max("diagonal").alias("last"), F.expr("bit_or(seen)").alias("seen"))
         .withColumn("score", F.when(F.col("phrase").isNotNull(), F.bit_count("seen") / F.col("n_pairs")))
-        .where(F.col("phrase").isNull() | (F.col("score") >= LEAST_SHARE))
+        .where(F.col("phrase").isNull() | (F.col("score") >= LEAST_SHARE)
+               & (F.bit_count("seen") >= F.least(F.lit(LEAST_VOTES), F.col("n_pairs"))))
     )
     place = F.struct("phrase", "label", "first", (F.col("last") + F.col("n_pairs") + 1).alias("past"), "score", "exact")
     return spans.groupBy("key", "text_hash").agg(

@@ -100,6 +100,14 @@ def test_license_places(spark, rows, folders):
     assert found.where(F.col("doc_id") == notice).first().labels == "mit"
 
 
+def test_notice_with_a_word_put_in(spark):
+    from pagetables.llm.licenses import find_licenses
+    notice = "this work is licensed under a creative commons attribution".split()
+    texts = [" ".join([*notice[:i], "also", *notice[i:]]) for i in range(1, len(notice))]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: [(p.label, p.score) for p in r.places] for r in found} == {i: [("cc-by", 7 / 8)] for i in range(len(texts))}
+
+
 def test_personal_data(spark, rows, folders):
     found = queries.personal_data(spark, folders[0])
     assert _found(found, "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == brute.base_personal_data(_docs(rows))
