@@ -54,45 +54,51 @@ def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str,
 
 def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phrases: dict[str, str] | None = None,
                   notices: dict[str, str] | None = None) -> DataFrame:
-    """One row per text: key, n_words, places (phrase, label, first, past, score, exact) in word numbers.
+    """One row per row of ``docs``: key, n_words, places (phrase, label, first, past, score, exact) in word numbers.
 
     Words are runs of ASCII digits, letters and non-ASCII characters, A-Z in lower case.  A
-    null or empty text has no words and no places.  Rows that are equal in key and text give
-    one row; a null key is a key like any other.
+    null or empty text has no words and no places.  Repeated rows stay, and a null key is a key
+    like any other.
     """
     spark = docs.sparkSession
     templates = F.broadcast(_templates(spark, PHRASES if phrases is None else phrases,
                                        NOTICES if notices is None else notices))
     lower = F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _LOWER)
-    read = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"),
+    # Rows equal in key and text are searched as one and counted by their marks; within a
+    # partition only, so that a count stays small enough to be dealt out again.
+    read = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.spark_partition_id().alias("part"),
                        F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0)).alias("words"))
     # The last word has no successor; its place holds the mark, so that a text without any
     # match, or without words, still has one row.
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1))), lambda i: F.when(
         i < F.size("words"), F.concat_ws(" ", F.get("words", i - 1), F.get("words", i))).otherwise(""))
     votes = (
-        read.select("key", "text_hash", F.size("words").alias("n_words"), F.posexplode(pairs).alias("at", "pair"))
+        read.select("key", "text_hash", "part", F.size("words").alias("n_words"), F.posexplode(pairs).alias("at", "pair"))
         .withColumn("hash", F.xxhash64("pair"))
         .join(templates.withColumnRenamed("pair", "known"), "hash").where("pair = known")
         .withColumn("diagonal", F.when(F.col("phrase").isNotNull(), F.col("at") - F.col("place")).otherwise(0))
-        .groupBy("key", "text_hash", "n_words", "phrase", "label", "n_pairs", "exact", "diagonal")
-        .agg(F.expr("bit_or(shiftleft(1L, place))").alias("seen"))
+        .groupBy("key", "text_hash", "part", "n_words", "phrase", "label", "n_pairs", "exact", "diagonal")
+        .agg(F.expr("bit_or(shiftleft(1L, place))").alias("seen"), F.count("*").alias("n"))
     )
     # Phrases keep their diagonals apart; a notice's close ones are numbered as one.
-    by_notice = Window.partitionBy("key", "text_hash", "phrase").orderBy("diagonal")
+    by_notice = Window.partitionBy("key", "text_hash", "part", "phrase").orderBy("diagonal")
     votes = votes.where(~F.col("exact") | (F.bit_count("seen") == F.col("n_pairs")) | F.col("phrase").isNull())
     apart = F.col("exact") | F.coalesce(
         F.col("diagonal") - F.lag("diagonal").over(by_notice) > MERGED_DIAGONALS, F.lit(True))
     spans = (
         votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(by_notice))
-        .groupBy("key", "text_hash", "n_words", "phrase", "label", "n_pairs", "exact", "span")
-        .agg(F.min("diagonal").alias("first"), F.max("diagonal").alias("last"), F.expr("bit_or(seen)").alias("seen"))
+        .groupBy("key", "text_hash", "part", "n_words", "phrase", "label", "n_pairs", "exact", "span")
+        .agg(F.min("diagonal").alias("first"), F.max("diagonal").alias("last"), F.expr("bit_or(seen)").alias("seen"),
+             F.max("n").alias("n"))
         .withColumn("score", F.when(F.col("phrase").isNotNull(), F.bit_count("seen") / F.col("n_pairs")))
         .where(F.col("phrase").isNull() | (F.col("score") >= LEAST_SHARE)
                & (F.bit_count("seen") >= F.least(F.lit(LEAST_VOTES), F.col("n_pairs"))))
     )
     place = F.struct("phrase", "label", "first", (F.col("last") + F.col("n_pairs") + 1).alias("past"), "score", "exact")
-    return spans.groupBy("key", "text_hash").agg(
+    found = spans.groupBy("key", "text_hash", "part").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.collect_list(F.when(F.col("phrase").isNotNull(), place))).alias("places"),
-    ).drop("text_hash").withColumnRenamed("key", key)
+        F.max(F.when(F.col("phrase").isNull(), F.col("n"))).alias("n_rows"),
+    )
+    return found.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int")))).select(
+        F.col("key").alias(key), "n_words", "places")

@@ -108,6 +108,15 @@ def test_notice_with_a_word_put_in(spark):
     assert {r.doc_id: [(p.label, p.score) for p in r.places] for r in found} == {i: [("cc-by", 7 / 8)] for i in range(len(texts))}
 
 
+def test_licenses_of_repeated_rows(spark):
+    from pagetables.llm.licenses import find_licenses
+    rows = [(1, "the MIT license, the MIT license")] * 3 + [(None, "cc by")] * 5 + [(None, None)] * 2 + [(1, "")]
+    for parts in (1, 4):
+        found = find_licenses(spark.createDataFrame(rows, "doc_id int, text string").repartition(parts)).collect()
+        assert sorted((r.doc_id or 0, r.n_words, len(r.places)) for r in found) == [
+            (0, 0, 0), (0, 0, 0), *[(0, 2, 1)] * 5, (1, 0, 0), *[(1, 6, 2)] * 3]
+
+
 def test_personal_data(spark, rows, folders):
     found = queries.personal_data(spark, folders[0])
     assert _found(found, "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256") == brute.base_personal_data(_docs(rows))
