@@ -21,7 +21,6 @@ BITS = 18
 LENGTHS = (3, 4, 5)
 SAMPLE_ROWS = 4000
 BATCH_CHARS = 500_000
-KEPT_FEATURES = 600
 LEAST_TEXTS = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,7 +71,7 @@ def _batches(texts: pa.Array) -> Iterator[list[str | None]]:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-        max_rows: int = SAMPLE_ROWS, steps: int = 100, penalty: float = 10.0) -> Model:
+        max_rows: int = SAMPLE_ROWS, steps: int = 100, penalty: float = 1 / 60) -> Model:
     """Fit on at most ``max_rows`` labelled rows, the first in the order of a hash of their key.
 
     Rows without a label are left out; a null text is an empty one.  With no row, or with
@@ -111,24 +110,46 @@ def _fit(columns: np.ndarray, lengths: np.ndarray, y: np.ndarray, steps: int, pe
     clean = np.bincount(columns, minlength=size) - toxic
     p, q = (toxic + 1) / (y.sum() + 2), (clean + 1) / ((1 - y).sum() + 2)
     ratio = np.log(p / q)
-    # The n-grams whose ratio is most certain; the rest have weight zero.
-    certainty = np.abs(ratio) / np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
-    certainty[toxic + clean < LEAST_TEXTS] = 0
-    used = np.sort(np.argsort(-certainty, kind="stable")[:KEPT_FEATURES])
+    # Every n-gram of enough texts counts; the penalty shrinks the weak ones.
+    used = np.flatnonzero(toxic + clean >= LEAST_TEXTS)
     place = np.full(size, -1, np.int32)
     place[used] = np.arange(len(used))
-    held = place[columns] >= 0
-    column, owner = place[columns[held]], owner[held]
-    scale = ratio[used]
-    w, b = np.zeros(len(used)), np.log(y.mean() / (1 - y.mean()))
-    m, v = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
-    for step in range(1, steps + 1):  # Adam on the whole sample
-        z = np.bincount(owner, (w * scale)[column], len(y)) + b
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / len(y)
-        g = np.append(np.bincount(column, error[owner], len(used)) * scale + penalty * w / len(used), error.sum())
-        m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        move = 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-        w, b = w - move[:-1], b - move[-1]
+    column = place[columns]
+    held = column >= 0
+    column, owner = column[held], owner[held]
+    n_held = np.bincount(owner, minlength=len(y))
+    full = np.flatnonzero(n_held)
+    rows = (np.cumsum(n_held) - n_held)[full]
+    by_column = owner[np.argsort(column, kind="stable")]
+    n_texts = np.bincount(column, minlength=len(used))
+    starts = np.cumsum(n_texts) - n_texts
+    scale = ratio[used].astype(np.float32)
+
+    def sums(w: np.ndarray) -> np.ndarray:
+        """The sum of each text's weighted features."""
+        z = np.zeros(len(y), np.float32)
+        z[full] = np.add.reduceat((w * scale)[column], rows)
+        return z
+
+    def slopes(error: np.ndarray) -> np.ndarray:
+        """The sum of each feature times its texts' errors."""
+        return np.add.reduceat(error.astype(np.float32)[by_column], starts) * scale
+
+    w, b = np.zeros(len(used), np.float32), np.log(y.mean() / (1 - y.mean()))
+    v, curve = np.ones(len(used), np.float32), 0.0
+    for _ in range(8):  # the steepest curve of the loss bounds the step
+        v = slopes(sums(v)) / len(y)
+        curve = float(np.linalg.norm(v))
+        v /= curve or 1
+    rate = 1 / ((1.1 * curve + 1) / 4 + penalty)
+    last_w, last_b = w, b
+    for step in range(steps):  # accelerated gradient descent on the whole sample
+        speed = step / (step + 3)
+        ahead_w, ahead_b = w + np.float32(speed) * (w - last_w), b + speed * (b - last_b)
+        error = (1 / (1 + np.exp(-np.clip(sums(ahead_w) + ahead_b, -30, 30))) - y) / len(y)
+        last_w, last_b = w, b
+        w = ahead_w - np.float32(rate) * (slopes(error) + np.float32(penalty) * ahead_w)
+        b = ahead_b - rate * error.sum()
     weights = np.zeros(size, np.float32)
     weights[used] = w * scale
     return Model(weights, float(b))

@@ -223,6 +223,14 @@ def test_held_out_accuracy(spark, small_dir, query, label, least):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= least) for r in held)
 
 
+def test_toxicity_weighs_a_wide_vocabulary(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("bdfgjkpqvwxz", k=8)) for _ in range(100)]  # invented words that stand for toxic ones
+    rows = [(i, f"{words[i % 100]} aeiou", 1) for i in range(300)] + [(300 + i, f"{'mnst'[i % 4] * 3} aeiou", 0) for i in range(300)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
+    assert (model.weights[toxicity.ngrams(words)[1]] > 0).all()
+
+
 def test_classifiers_without_labels(spark, folders):
     docs = spark.read.parquet(f"{folders[0]}/documents.parquet")
     for module in (toxicity, quality):
