@@ -203,3 +203,17 @@ def test_reshard_orders_by_file_then_line_with_large_line_ids(spark, many_partit
                    **{f"h3-{i}": 2 for i in range(4)}}
     kept = {r.homepage: r.batch_id for r in sharding.reshard_if_changed(df, 3).collect()}
     assert kept == {h: int(h[1]) for h in kept}
+
+
+def test_votes_of_a_damaged_page_count(spark):
+    from pagetables.plans.votes import votes
+    # Made-up pages; the first one's page count is damaged on purpose.
+    page = "https://m.yiyuan.test/ndoctor/ajaxshowlist?is2YearsAgo=0&diseasekey=all&doctorPinyin=ma&doctorId=7&pinyinRef=ma&num=%d&size=10"
+    body = '{"data": {"pageInfo": {"totalPage": 9999999999}, "list": [{"typeDesc": "t%d", "time": "2024-01-02"}]}}'
+    rows = [("https://m.yiyuan.test/touch/doctor/D1.htm", '<a href="//m.yiyuan.test/jingyan/all-ma.htm">'),
+            ("https://m.yiyuan.test/jingyan/all-ma.htm", 'doctorPinyin:"ma",doctorId:"7"'),
+            *[(page % i, body % i) for i in (1, 2, 40)]]
+    captures = spark.createDataFrame([(u, 1, b.encode(), "utf-8") for u, b in rows], "url string, attempt int, body binary, charset string")
+    captures = captures.selectExpr("*", "timestamp'2024-02-01' as fetched_at", "date'2024-02-01' as crawl_date")
+    doctors = spark.createDataFrame([(1, "Ma", "//m.yiyuan.test/touch/doctor/D1.htm", "D1")], "seq long, name string, url string, doctor_id string")
+    assert sorted(r.category for r in votes(doctors, captures).rows.collect()) == ["t1", "t2", "t40"]
