@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.llm import decontamination, embeddings, licenses, passages, pii, quality, sentencepieces, simhash, tokenfiles, toxicity
+from pagetables.llm import (decontamination, embeddings, lexical, licenses, merkle, nearest, passages, pii, quality,
+                            sentencepieces, simhash, tokenfiles, toxicity)
 from pagetables.session import scratch_dir
 from pagetables.sources.tables import read_table
 
@@ -111,3 +112,29 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
                         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle tree, and whether its proof exposes a tampered text.
+
+    Of every third document, by CRC-32 of its id, the text is put in lower case before it is verified.
+    """
+    docs = read_table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    text = F.when(fold("doc_id", 3) == 0, merkle.ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    shown = merkle.row_digest(*[F.col(c) for c in columns[:-1]], text)
+    found = merkle.manifest(docs, columns, carry={"shown": shown})
+    root = merkle.folded(F.col("shown"), F.col("proof"))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                        root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for each vector whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.top_matches(vectors.where("vec_id % 20 = 0"), vectors, k=20)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -143,3 +144,67 @@ def token_rows(docs, tokenizer, end=2):
         out[doc] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     return out
+
+
+def ranked_documents(docs, items, k=50):
+    """(item, rank, doc, score) by scoring each document for each item on its own."""
+    bags = [(doc, Counter(alnum_words(text))) for doc, text in docs]
+    bags = [(doc, bag, bag.total()) for doc, bag in bags if bag]
+    n_docs, n_words = len(bags), sum(n for _, _, n in bags)
+    df = Counter(word for _, bag, _ in bags for word in bag)
+    out = set()
+    for item, text in items:
+        scores = []
+        for doc, bag, n in bags:
+            m = 50 + 50 * n * n_docs // n_words
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[w] + 1))) * (10**9 * bag[w] // (1000 * bag[w] + 20 * m))
+                        for w in set(alnum_words(text)) if w in bag)
+            if score > 0 and doc is not None:
+                scores.append((-score, doc))
+        out |= {(item, rank, doc, -loss) for rank, (loss, doc) in enumerate(sorted(scores)[:k], 1)}
+    return out
+
+
+def document_manifest(docs):
+    """doc -> (leaf, subroot, root, proof digest, folded root, verified), one tree level at a time."""
+    written = lambda values: sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+    def tree(leaves):
+        """The top of the tree, and for each leaf the digests left and right of its branch."""
+        proofs, at = [[] for _ in leaves], list(range(len(leaves)))
+        while len(leaves) > 1:
+            for leaf, node in enumerate(at):
+                run = leaves[node // 8 * 8:node // 8 * 8 + 8]
+                proofs[leaf].append(("".join(run[:node % 8]), "".join(run[node % 8 + 1:])))
+            leaves = [sha("".join(leaves[i:i + 8])) for i in range(0, len(leaves), 8)]
+            at = [node // 8 for node in at]
+        return leaves[0], proofs
+
+    groups = defaultdict(list)
+    for doc, text, lang, source, n_chars in docs:
+        groups[lang].append((doc, source, lang, n_chars, text))
+    order = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [tree([written(row) for row in sorted(groups[g], key=lambda r: r[0])]) for g in order]
+    root, upper = tree([top for top, _ in trees])
+    out = {}
+    for g, (subroot, proofs), above in zip(order, trees, upper):
+        for row, proof in zip(sorted(groups[g], key=lambda r: r[0]), proofs):
+            proof = proof + above
+            changed = zlib.crc32(str(row[0]).encode()) % 3 == 0 and row[4] is not None
+            node = written((*row[:4], row[4].translate(LOWER))) if changed else written(row)
+            for left, right in proof:
+                node = sha(left + node + right)
+            out[row[0]] = (written(row), subroot, root, sha("".join(a + b for a, b in proof)), node, node == root)
+    return out
+
+
+def nearest_vectors(vectors, k=20):
+    """(query, rank, vector, score) from all inner products of whole numbers."""
+    whole = [(i, [math.floor(64 * float(x)) for x in v]) for i, v in vectors
+             if v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    out = set()
+    for query, q in whole:
+        if query % 20 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(q, v)), i) for i, v in whole if i != query and len(v) == len(q))
+            out |= {(query, rank, i, -loss) for rank, (loss, i) in enumerate(scores[:k], 1)}
+    return out

@@ -241,7 +241,8 @@ def test_classifiers_without_labels(spark, folders):
 
 @pytest.mark.parametrize("query", [
     "benchmark_hits", "toxicity_scores", "license_labels", "personal_data", "simhash_groups", "token_files",
-    "sentence_pieces", "quality_scores", "passage_removal", "embedding_groups"])
+    "sentence_pieces", "quality_scores", "passage_removal", "embedding_groups", "ranked_documents", "document_manifest",
+    "nearest_vectors"])
 def test_empty_tables_give_no_rows(spark, folders, query):
     assert getattr(queries, query)(spark, folders[1]).count() == 0
 
@@ -272,3 +273,69 @@ def test_near_duplicates_keep_their_rows_when_files_are_cut_anew(spark, tmp_path
         assert sorted(r.doc_id for r in kept.collect()) == sorted(want)
     finally:
         spark.conf.set(size, before)
+
+
+def test_ranked_documents(spark, rows, folders):
+    got = {tuple(r) for r in queries.ranked_documents(spark, folders[0]).select("item_id", "rank", "doc_id", "score").collect()}
+    assert got == brute.ranked_documents(_docs(rows), [r[:2] for r in rows["benchmark"]]) and len(got) > 100
+
+
+def test_ranked_documents_in_blocks_pieces_and_copies(spark):
+    from pagetables.llm import arrays, lexical
+    docs = [(i, "tora mi" if i % 3 else f"{VOCABULARY[i % 60]} mi tora " * (i % 5)) for i in range(300)]
+    docs += [(7, "mi"), (7, "mi"), (None, "mi tora"), (900, " ".join(VOCABULARY * 40)), (901, "w" * 3000), (902, None)]
+    items = [("a", "Tora x"), ("b", "mi mi"), (None, "tora w"), ("c", ""), ("d", None), ("e", " ".join(VOCABULARY))]
+    want = brute.ranked_documents(docs, items, 5)
+    tables = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id string, text string")
+    for size in (1 << 20, 90):  # one block of items and one for nearly each
+        found = lexical.search(*tables, k=5, block_bytes=size).select("item_id", "rank", "doc_id", "score")
+        assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+    texts = lexical.pa.array([t for _, t in docs])
+    for size in (1, 50, 1 << 20):  # pieces end between words and lose none
+        words = [arrays.LOWER[part.data[a:b]].tobytes().decode() for part in lexical.pieces(texts, size)
+                 for a, b in zip(*arrays.words(part, arrays.ALNUM)[:2])]
+        assert words == [w for _, t in docs for w in brute.alnum_words(t)]
+
+
+def test_document_manifest(spark, rows, folders):
+    columns = ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"]
+    docs = [r[:5] for r in rows["documents"]]
+    got = _found(queries.document_manifest(spark, folders[0]), *columns)
+    assert got == brute.document_manifest(docs) and {x[-1] for x in got.values()} == {True, False}
+
+
+def test_manifest_of_many_groups_and_several_rounds(spark, tmp_path):
+    langs = [None, "", "a", "b", "é", "zz", "Z", "one", "q", "r"]
+    sizes = [1, 7, 8, 9, 4096, 4097, 64, 65, 2, 700]
+    docs = [(i * 100_000 + j, f"T{j}", lang, "s", None) for i, (lang, n) in enumerate(zip(langs, sizes)) for j in range(n)]
+    spark.createDataFrame(docs, "doc_id bigint, text string, lang string, source string, n_chars bigint").repartition(7).write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = queries.document_manifest(spark, str(tmp_path))
+    assert _found(found, *found.columns) == brute.document_manifest(docs)
+
+
+def test_manifest_keeps_repeated_rows_and_rows_without_key(spark):
+    from pagetables.llm import merkle
+    docs = spark.createDataFrame([(1, "x", "a")] * 20 + [(None, None, None)] * 3 + [(2, "y", None)], "doc_id int, place string, lang string")
+    found = merkle.manifest(docs, ["doc_id", "place"], carry={"size": F.col("place")}).withColumn("up", merkle.folded(F.col("leaf"), F.col("proof")))
+    assert found.count() == 24 and found.where("up != root or up is null").count() == 0
+    assert found.where("size = 'x'").count() == 20
+
+
+def test_nearest_vectors(spark, rows, folders):
+    got = {tuple(r) for r in queries.nearest_vectors(spark, folders[0]).select("query_id", "rank", "vec_id", "score").collect()}
+    assert got == brute.nearest_vectors([r[:2] for r in rows["embeddings"]]) and len(got) > 50
+
+
+def test_nearest_vectors_with_ties_tiles_and_large_numbers(spark, monkeypatch):
+    from pagetables.llm import nearest
+    for name, value in (("BLOCK_VALUES", 40), ("TASK_SCORES", 300), ("TILE_SCORES", 200), ("FAN", 2)):
+        monkeypatch.setattr(nearest, name, value)
+    rng = np.random.default_rng(8)
+    vectors = [(i, [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(200)] + [(i, [1.0] * 4) for i in range(200, 300)]
+    vectors += [(300, []), (320, []), (321, [2.0**70, 0.0, 0.0, 1.0]), (322, [3.0] * 2), (340, [1.0, 2.0]), (None, [1.0] * 4)]
+    df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>").repartition(9)
+    found = nearest.top_matches(df.where("vec_id % 20 = 0").union(df.where("vec_id = 20")), df, k=6)
+    top = 2**63 - 1  # scores beyond 64 bits are held there
+    want = {(q, r, v, max(-top, min(top, score))) for q, r, v, score in brute.nearest_vectors(vectors[:-1], 6)}
+    assert {tuple(r) for r in found.select("query_id", "rank", "vec_id", "score").collect()} == want
