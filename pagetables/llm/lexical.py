@@ -211,6 +211,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int, key: str = "doc_id", tex
             *bag).agg(F.array_sort(F.collect_list("id")).alias("ids"))
         classes.drop("hash").mapInArrow(_ranker(scorer, k), f"item_id {id_type}, score bigint, ids array<bigint>").write.parquet(
             f"{path}/best/{number}")
-    found = spark.read.parquet(*[f"{path}/best/{number}" for number in range(blocks)]).select("item_id", "score", F.explode("ids").alias(key))
-    place = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), key))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("item_id", "rank", key, "score")
+    found = spark.read.parquet(*[f"{path}/best/{number}" for number in range(blocks)])
+    ranked = lambda by: F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), by))
+    # Only a query's first k classes can hold one of its k documents: each has a better one than those after it.
+    found = found.withColumn("at", ranked(F.col("ids")[0])).where(F.col("at") <= k).select("item_id", "score", F.explode("ids").alias(key))
+    return found.withColumn("rank", ranked(F.col(key))).where(F.col("rank") <= k).select("item_id", "rank", key, "score")
