@@ -105,7 +105,7 @@ def _bag_counter(vocabulary):
                 [pa.array(totals), arrays.lists(pa.array(key % size, pa.int32()), held), arrays.lists(pa.array(count), held)],
                 ["n", "words", "counts"])
 
-    return bags
+    return bags.asNondeterministic()  # so that a filter on the result does not count the words again
 
 
 class _Scorer(NamedTuple):
