@@ -36,6 +36,9 @@ VOTE_PAGES = f"https://{MOBILE_HOST}/ndoctor/ajaxshowlist?"
 GIFT_PAGES = f"http://{DESKTOP_HOST}/api/doctor/"
 HOSPITAL_PAGES = f"http://{DESKTOP_HOST}/hospital/"
 
+# The page number in the address of a list page.
+PAGE_NUMBER = r"(?<=[?&]p=)[1-9][0-9]*$|(?<=&num=)[1-9][0-9]*(?=&)"
+
 # Attempt budgets per kind (first try included): daily pages 9, gift pages 11, else 12.
 DEFAULT_BUDGET = 12
 BUDGETS = {"info": 9, "site": 9, "gift_page": 11}

@@ -15,7 +15,7 @@ from pagetables.functions.numbers import scale_wan
 from pagetables.functions.urls import ARTICLE_PAGES, DEFAULT_BUDGET, article_page_url, doctor_id_from_seed_url
 from pagetables.operators.markup import extract_records
 from pagetables.operators.rows import distinct_rows
-from pagetables.plans.base import MOST_PAGES, JobResult, captures_for, expand_pages, pending_of, resolve
+from pagetables.plans.base import JobResult, captures_for, list_pages, pending_of, resolve
 from pagetables.sources.captures import integer_text, json_object
 
 COLUMNS = ["doctor_name", "doctor_id", "article_link", "article_title", "label", "article_time",
@@ -77,13 +77,12 @@ def _plan(doctor_list: DataFrame, captures: DataFrame):
     chosen = _chosen_pages(captures)
     stub_reason = (
         F.when(F.col("_found").isNull(), F.lit("no_page_count"))
-        .when(F.col("n").isNull() | (F.col("n") > MOST_PAGES), F.lit("no_page_count"))
+        .when(F.col("n").isNull(), F.lit("no_page_count"))
         .when(F.col("n") == 0, F.lit("zero_pages"))
     )
     first = captured1.join(chosen.select("url", "n", F.lit(True).alias("_found")), "url", "left")
     stubs = first.select("doctor_id", "_names", stub_reason.alias("reason")).where(F.col("reason").isNotNull())
-    pages = expand_pages(first.where(F.col("n") >= 1).select("doctor_id", "_names", "n"), "n")
-    pages = pages.withColumn("url", article_page_url("doctor_id", F.col("page")))
+    pages = list_pages(first.select("doctor_id", "_names", "n"), caps, lambda page: article_page_url("doctor_id", page))
     got = pages.join(chosen.select("url", "fetched_at", "content"), "url")
     return seeds, req1, pages, got, stubs
 

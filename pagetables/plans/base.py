@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetables.functions.urls import URL_MARKS
+from pagetables.functions.urls import PAGE_NUMBER, URL_MARKS
 from pagetables.operators.attempts import choose_attempt
 from pagetables.sources.captures import with_kind
 
-# A pager that shows more pages is damaged: no doctor has ten million articles, votes or gifts.
-MOST_PAGES = 1_000_000
+# Up to this page count every page of a list is a request; beyond it only captured pages are looked up.
+MOST_PAGES = 10_000_000
+_PAGES_AT_ONCE = 10_000
 
 
 @dataclass
@@ -60,6 +61,27 @@ def pending_of(requests: DataFrame, captures: DataFrame, url_col: str = "url") -
 
 
 def expand_pages(df: DataFrame, n_col: str, page_col: str = "page") -> DataFrame:
-    """One row per page 1..n; none when n is null, below 1 (sequence(1, 0) is [1, 0]) or above MOST_PAGES."""
-    n = F.col(n_col)
-    return df.withColumn(page_col, F.explode(F.when(n.between(1, MOST_PAGES), F.sequence(F.lit(1).cast("bigint"), n.cast("bigint")))))
+    """One row per page 1..n; none when n is null, below 1 (sequence(1, 0) is [1, 0]) or above MOST_PAGES.
+
+    Pages are written out some thousands at a time, so a long list makes no long array.
+    """
+    n = F.col(n_col).cast("bigint")
+    one, step = F.lit(1).cast("bigint"), F.lit(_PAGES_AT_ONCE).cast("bigint")
+    firsts = df.withColumn("_from", F.explode(F.when(n.between(1, MOST_PAGES), F.sequence(one, n, step))))
+    return firsts.withColumn(page_col, F.explode(F.sequence("_from", F.least(F.col("_from") + step - 1, n)))).drop("_from")
+
+
+def list_pages(lists: DataFrame, captures: DataFrame, url_of: Callable[[Column], Column], n_col: str = "n") -> DataFrame:
+    """The pages 1..n of each list, with ``page`` and ``url``.
+
+    A damaged count can show more pages than anyone could ask for.  Of such a list only the
+    captured pages up to n are taken, so that no stored page is lost.  ``captures`` needs the
+    column url alone.
+    """
+    pages = expand_pages(lists, n_col).withColumn("url", url_of(F.col("page").cast("string")))
+    stored = captures.select(
+        F.col("url").alias("_url"), F.regexp_replace("url", PAGE_NUMBER, "").alias("_list"),
+        F.regexp_substr("url", F.lit(PAGE_NUMBER)).try_cast("bigint").alias("page"))
+    endless = lists.where(F.col(n_col) > MOST_PAGES).withColumn("_list", url_of(F.lit(""))).join(stored, "_list").where(
+        F.col("page") <= F.col(n_col))
+    return pages.unionByName(endless.withColumn("url", F.col("_url")).select(*pages.columns).distinct())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetables.functions.dates import utc_date
 from pagetables.functions.numbers import page_count
-from pagetables.functions.urls import HTML_KINDS, budget_of
+from pagetables.functions.urls import HTML_KINDS, PAGE_NUMBER, budget_of
 from pagetables.operators.attempts import choose_attempt, first_valid_attempt, usable_flags
 from pagetables.operators.keyvalue import kv_lines as kv_long
 from pagetables.operators.markup import css_path, tidy_html, with_fields
@@ -111,14 +111,9 @@ def expand_pages(captures: DataFrame) -> DataFrame:
         .when(F.col("kind") == "vote_page", integer_text(F.try_variant_get(v, "$.data.pageInfo.totalPage", "string")))
         .otherwise(page_count(text))
     )
-    chosen = choose_attempt(first, ["url"], valid=usable, budget=F.col("budget"), carry={"n": n, "kind": F.col("kind")})
-    pages = base.expand_pages(chosen, "n").select(F.col("url").alias("first_url"), "kind", "page")
-    page_s = F.col("page").cast("string")
-    url = (
-        F.when(F.col("kind") == "vote_page", F.regexp_replace("first_url", F.lit("&num=1&"), F.concat(F.lit("&num="), page_s, F.lit("&"))))
-        .otherwise(F.regexp_replace("first_url", F.lit("p=1$"), F.concat(F.lit("p="), page_s)))
-    )
-    out = pages.select("first_url", "page", url.alias("url"))
+    chosen = choose_attempt(first, ["url"], valid=usable, budget=F.col("budget"), carry={"n": n})
+    lists = chosen.select(F.col("url").alias("first_url"), "n")
+    out = base.list_pages(lists, captures, lambda page: F.regexp_replace("first_url", F.lit(PAGE_NUMBER), page)).drop("n")
     seen = captures.select("url").distinct().withColumn("captured", F.lit(True))
     return out.join(seen, "url", "left").select(
         "first_url", "page", "url", F.coalesce(F.col("captured"), F.lit(False)).alias("captured")

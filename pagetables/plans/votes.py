@@ -14,7 +14,7 @@ from pagetables.functions.dates import normalise_date, utc_date
 from pagetables.functions.text import build_url, drop_time, first_match
 from pagetables.functions.urls import DEFAULT_BUDGET, VOTE_INDEX_LINK, VOTE_PAGES, profile_url, vote_page_url
 from pagetables.plans.articles import names_by_doctor, seeds_of, with_names
-from pagetables.plans.base import MOST_PAGES, JobResult, captures_for, expand_pages, pending_of, resolve
+from pagetables.plans.base import JobResult, captures_for, list_pages, pending_of, resolve
 from pagetables.sources.captures import decode_body, integer_text, json_object
 
 COLUMNS = ["doctor_name", "doctor_id", "category", "effect", "attitude", "reply_no", "vote_time", "vote_url"]
@@ -50,16 +50,6 @@ def vote_keys_of(doctor_list: DataFrame, captures: DataFrame) -> tuple[DataFrame
     return keys, seeds, requests
 
 
-def captured_pages(lists: DataFrame, captures: DataFrame) -> DataFrame:
-    """The captured pages 1..n of each vote list, for page counts too large to write out every number."""
-    number = r"(?<=&num=)[1-9][0-9]*(?=&size=10$)"
-    stored = captures_for(captures, "vote_page", cols=("url",), prefix=VOTE_PAGES).distinct().select(
-        "url", F.regexp_replace("url", number, "").alias("_list"),
-        F.regexp_substr("url", F.lit(number)).try_cast("bigint").alias("_page"))
-    return lists.withColumn("_list", vote_page_url("period", "pinyin", "vote_doctor_id", F.lit(""))).drop("url").join(
-        stored, "_list").where(F.col("_page").between(1, F.col("n"))).select("doctor_id", "_names", "period", "url")
-
-
 def votes_with_period(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
     """The votes job with ``period`` kept: 0 for recent votes, 1 for votes older than two years."""
     keys, seeds, hop_requests = vote_keys_of(doctor_list, captures)
@@ -80,10 +70,9 @@ def votes_with_period(doctor_list: DataFrame, captures: DataFrame) -> JobResult:
         "items": F.try_variant_get(v, "$.data.list", VOTE_ITEM),
     })
     first = plans.join(chosen.select("url", "n"), "url")
-    pages = expand_pages(first.select("doctor_id", "_names", "period", "pinyin", "vote_doctor_id", "n"), "n")
-    pages = pages.withColumn("url", vote_page_url("period", "pinyin", "vote_doctor_id", F.col("page"))).select(
-        "doctor_id", "_names", "period", "url")
-    pages = pages.unionByName(captured_pages(first.where(F.col("n") > MOST_PAGES), captures))
+    pages = list_pages(first.select("doctor_id", "_names", "period", "pinyin", "vote_doctor_id", "n"),
+                       captures_for(captures, "vote_page", ("url",), VOTE_PAGES),
+                       lambda page: vote_page_url("period", "pinyin", "vote_doctor_id", page))
     got = pages.join(chosen.select("url", "fetched_at", "items"), "url")
     as_of = utc_date("fetched_at")
     items = got.select("doctor_id", "_names", "period", as_of.alias("_as_of"), F.explode("items").alias("it")).select(

@@ -534,6 +534,13 @@ def streamed_hourly_fetches(spark, folder):
     return captures_stream.windowed_fetch_counts(spark, _capture_files(folder), sink, ckpt)
 
 
+def requests_to_fetch(spark, folder):
+    """What the downloader should fetch next, first tries and retries, kept up to date from the capture stream."""
+    sink, ckpt = _stream_dirs(spark, "fetch_queue")
+    return captures_stream.fetch_queue(spark, _capture_files(folder), doctor_list(spark, folder), hospital_list(spark, folder),
+                                       sink, ckpt)
+
+
 # -- page-level steps -------------------------------------------------------------------
 def info_fields_raw(spark, folder):
     """Raw text of each info-page field on every chosen info page."""

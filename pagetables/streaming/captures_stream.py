@@ -22,7 +22,7 @@ from pagetables.functions.text import strip_tokens, trim_ws
 from pagetables.functions.urls import budget_of
 from pagetables.operators.markup import tidy_html, with_fields
 from pagetables.operators.rows import distinct_rows, usable_key
-from pagetables.plans import daily
+from pagetables.plans import daily, queue
 from pagetables.sources.captures import decode_body, generic_usable, has_body, with_kind
 from pagetables.session import checkpoint_root, configure
 
@@ -70,7 +70,7 @@ def upsert_by_key(path: str, keys: Sequence[str], partition_col: str | None = No
             new = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch.select(*old.columns))
         target = f"{path}/v{batch_id:08d}"
         new.write.mode("overwrite").parquet(target)
-        spark.createDataFrame([(target,)], "version string").coalesce(1).write.mode("overwrite").json(f"{path}/_current")
+        _point_to(spark, path, target)
 
     def write_partitions(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -93,6 +93,11 @@ def upsert_by_key(path: str, keys: Sequence[str], partition_col: str | None = No
     return write_partitions if partition_col else write_versioned
 
 
+def _point_to(spark: SparkSession, path: str, version: str) -> None:
+    """Name the current version of the table at ``path``."""
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{path}/_current")
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this sink wrote in the same batch."""
     jvm = spark._jvm
@@ -223,3 +228,28 @@ def windowed_fetch_counts(spark: SparkSession, source: str, sink: str, checkpoin
     out = g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "captures")
     _run(out.writeStream.outputMode("update").foreachBatch(upsert_by_key(sink, ["window_start"])), checkpoint)
     return read_upserted(spark, sink, "window_start timestamp, window_end timestamp, captures bigint")
+
+
+def fetch_queue(spark: SparkSession, source: str, doctor_list: DataFrame, hospital_list: DataFrame, sink: str,
+                checkpoint: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Live list of the requests to fetch next, renewed after each arrival of captures.
+
+    A batch of captures is parsed once and adds one small table of facts under
+    ``sink/facts``; the queue is then worked out anew from all facts and the seed lists and
+    becomes the current version under ``sink/queue``.  A batch that runs again after a stop
+    replaces its own facts, so nothing is lost or asked for twice.  Before the first capture
+    the queue holds the seeds' first requests.
+    """
+    def renew(facts: DataFrame, version: str) -> None:
+        target = f"{sink}/queue/{version}"
+        queue.due_requests(doctor_list, hospital_list, facts).write.mode("overwrite").parquet(target)
+        _point_to(spark, f"{sink}/queue", target)
+
+    def arrive(batch: DataFrame, batch_id: int) -> None:
+        queue.response_facts(batch).write.mode("overwrite").parquet(f"{sink}/facts/batch={batch_id}")
+        renew(queue.merged_facts(spark.read.parquet(f"{sink}/facts")), f"v{batch_id:08d}")
+
+    if current_version(spark, f"{sink}/queue") is None:
+        renew(queue.response_facts(spark.createDataFrame([], CAPTURE_SCHEMA)), "start")
+    _run(read_capture_stream(spark, source, glob, files_per_batch).writeStream.foreachBatch(arrive), checkpoint)
+    return spark.read.parquet(current_version(spark, f"{sink}/queue"))
