@@ -120,7 +120,7 @@ def daily_info_shard(spark: SparkSession, daily_list: DataFrame, captures: DataF
     """Shard k of g of the info stage for one day, written as CSV and journaled.
 
     Seeds are the list after whole-row distinct on homepage, split into contiguous shards.
-    The shard's rows go to ``root/snapshot/batch_id=k``.  Each extracted row is also
+    The shard's rows go to ``root/snapshot/crawl_date=<day>/batch_id=k``.  Each extracted row is also
     appended to the headerless journal ``root/journal`` (null written as ``NA``), one line
     per processed URL and day, so a stopped run shows what it had finished.
     """
@@ -128,7 +128,7 @@ def daily_info_shard(spark: SparkSession, daily_list: DataFrame, captures: DataF
     shard = shard_contiguous(seeds, g).where(F.col("batch_id") == k).drop("batch_id")
     rows = daily.info_rows(shard, _day_captures(captures, day))
     out = rows.select(*daily.INFO_COLUMNS, F.lit(k).cast("int").alias("batch_id"))
-    files.csv_snapshot_sink(out.drop("crawl_date"), f"{root}/snapshot")
+    files.csv_snapshot_sink(out.drop("crawl_date"), f"{root}/snapshot/crawl_date={day}", shard=k)
     files.csv_append_sink(out.select(*daily.INFO_COLUMNS[:-1]), f"{root}/journal", null_value="NA")
     return out
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagetables.operators import attempts, rows as row_ops, sharding
 from pagetables.plans import affiliations as aff_job
 from pagetables.plans import articles as art_job
-from pagetables.plans import crawl, daily, pages, panel, reports, runs
+from pagetables.plans import crawl, daily, pages, panel, reports, runs, sharded
 from pagetables.plans import gifts as gift_job
 from pagetables.plans import hospitals as hosp_job
 from pagetables.plans import votes as vote_job
@@ -280,6 +280,13 @@ def daily_info_one_shard(spark, folder):
                                  scratch_dir(spark, "daily_info_shard"))
 
 
+def daily_run_by_workers(spark, folder):
+    """The latest crawl day run by SHARDS workers into one folder, with what each of them wrote."""
+    caps = captures(spark, folder)
+    day = caps.agg(F.max("crawl_date")).first()[0]
+    return sharded.daily_sharded_run(spark, daily_list(spark, folder), caps, day, scratch_dir(spark, "daily_sharded_run"), SHARDS)
+
+
 def daily_info_history(spark, folder):
     """Every crawl day's info rows merged into a stored history, then the first day again."""
     return runs.daily_info_upsert_run(spark, daily_list(spark, folder), captures(spark, folder),
