@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pagetables.operators import attempts, rows as row_ops, sharding
+from pagetables.operators import attempts, charsets, rows as row_ops, sharding
 from pagetables.plans import affiliations as aff_job
 from pagetables.plans import articles as art_job
 from pagetables.plans import crawl, daily, pages, panel, reports, runs, sharded
@@ -84,6 +84,13 @@ def undecodable_captures(spark, folder):
     return crawl.charset_check(captures(spark, folder))
 
 
+def readable_captures(spark, folder):
+    """Every stored body as text, decoded by the charset its bytes show, whatever was declared."""
+    stored = captures(spark, folder).where(F.col("body").isNotNull()).dropDuplicates(["url", "attempt", "crawl_date"])
+    found = charsets.recover_charsets(stored.withColumnRenamed("charset", "declared"))
+    return found.select("url", "attempt", "crawl_date", "declared", "charset", cap_src.decode_body().alias("text"))
+
+
 def body_size_quantiles(spark, folder):
     """Approximate median and 95th percentile of body size per response kind."""
     return crawl.approx_body_size_quantiles(captures(spark, folder))
