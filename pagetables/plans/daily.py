@@ -7,7 +7,7 @@ links that stage 1 found on the same day.  Results are stored partitioned by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions.numbers import first_int, lenient_double, lenient_long
@@ -44,6 +44,12 @@ INFO_PATHS = {
     "visit": '//*[@id="hitcnt"]',
 }
 
+# The info-page text that each field is read from.
+INFO_FIELDS = {
+    "doc_name": "doc_name", "doc_hosp": "doc_hosp", "homepage": "homepage", "see_ex_count": "see_ex", "tl_num": "tl",
+    "gift_num": "gift", "hot": "hot", "total_patient": "pa_count", "patient_tw": "pa_tw", "info_visit_total": "visit",
+}
+
 SITE_PATHS = {
     "_name": "/html/body/div[2]/div[1]/div[2]/div[2]/div[1]/h3",
     "doc_hosp": "/html/body/div[2]/div[1]/div[2]/div[2]/div[2]/div/p/a[1]",
@@ -84,6 +90,22 @@ def info_seeds(daily_list: DataFrame) -> DataFrame:
 LINK_PATHS = {k: INFO_PATHS[k] for k in ("doc_name", "homepage")}
 
 
+def info_values(texts: dict[str, Column]) -> dict[str, Column]:
+    """The typed info fields from the trimmed text of each place in INFO_PATHS."""
+    return {
+        "doc_name": texts["doc_name"],
+        "doc_hosp": texts["doc_hosp"],
+        "homepage": texts["homepage"],
+        "see_ex_count": lenient_long(strip_tokens(texts["see_ex"], ["(", "|", ")"])),
+        "tl_num": first_int(texts["tl"]),
+        "gift_num": first_int(texts["gift"]),
+        "hot": lenient_double(texts["hot"]),
+        "total_patient": first_int(texts["pa_count"]),
+        "patient_tw": first_int(texts["pa_tw"]),
+        "info_visit_total": first_int(texts["visit"]),
+    }
+
+
 def info_rows(daily_list: DataFrame, captures: DataFrame, links_only: bool = False) -> DataFrame:
     """Stage 1 with the info URL and seed order kept (internal columns ``info_url``, ``seed_seq``).
 
@@ -105,19 +127,7 @@ def info_rows(daily_list: DataFrame, captures: DataFrame, links_only: bool = Fal
             prefer=F.when(named, F.lit(0)).otherwise(F.lit(1)),
         )
         return chosen.join(seeds.withColumnRenamed("info_url", "url"), "url").withColumnRenamed("url", "info_url")
-    fields = {
-        "doc_name": vals["doc_name"],
-        "doc_hosp": vals["doc_hosp"],
-        "homepage": vals["homepage"],
-        "see_ex_count": lenient_long(strip_tokens(vals["see_ex"], ["(", "|", ")"])),
-        "tl_num": first_int(vals["tl"]),
-        "gift_num": first_int(vals["gift"]),
-        "hot": lenient_double(vals["hot"]),
-        "total_patient": first_int(vals["pa_count"]),
-        "patient_tw": first_int(vals["pa_tw"]),
-        "info_visit_total": first_int(vals["visit"]),
-        "time": F.col("fetched_at"),
-    }
+    fields = info_values(vals) | {"time": F.col("fetched_at")}
     chosen = choose_attempt(
         parsed, ["url", "crawl_date"], valid=F.lit(True), budget=INFO_BUDGET, carry=fields,
         prefer=F.when(named, F.lit(0)).otherwise(F.lit(1)),
