@@ -138,8 +138,12 @@ def extract_links(captures: DataFrame) -> DataFrame:
     ).select("url", "crawl_date", (F.col("_p") + 1).cast("int").alias("pos"), "href")
 
 
+def statistics_blocks(captures: DataFrame) -> DataFrame:
+    """The text of each personal site's statistics list: url, crawl_date and ``block``."""
+    pages, vals = with_fields(chosen_html_pages(captures, ("site",)), "xml", {"stats": css_path("ul.space_statistics")})
+    return pages.select("url", "crawl_date", vals["stats"].alias("block"))
+
+
 def kv_lines(captures: DataFrame) -> DataFrame:
     """Every label and value of the personal-site statistics lists, unknown labels included."""
-    pages = chosen_html_pages(captures, ("site",))
-    pages, vals = with_fields(pages, "xml", {"stats": css_path("ul.space_statistics")})
-    return kv_long(pages.select("url", "crawl_date", vals["stats"].alias("_block")), "_block", ["url", "crawl_date"])
+    return kv_long(statistics_blocks(captures), "block", ["url", "crawl_date"])

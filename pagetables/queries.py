@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.operators import attempts, charsets, rows as row_ops, sharding
+from pagetables.operators.keyvalue import kv_pairs
 from pagetables.plans import affiliations as aff_job
 from pagetables.plans import articles as art_job
-from pagetables.plans import crawl, daily, pages, panel, reports, runs, sharded
+from pagetables.plans import crawl, daily, history, pages, panel, reports, runs, sharded, statistics
 from pagetables.plans import gifts as gift_job
 from pagetables.plans import hospitals as hosp_job
 from pagetables.plans import votes as vote_job
@@ -30,6 +31,8 @@ ROW_FROM, ROW_TO = 5, 20
 TOP_ARTICLES = 100
 TOP_DOCTORS = 50
 STALE_DAYS = 3
+# What a personal site's history keeps; its counters change every day.
+PROFILE_ATTRIBUTES = ("doc_name", "doc_hosp", "attribution", "online_consult", "personal_dc", "oder", "doc_group", "doc_team")
 
 
 def _first_daily_day(spark: SparkSession, folder: str):
@@ -294,6 +297,27 @@ def daily_run_by_workers(spark, folder):
     return sharded.daily_sharded_run(spark, daily_list(spark, folder), caps, day, scratch_dir(spark, "daily_sharded_run"), SHARDS)
 
 
+def statistics_by_label(spark, folder):
+    """Every personal site's daily statistics, stored day by day with one column for each label found."""
+    root = scratch_dir(spark, "site_statistics")
+    crawl.statistics_blocks(captures(spark, folder)).select("url", "crawl_date", kv_pairs("block").alias("pairs")).write.partitionBy(
+        "crawl_date").parquet(f"{root}/pairs")
+    pairs = spark.read.parquet(f"{root}/pairs")
+    for (day,) in pairs.select("crawl_date").distinct().orderBy("crawl_date").collect():
+        statistics.store_day(pairs.where(F.col("crawl_date") == F.lit(day)), f"{root}/table", day)
+    return statistics.by_label(statistics.read_statistics(spark, f"{root}/table"))
+
+
+def profile_periods(spark, folder):
+    """Each personal site's name, hospital, team and services as periods of validity, merged day by day."""
+    root = scratch_dir(spark, "profile_history")
+    files.write_days(daily_profile_table(spark, folder), f"{root}/days")
+    stored = history.History(spark, f"{root}/history", "doc_homepage", PROFILE_ATTRIBUTES)
+    for (day,) in spark.read.parquet(f"{root}/days").select("crawl_date").distinct().orderBy("crawl_date").collect():
+        stored.merge(files.read_day(spark, f"{root}/days", day), day)
+    return stored.periods()
+
+
 def daily_info_history(spark, folder):
     """Every crawl day's info rows merged into a stored history, then the first day again."""
     return runs.daily_info_upsert_run(spark, daily_list(spark, folder), captures(spark, folder),
