@@ -30,6 +30,9 @@ PROFILE_COLUMNS = ["visit_total", "visit_yesterday", "article", "total_patient",
                    "doc_hosp", "attribution", "online_consult", "personal_dc", "oder", "doc_group", "doc_team",
                    "time", "doc_homepage", "crawl_date"]
 
+# What a personal site's page itself says.
+SITE_FIELDS = [c for c in PROFILE_COLUMNS if c not in ("time", "doc_homepage", "crawl_date")]
+
 _ABOUT = '//*[@id="bp_doctor_about"]/div'
 INFO_PATHS = {
     "doc_name": _ABOUT + "/div[1]/div[1]/div[1]/h1/a",
@@ -146,23 +149,22 @@ def profile_inputs(info: DataFrame) -> DataFrame:
     return last.where(usable_key("homepage"))
 
 
-def profile_rows(inputs: DataFrame, captures: DataFrame) -> DataFrame:
-    """Stage 2 for (crawl_date, homepage) inputs; the capture URL is H or H + '/'."""
+def site_captures(inputs: DataFrame, captures: DataFrame) -> DataFrame:
+    """Captures of the sites in ``inputs`` (crawl_date, homepage) with ``doc_homepage``; the capture URL is H or H + '/'."""
     wanted = inputs.select("crawl_date", F.col("homepage").alias("doc_homepage"))
     req = wanted.select(
         "crawl_date", "doc_homepage",
         F.explode(F.array(F.col("doc_homepage"), build_url(F.col("doc_homepage"), "/"))).alias("url"),
     ).distinct()
-    caps = captures_for(captures, "site").join(req, ["url", "crawl_date"])
-    xml = tidy_html(decode_body())
-    chosen = choose_attempt(
-        caps, ["doc_homepage", "crawl_date"], valid=has_body(), budget=SITE_BUDGET,
-        carry=["fetched_at", "charset", "body"],
-    )
-    parsed = chosen.select("doc_homepage", "crawl_date", "fetched_at", xml.alias("_xml"))
+    return captures_for(captures, "site").join(req, ["url", "crawl_date"])
+
+
+def site_fields(pages: DataFrame, *keep: str) -> DataFrame:
+    """The profile fields on each personal site (SITE_FIELDS), read from its charset and body, after the columns to keep."""
+    parsed = pages.select(*keep, tidy_html(decode_body()).alias("_xml"))
     parsed, vals = with_fields(parsed, "_xml", SITE_PATHS)
     pairs = kv_pairs(trim_ws(vals["_stats"]))
-    wide = parsed.select("doc_homepage", "crawl_date", "fetched_at", pairs.alias("_kv"), *[
+    wide = parsed.select(*keep, pairs.alias("_kv"), *[
         v.alias(k) for k, v in vals.items() if k != "_stats"
     ])
     stats = pivot_pairs("_kv", {**COUNT_LABELS, **TEXT_LABELS})
@@ -171,8 +173,16 @@ def profile_rows(inputs: DataFrame, captures: DataFrame) -> DataFrame:
     cols["doc_name"] = first_match(trim_ws(F.col("_name")), CJK_RUN)
     for c in ("doc_hosp", "attribution", "online_consult", "personal_dc", "oder", "doc_group", "doc_team"):
         cols[c] = trim_ws(F.col(c))
-    cols["time"] = F.col("fetched_at")
-    return wide.withColumns(cols).select(*PROFILE_COLUMNS)
+    return wide.withColumns(cols).select(*keep, *SITE_FIELDS)
+
+
+def profile_rows(inputs: DataFrame, captures: DataFrame) -> DataFrame:
+    """Stage 2 for (crawl_date, homepage) inputs."""
+    chosen = choose_attempt(
+        site_captures(inputs, captures), ["doc_homepage", "crawl_date"], valid=has_body(), budget=SITE_BUDGET,
+        carry=["fetched_at", "charset", "body"],
+    )
+    return site_fields(chosen, "doc_homepage", "crawl_date", "fetched_at").withColumnRenamed("fetched_at", "time").select(*PROFILE_COLUMNS)
 
 
 def daily_profile(daily_list: DataFrame, captures: DataFrame) -> DataFrame:
