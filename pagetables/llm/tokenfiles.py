@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, file_no, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            sizes = np.cumsum([len(x.as_py() or "") for x in batch.column(1)])
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
             first = 0
             while first < len(batch):
                 so_far = sizes[first - 1] if first else 0
