@@ -13,7 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +103,18 @@ def _scanner(tests):
     return scan.asNondeterministic()  # so that a filter on the result does not run the scan again
 
 
+def _test_blocks(spark: SparkSession, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
+                 window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> Iterator[Broadcast]:
+    """The windows of the test items, one broadcast for each block of about ``block_bytes`` of text."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("body")).where(
+        F.length("body") > 0)
+    size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    blocks = max(1, -(-size // block_bytes))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("id", "body"), F.lit(blocks)) == block).collect() if size else []
+        yield spark.sparkContext.broadcast(TestWindows([(r.id, r.body) for r in rows], window))
+
+
 def find_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                     item_text: str = "text", window: int = WINDOW_WORDS, into: str = "contamination",
                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -115,16 +129,8 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
     is hit.  Every row of ``docs`` stays, repeated ones too; a column already named ``into``
     is replaced.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("body")).where(
-        F.length("body") > 0)
-    size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    blocks = max(1, -(-size // block_bytes))
     parts = []
-    for block in range(blocks):
-        # One block of items is at most about block_bytes of text, whatever the benchmark's size.
-        rows = items.where(F.pmod(F.xxhash64("id", "body"), F.lit(blocks)) == block).collect() if size else []
-        tests = spark.sparkContext.broadcast(TestWindows([(r.id, r.body) for r in rows], window))
+    for block, tests in enumerate(_test_blocks(docs.sparkSession, benchmark, item_id, item_text, window, block_bytes)):
         parts.append(f"_found_{block}")
         docs = docs.withColumn(parts[-1], _scanner(tests)(F.col(text)))
     hits = ranges.joined(F.flatten(F.array(*[F.col(p)["hits"] for p in parts])))
@@ -134,8 +140,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
         F.col("_hits").alias("hits"), found.alias("items"))).drop(*parts, "_hits")
 
 
-@F.arrow_udf(T.StringType())
-def without_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
+def _without_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
     """Each text without the words in its ranges; what stands between them goes too."""
     out = []
     spans = hits.to_pylist()
@@ -150,8 +155,30 @@ def without_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+without_words = F.arrow_udf(_without_words, T.StringType())
+
+
+def _cleaner(tests):
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The texts that hold test windows, without them; null for all others."""
+        for texts in batches:
+            hits = _scan(texts, tests.value).field("hits")
+            hit = pc.greater(pc.list_value_length(hits), 0)
+            cut = iter(_without_words(texts.filter(hit), hits.filter(hit)).to_pylist())
+            yield pa.array([next(cut) if x else None for x in hit.to_pylist()], pa.string())
+
+    return clean
+
+
 def remove_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
-    """``docs`` with every hit word range cut from its text; other rows and columns stay as they are."""
+    """``docs`` with every hit word range cut from its text; other rows and columns stay as they are.
+
+    The options are those of :func:`find_test_items`.
+    """
+    tests = list(_test_blocks(docs.sparkSession, benchmark, **options))
+    if len(tests) == 1:  # found and cut in one step, with one Python worker for a task
+        return docs.withColumn(text, F.coalesce(_cleaner(tests[0])(F.col(text)), F.col(text)))
     found = find_test_items(docs, benchmark, text, into="_contamination", **options)
     cut = F.when(F.col("_contamination")["n_hit"] > 0, without_words(F.col(text), F.col("_contamination")["hits"]))
     return found.withColumn(text, F.coalesce(cut, F.col(text))).drop("_contamination")
