@@ -2,8 +2,9 @@
 
 An Aho-Corasick automaton over the pieces reads a text once.  At each position its output
 links name every piece that ends there, and each of them may improve the best score of the
-text up to that position (Viterbi).  What no piece covers is written as bytes, so decoding
-gives back exactly the text that was encoded.
+text up to that position (Viterbi); a BPE model's merge ranks settle at once which one it is.
+What no piece covers is written as bytes, so decoding gives back exactly the text that was
+encoded.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -23,17 +25,57 @@ from pagetables.llm.pieces import ChunkIds, take, text_ids
 
 SPACE = "▁"
 BATCH_CHARS = 500_000
+KNOWN_PAIRS = 300_000
 #: Stands for a literal SPACE character in a text; no valid text holds a lone surrogate.
 _LITERAL = "\udfff"
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class Merges:
+    """Which pieces may stand side by side once a BPE model has merged a text, by the pieces' merge ranks."""
+
+    def __init__(self, ranks: dict[str, int]):
+        self.ranks, self.halves = ranks, {}
+
+    def parts(self, piece: str) -> tuple[str, ...]:
+        """The two pieces that ``piece`` was merged from; () if its letters never merge into it."""
+        if piece not in self.halves:
+            symbols, never = list(piece), len(self.ranks)
+            while len(symbols) > 2:
+                rank, i = min((self.ranks.get(a + b, never), i) for i, (a, b) in enumerate(pairwise(symbols)))
+                if rank == never:
+                    symbols = []
+                    break
+                symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+            self.halves[piece] = tuple(symbols)
+        return self.halves[piece]
+
+    def may_follow(self, left: str, right: str) -> bool:
+        """Whether no merge across the border comes before the ones that made the two pieces.
+
+        The later of the two is taken apart, step by step back to single letters.  Of equal
+        merges the leftmost comes first.
+        """
+        before = len(self.ranks)
+        while True:
+            if self.ranks.get(left + right, before) < before:
+                return False
+            made_left = self.ranks[left] if len(left) > 1 else -1
+            made_right = self.ranks[right] if len(right) > 1 else -1
+            if made_left > made_right:
+                before, left = made_left, self.parts(left)[1]
+            elif made_right >= 0:
+                before, right = made_right + 1, self.parts(right)[0]
+            else:
+                return True
+
+
 class Vocabulary:
-    """The pieces of a SentencePiece model with byte fallback, their scores and their automaton.
+    """The pieces of a SentencePiece model with byte fallback and their automaton.
 
-    Unigram models store log probabilities.  BPE models store merge ranks; by Zipf's law the
-    log probability of the piece of rank r is near -log(r) less a constant, which serves as
-    the score.
+    Unigram models store log probabilities, and the segmentation with the highest total wins.
+    BPE models store merge ranks; there a piece can end at a position only if it may follow the
+    piece before it, which leaves exactly the model's own segmentation.
     """
 
     def __init__(self, model: bytes):
@@ -47,23 +89,46 @@ class Vocabulary:
             raise ValueError("the model has no byte fallback, so decoding could not restore every text")
         plain = [i for i in range(size) if not special[i] and not loaded.is_byte(i)]
         scores = np.array([loaded.get_score(i) for i in plain])
+        self.merges, self.known_pairs = None, {}
         if (scores == np.round(scores)).all():
-            scores = -np.log(np.arange(len(plain)) + 2.0) - np.log(np.log(len(plain) + 2.0))
+            order = np.argsort(-scores, kind="stable")
+            self.merges = Merges({loaded.id_to_piece(plain[i]): rank for rank, i in enumerate(order.tolist())})
         self.automaton = ahocorasick.Automaton()
         self.whole_words = True
         for i, score in zip(plain, scores.tolist()):
             piece = loaded.id_to_piece(i)
+            if self.merges and not self.merges.parts(piece):
+                continue  # no text ever merges into it
             self.automaton.add_word(piece, (len(piece), score, i))
             self.whole_words &= SPACE not in piece.lstrip(SPACE)
         self.automaton.make_automaton()
         self.unknown = float(scores.min()) - 10
-        texts = [b""] * size
-        for i in plain:
-            texts[i] = loaded.id_to_piece(i).replace(SPACE, " ").encode()
-        for value, i in self.byte_ids.items():
-            texts[i] = bytes([value])
-        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
-        self.starts = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
+
+    def ids_of(self, chunk: str) -> list[int]:
+        """The model's ids of a chunk."""
+        return self.merged_ids(chunk) if self.merges else self.best_ids(chunk)
+
+    def merged_ids(self, chunk: str) -> list[int]:
+        """The ids of the one segmentation in which each piece may follow the one before it."""
+        may_follow, known_pairs = self.merges.may_follow, self.known_pairs
+        if len(known_pairs) > KNOWN_PAIRS:
+            known_pairs.clear()
+        # For each position: where the last piece of the text up to there starts, and its id (-1: no piece).
+        back = [(p - 1, -1) for p in range(len(chunk) + 1)]
+        for last, (length, _, i) in self.automaton.iter(chunk):
+            if back[last + 1][1] >= 0:
+                continue
+            start = last + 1 - length
+            before, left = back[start]
+            if left >= 0:
+                pair = left << 32 | i
+                fits = known_pairs.get(pair)
+                if fits is None:
+                    fits = known_pairs[pair] = may_follow(chunk[before:start], chunk[start:last + 1])
+                if not fits:
+                    continue
+            back[last + 1] = start, i
+        return self._ids(chunk, back)
 
     def best_ids(self, chunk: str) -> list[int]:
         """The ids of the segmentation with the highest total score; of equal ones, that whose last pieces are longer."""
@@ -84,6 +149,10 @@ class Vocabulary:
             if score[start] + gain > score[last + 1]:
                 score[last + 1], back[last + 1] = score[start] + gain, (start, i)
         settle(len(chunk))
+        return self._ids(chunk, back)
+
+    def _ids(self, chunk: str, back: list[tuple[int, int]]) -> list[int]:
+        """The ids along the way back from the end; a letter without a piece gives its bytes."""
         out, at = [], len(chunk)
         while at:
             start, i = back[at]
@@ -105,11 +174,25 @@ class Vocabulary:
         return text.replace(SPACE, "\0" + SPACE)[1:].split("\0")
 
 
+@lru_cache(maxsize=1)
+def _piece_bytes(model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that each id stands for, end to end, and where they start."""
+    from sentencepiece import SentencePieceProcessor
+
+    loaded = SentencePieceProcessor(model_proto=model)
+    texts = []
+    for i in range(loaded.get_piece_size()):
+        piece = loaded.id_to_piece(i)
+        special = loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_unused(i)
+        texts.append(b"" if special else bytes([int(piece[1:-1], 16)]) if loaded.is_byte(i) else piece.replace(SPACE, " ").encode())
+    return np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in texts])])
+
+
 @lru_cache(maxsize=1)
 def _loaded(model: bytes) -> tuple[Vocabulary, ChunkIds]:
     """The vocabulary of this worker process, and the ids of chunks, which the next task finds again."""
     vocabulary = Vocabulary(model)
-    return vocabulary, ChunkIds(lambda chunks: [vocabulary.best_ids(x) for x in chunks])
+    return vocabulary, ChunkIds(lambda chunks: [vocabulary.ids_of(x) for x in chunks])
 
 
 def _batches(column: pa.Array) -> Iterator[pa.Array]:
@@ -149,12 +232,12 @@ def decode(docs: DataFrame, model_file: str, ids: str = "ids", into: str = "deco
 
     @F.arrow_udf("string")
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, _ = _loaded(model.value)
+        data, starts = _piece_bytes(model.value)
         for column in columns:
             out = []
             for x in column:
                 own = x.values.to_numpy(zero_copy_only=False).astype(np.int64) if x.is_valid else np.zeros(0, np.int64)
-                out.append(take(vocabulary.bytes, vocabulary.starts, own)[0][1:].tobytes().decode("utf-8", "replace"))
+                out.append(take(data, starts, own)[0][1:].tobytes().decode("utf-8", "replace"))
             yield pa.array(out, pa.string())
 
     return docs.withColumn(into, texts.asNondeterministic()(F.col(ids)))

@@ -199,6 +199,24 @@ def test_sentence_pieces_restore_every_text(spark, rows, folders):
     assert len(found) == len(rows["documents"]) and all(r.restored for r in found)
 
 
+def test_sentence_pieces_are_the_models_own(spark, small_dir):
+    from sentencepiece import SentencePieceProcessor
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, rng = SentencePieceProcessor(model_file=file), random.Random(7)
+    texts = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").where("text is not null").collect()]
+    texts += [t for t in _texts() if t and "▁" not in t and "\0" not in t]
+    texts += ["".join(rng.choices("aabcdeinrst é你𝄞.", k=rng.randrange(1, 40))) for _ in range(3000)]
+    found = sentencepieces.encode(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), file).collect()
+    assert [r.id for r in found if r.ids != model.encode(texts[r.id])] == []
+
+
+def test_benchmark_found_and_cut_in_one_step(spark, folders):
+    from pagetables.llm.decontamination import remove_test_items
+    docs, items = (spark.read.parquet(f"{folders[0]}/{t}.parquet") for t in ("documents", "benchmark"))
+    one, many = (remove_test_items(docs, items, block_bytes=n) for n in (1 << 20, 60))
+    assert one.columns == docs.columns and sorted(map(str, one.collect())) == sorted(map(str, many.collect()))
+
+
 def test_best_segmentation(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         vocabulary = sentencepieces.Vocabulary(f.read())
