@@ -326,10 +326,18 @@ def extract_fields(df: DataFrame, xml_col: str, paths: Mapping[str, str], trim:
     return out.withColumns({k: (trim_ws(v) if trim else v) for k, v in vals.items()}).drop(*helpers)
 
 
-def extract_all_text(xml, path: str) -> Column:
-    """Array of the text of every element matched by ``path``, in document order."""
-    xml_c = F.col(xml) if isinstance(xml, str) else xml
-    return F.xpath(xml_c, F.lit(path.rstrip("/") + "/text()"))
+def extract_all_text(xml, tag: str, css_class: str) -> Column:
+    """Array of the whole text of every ``tag`` with a class, nested markup included, in document order.
+
+    In a page's order, an element's class comes right before its texts, and so tells where
+    the next one begins.  The elements must not stand in one another, nor show their class
+    name as text.
+    """
+    path = f"//{tag}[{has_class(css_class)}]"
+    nodes = F.xpath(F.col(xml) if isinstance(xml, str) else xml, F.lit(f"{path}/@class | {path}//text()"))
+    begins = lambda x: F.concat(F.lit(" "), x, F.lit(" ")).contains(f" {css_class} ")
+    texts = F.split(F.array_join(F.transform(nodes, lambda x: F.when(begins(x), SEP).otherwise(x)), ""), SEP, -1)
+    return F.slice(texts, 2, 1 << 30)  # what stands before the first element is dropped
 
 
 def has_class(token: str) -> str:

@@ -27,15 +27,14 @@ PROFILE_PATHS = {
 
 def profile_fields(captures: DataFrame) -> DataFrame:
     """Per profile URL: hospital id and job title from its chosen capture."""
-    chosen = resolve(captures_for(captures, "profile"), valid=has_body(), budget=DEFAULT_BUDGET,
-                     carry=["fetched_at", "charset", "body"])
-    xml = chosen.select("url", tidy_html(decode_body()).alias("_xml"))
-    xml, vals = with_fields(xml, "_xml", PROFILE_PATHS)
-    return xml.select(
-        "url",
-        extract_between(vals["_hosp_href"], "/hospital/", ".htm").alias("hosp_id"),
-        trim_ws(vals["doc_title"]).alias("doc_title"),
-    )
+    usable = captures_for(captures, "profile").where(has_body() & (F.col("attempt") <= DEFAULT_BUDGET))
+    xml, vals = with_fields(usable.select("url", "attempt", "fetched_at", tidy_html(decode_body()).alias("_xml")), "_xml", PROFILE_PATHS)
+    # Pages are read before one attempt is chosen, so that no page is sorted or shuffled for the choice.
+    return resolve(xml, valid=F.lit(True), budget=DEFAULT_BUDGET, carry={
+        "fetched_at": F.col("fetched_at"),
+        "hosp_id": extract_between(vals["_hosp_href"], "/hospital/", ".htm"),
+        "doc_title": trim_ws(vals["doc_title"]),
+    }).select("url", "hosp_id", "doc_title")
 
 
 def affiliations(doctor_list: DataFrame, captures: DataFrame) -> JobResult:

@@ -6,7 +6,9 @@ per (crawl_date, kind); bodies never cross a shuffle except where a page must be
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions.dates import utc_date
@@ -120,28 +122,39 @@ def expand_pages(captures: DataFrame) -> DataFrame:
     )
 
 
-def chosen_html_pages(captures: DataFrame, kinds=HTML_KINDS) -> DataFrame:
-    """Per (url, crawl_date) of HTML kinds: the capture first_valid_attempt picks, as XHTML."""
+def html_attempts(captures: DataFrame, kinds=HTML_KINDS) -> DataFrame:
+    """Every usable capture of HTML kinds within its budget, as XHTML in ``xml``.
+
+    Read what is needed from each page first, then keep the first attempt with
+    :func:`first_attempts`.  Failed attempts have no body, so few pages are read in vain, and
+    no page is sorted or shuffled.
+    """
     df = with_kind(narrow(captures, "url", "attempt", "crawl_date", "charset", "body")).where(F.col("kind").isin(*kinds))
-    chosen = choose_attempt(
-        df.withColumn("budget", budget_of("kind")), ["url", "crawl_date"], valid=has_body(),
-        budget=F.col("budget"), carry=["charset", "body"],
-    )
-    return chosen.select("url", "crawl_date", tidy_html(decode_body()).alias("xml"))
+    return df.where(has_body() & (F.col("attempt") <= budget_of("kind"))).select(
+        "url", "crawl_date", "attempt", tidy_html(decode_body()).alias("xml"))
+
+
+def first_attempts(pages: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """(url, crawl_date) and the fields of each request's first attempt among ``pages``."""
+    return choose_attempt(pages, ["url", "crawl_date"], valid=F.lit(True), budget=F.col("attempt"), carry=fields).drop("attempt")
+
+
+def page_hrefs(captures: DataFrame) -> DataFrame:
+    """The link targets of every chosen HTML page, in document order: url, crawl_date and ``hrefs``."""
+    return first_attempts(html_attempts(captures), {"hrefs": F.xpath("xml", F.lit("//a[@href]/@href"))})
 
 
 def extract_links(captures: DataFrame) -> DataFrame:
     """Every link target of every chosen HTML page, in document order (``pos`` from 1)."""
-    pages = chosen_html_pages(captures)
-    return pages.select(
-        "url", "crawl_date", F.posexplode(F.xpath("xml", F.lit("//a[@href]/@href"))).alias("_p", "href")
+    return page_hrefs(captures).select(
+        "url", "crawl_date", F.posexplode("hrefs").alias("_p", "href")
     ).select("url", "crawl_date", (F.col("_p") + 1).cast("int").alias("pos"), "href")
 
 
 def statistics_blocks(captures: DataFrame) -> DataFrame:
     """The text of each personal site's statistics list: url, crawl_date and ``block``."""
-    pages, vals = with_fields(chosen_html_pages(captures, ("site",)), "xml", {"stats": css_path("ul.space_statistics")})
-    return pages.select("url", "crawl_date", vals["stats"].alias("block"))
+    pages, vals = with_fields(html_attempts(captures, ("site",)), "xml", {"stats": css_path("ul.space_statistics")})
+    return first_attempts(pages, {"block": vals["stats"]})
 
 
 def kv_lines(captures: DataFrame) -> DataFrame:

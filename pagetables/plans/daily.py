@@ -178,11 +178,11 @@ def site_fields(pages: DataFrame, *keep: str) -> DataFrame:
 
 def profile_rows(inputs: DataFrame, captures: DataFrame) -> DataFrame:
     """Stage 2 for (crawl_date, homepage) inputs."""
-    chosen = choose_attempt(
-        site_captures(inputs, captures), ["doc_homepage", "crawl_date"], valid=has_body(), budget=SITE_BUDGET,
-        carry=["fetched_at", "charset", "body"],
-    )
-    return site_fields(chosen, "doc_homepage", "crawl_date", "fetched_at").withColumnRenamed("fetched_at", "time").select(*PROFILE_COLUMNS)
+    usable = site_captures(inputs, captures).where(has_body() & (F.col("attempt") <= SITE_BUDGET))
+    # Pages are read before one attempt is chosen, so that no page is sorted for the choice.
+    read = site_fields(usable, "doc_homepage", "crawl_date", "attempt", "fetched_at")
+    return choose_attempt(read, ["doc_homepage", "crawl_date"], valid=F.lit(True), budget=SITE_BUDGET,
+                          carry={"time": F.col("fetched_at"), **{c: F.col(c) for c in SITE_FIELDS}}).select(*PROFILE_COLUMNS)
 
 
 def daily_profile(daily_list: DataFrame, captures: DataFrame) -> DataFrame:

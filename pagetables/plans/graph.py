@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.functions.text import build_url
-from pagetables.plans.crawl import chosen_html_pages
+from pagetables.plans.crawl import page_hrefs
 from pagetables.session import checkpoint_root
 
 
@@ -29,8 +29,7 @@ def absolute(href, page_url) -> F.Column:
 
 def link_edges(captures: DataFrame) -> DataFrame:
     """Distinct (src, dst) links between captured URLs, from the chosen HTML pages."""
-    pages = chosen_html_pages(captures)
-    links = pages.select("url", F.explode(F.xpath("xml", F.lit("//a[@href]/@href"))).alias("href"))
+    links = page_hrefs(captures).select("url", F.explode("hrefs").alias("href"))
     edges = links.select(F.col("url").alias("src"), absolute("href", "url").alias("dst")).distinct()
     known = captures.select(F.col("url").alias("dst")).distinct()
     return edges.join(known, "dst", "left_semi")

@@ -22,7 +22,7 @@ from pagetables.plans import daily
 from pagetables.plans import hospitals as hosp_job
 from pagetables.plans import votes as vote_job
 from pagetables.plans.base import captures_for
-from pagetables.plans.crawl import chosen_html_pages
+from pagetables.plans.crawl import first_attempts, html_attempts
 from pagetables.sources.captures import integer_text, json_object
 
 # Class-selected fields of a personal site (tag.class chains).
@@ -32,22 +32,19 @@ SITE_CLASS_FIELDS = {k: daily.SITE_PATHS[k] for k in
 
 def info_page_fields(captures: DataFrame) -> DataFrame:
     """Every daily info page: the trimmed text of each field's first match, before casting."""
-    pages = chosen_html_pages(captures, ("info",))
-    out, vals = with_fields(pages, "xml", daily.INFO_PATHS)
-    return out.select("url", "crawl_date", *[trim_ws(v).alias(k) for k, v in vals.items()])
+    pages, vals = with_fields(html_attempts(captures, ("info",)), "xml", daily.INFO_PATHS)
+    return first_attempts(pages, {k: trim_ws(v) for k, v in vals.items()})
 
 
 def hospital_labels(captures: DataFrame) -> DataFrame:
     """Every hospital page: the text of each grade label, in document order."""
-    pages = chosen_html_pages(captures, ("hospital",))
-    return pages.select("url", "crawl_date", extract_all_text("xml", hosp_job.LEVEL_PATH).alias("labels"))
+    return first_attempts(html_attempts(captures, ("hospital",)), {"labels": extract_all_text("xml", *hosp_job.LEVELS)})
 
 
 def site_class_fields(captures: DataFrame) -> DataFrame:
     """Every personal site: the fields selected by tag and class tokens, trimmed."""
-    pages = chosen_html_pages(captures, ("site",))
-    out, vals = with_fields(pages, "xml", SITE_CLASS_FIELDS)
-    return out.select("url", "crawl_date", *[trim_ws(v).alias(k) for k, v in vals.items()])
+    pages, vals = with_fields(html_attempts(captures, ("site",)), "xml", SITE_CLASS_FIELDS)
+    return first_attempts(pages, {k: trim_ws(v) for k, v in vals.items()})
 
 
 def site_statistics(captures: DataFrame) -> DataFrame:
@@ -56,11 +53,11 @@ def site_statistics(captures: DataFrame) -> DataFrame:
     A repeated label keeps its last value, a missing one is null; unknown labels are
     left to the long table of :func:`pagetables.plans.crawl.kv_lines`.
     """
-    pages = chosen_html_pages(captures, ("site",))
-    out, vals = with_fields(pages, "xml", {"stats": daily.SITE_PATHS["_stats"]})
+    pages, vals = with_fields(html_attempts(captures, ("site",)), "xml", {"stats": daily.SITE_PATHS["_stats"]})
     labels = {**daily.COUNT_LABELS, **daily.TEXT_LABELS}
-    wide = pivot_pairs(kv_pairs(trim_ws(vals["stats"])), labels)
-    return out.select("url", "crawl_date", *[c.alias(name) for name, c in wide.items()])
+    chosen = first_attempts(pages, {"stats": trim_ws(vals["stats"])})
+    wide = pivot_pairs(kv_pairs("stats"), labels)
+    return chosen.select("url", "crawl_date", *[c.alias(name) for name, c in wide.items()])
 
 
 def _json_pages(captures: DataFrame, kind: str, path: str, as_type: str, name: str) -> DataFrame:

@@ -17,15 +17,20 @@ from pagetables.operators.rows import usable_key
 SERVICE_FIELDS = ["online_consult", "personal_dc", "oder", "doc_team", "doc_group", "attribution"]
 
 
+def doctor_affiliations(affiliations: DataFrame) -> DataFrame:
+    """One row per doctor id: title and hospital, which all rows of an id share."""
+    return affiliations.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
+        F.max("doc_title").alias("doc_title"), F.max("hosp_id").alias("hosp_id")
+    )
+
+
 def doctor_summary(doctor_list: DataFrame, affiliations: DataFrame, articles: DataFrame,
                    votes: DataFrame, gifts: DataFrame) -> DataFrame:
     """One row per listed doctor id: title, hospital, article, read, vote and gift totals."""
     ids = doctor_list.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("_listed")
     )
-    aff = affiliations.where(F.col("doctor_id").isNotNull()).groupBy("doctor_id").agg(
-        F.max("doc_title").alias("doc_title"), F.max("hosp_id").alias("hosp_id")
-    )
+    aff = doctor_affiliations(affiliations)
     per_link = articles.where(F.col("article_link").isNotNull() & F.col("doctor_id").isNotNull()).groupBy(
         "doctor_id", "article_link").agg(F.max("read_account").alias("_reads"))
     art = per_link.groupBy("doctor_id").agg(F.count(F.lit(1)).alias("articles"), F.sum("_reads").alias("reads"))

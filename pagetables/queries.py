@@ -14,7 +14,7 @@ from pagetables.operators import attempts, charsets, rows as row_ops, sharding
 from pagetables.operators.keyvalue import kv_pairs
 from pagetables.plans import affiliations as aff_job
 from pagetables.plans import articles as art_job
-from pagetables.plans import crawl, daily, history, pages, panel, reports, runs, sharded, statistics
+from pagetables.plans import crawl, daily, doctor_days, history, pages, panel, reports, runs, satisfaction, sharded, statistics
 from pagetables.plans import gifts as gift_job
 from pagetables.plans import hospitals as hosp_job
 from pagetables.plans import votes as vote_job
@@ -510,6 +510,27 @@ def activity_and_votes(spark, folder):
     return panel.activity_effects(doctor_months(spark, folder))
 
 
+def doctor_day_table(spark, folder):
+    """Each listed info page on every crawl day, with its site's counters and the doctor's id; stored, then read back."""
+    root = scratch_dir(spark, "doctor-days")
+    seeds, caps = daily_list(spark, folder), captures(spark, folder)
+    daily.info_rows(seeds, caps).write.parquet(f"{root}/info")
+    info = spark.read.parquet(f"{root}/info")
+    doctor_days.doctor_day_panel(seeds, caps, info, daily.profile_rows(daily.profile_inputs(info), caps),
+                                 affiliation_table(spark, folder)).write.parquet(f"{root}/panel")
+    return spark.read.parquet(f"{root}/panel")
+
+
+def satisfaction_by_factor(spark, folder):
+    """How doctors' titles, hospital grades and kinds of vote go with satisfied patients, each with the others held equal."""
+    root = scratch_dir(spark, "satisfaction")
+    affiliation_table(spark, folder).write.parquet(f"{root}/affiliations")
+    found = spark.read.parquet(f"{root}/affiliations")
+    hospitals = hosp_job.hospitals(found.select("hosp_id"), captures(spark, folder)).rows
+    satisfaction.rated_votes(vote_table(spark, folder), found, hospitals).write.parquet(f"{root}/groups")
+    return satisfaction.satisfaction_factors(spark.read.parquet(f"{root}/groups"))
+
+
 def daily_field_fill_rates(spark, folder):
     """Share of daily pages that yield each field, beside the share on the crawl day before."""
     return reports.field_fill_rates(daily_info_table(spark, folder), daily_profile_table(spark, folder))

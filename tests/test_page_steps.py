@@ -10,6 +10,8 @@ from collections import Counter
 import pytest
 
 from pagetables import queries as q
+from pagetables.operators.markup import extract_all_text, tidy_html
+from pagetables.plans.hospitals import LEVELS
 from tests.test_brute_force import chosen_pages, kind, statistics_lines
 from tests.test_daily_brute_force import WS, css_first, info_fields, tree
 
@@ -148,3 +150,11 @@ def test_extract_fields(spark, odd_dir, caps):
     got = Counter(tuple(r) for r in q.info_fields_raw(spark, odd_dir).select(
         "url", "crawl_date", "doc_name", "doc_hosp", "homepage").collect())
     assert got == want, diff(got, want)
+
+
+def test_label_text_keeps_nested_markup(spark):
+    page = ('<div>x<span class="hospital-label-item">三级<b>甲等</b></span><i>y</i>'
+            '<span class="big hospital-label-item">综合</span><span class="hospital-label-item"></span></div>')
+    pages = spark.createDataFrame([(page,), ("<p>x</p>",)], "html string").select(tidy_html("html").alias("xml"))
+    got = pages.select(extract_all_text("xml", *LEVELS).alias("labels")).collect()
+    assert [r.labels for r in got] == [["三级甲等", "综合", ""], []]
