@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagetables.llm import arrays, ranges
+from pagetables.llm.columns import unused
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 64 << 20
@@ -131,13 +132,14 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
     """
     parts = []
     for block, tests in enumerate(_test_blocks(docs.sparkSession, benchmark, item_id, item_text, window, block_bytes)):
-        parts.append(f"_found_{block}")
+        parts += unused(docs, f"_found_{block}")
         docs = docs.withColumn(parts[-1], _scanner(tests)(F.col(text)))
     hits = ranges.joined(F.flatten(F.array(*[F.col(p)["hits"] for p in parts])))
     found = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p)["items"] for p in parts]))))
-    return docs.withColumn("_hits", hits).withColumn(into, F.struct(
-        F.col(parts[0])["n_words"].alias("n_words"), ranges.covered(F.col("_hits")).alias("n_hit"),
-        F.col("_hits").alias("hits"), found.alias("items"))).drop(*parts, "_hits")
+    joined, = unused(docs, "_hits")
+    return docs.withColumn(joined, hits).withColumn(into, F.struct(
+        F.col(parts[0])["n_words"].alias("n_words"), ranges.covered(F.col(joined)).alias("n_hit"),
+        F.col(joined).alias("hits"), found.alias("items"))).drop(*parts, joined)
 
 
 def _without_words(texts: pa.Array, hits: pa.Array) -> pa.Array:
@@ -179,6 +181,7 @@ def remove_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     tests = list(_test_blocks(docs.sparkSession, benchmark, **options))
     if len(tests) == 1:  # found and cut in one step, with one Python worker for a task
         return docs.withColumn(text, F.coalesce(_cleaner(tests[0])(F.col(text)), F.col(text)))
-    found = find_test_items(docs, benchmark, text, into="_contamination", **options)
-    cut = F.when(F.col("_contamination")["n_hit"] > 0, without_words(F.col(text), F.col("_contamination")["hits"]))
-    return found.withColumn(text, F.coalesce(cut, F.col(text))).drop("_contamination")
+    into, = unused(docs, "_contamination")
+    found = find_test_items(docs, benchmark, text, into=into, **options)
+    cut = F.when(F.col(into)["n_hit"] > 0, without_words(F.col(text), F.col(into)["hits"]))
+    return found.withColumn(text, F.coalesce(cut, F.col(text))).drop(into)

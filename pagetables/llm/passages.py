@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagetables.llm import arrays, ranges
+from pagetables.llm.columns import unused
 from pagetables.session import scratch_dir
 
 WINDOW_WORDS = 35
@@ -181,6 +182,6 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     stay; a column already named ``into`` is replaced.  A null text has no words.
     """
     found = repeated_passages(docs, text, key, **options)
-    named = docs.withColumn("_row", _key(key, text))
-    return named.join(found.withColumnRenamed("row", "_row"), "_row", "left").withColumn(
-        into, _without(F.col(text), F.col("repeated"))).drop("_row", "repeated")
+    row, repeated = unused(docs, "_row", "repeated")
+    return docs.withColumn(row, _key(key, text)).join(found.toDF(row, repeated), row, "left").withColumn(
+        into, _without(F.col(text), F.col(repeated))).drop(row, repeated)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetables.llm import ranges
+from pagetables.llm.columns import unused
 
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -118,20 +119,21 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii") -
     have no spans.  All rows and columns stay; a column already named ``into`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumns({f"_{k.name}": F.regexp_extract_all(body, F.lit(k.pattern), F.lit(0)) for k in KINDS})
-    return found.withColumn(into, F.concat(*[_spans(body, F.col(f"_{k.name}"), k) for k in KINDS])).drop(
-        *[f"_{k.name}" for k in KINDS])
+    names = unused(docs, *[f"_{k.name}" for k in KINDS])
+    found = docs.withColumns({name: F.regexp_extract_all(body, F.lit(k.pattern), F.lit(0)) for name, k in zip(names, KINDS)})
+    return found.withColumn(into, F.concat(*[_spans(body, F.col(name), k) for name, k in zip(names, KINDS)])).drop(*names)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", mask: str = MASK) -> DataFrame:
     """``docs`` with each span of personal data in its text replaced by ``mask``; overlapping spans get one."""
     body = F.col(text)
-    spans = F.transform("_pii", lambda x: F.struct(x["start"].cast("long").alias("first"),
+    found, joined = unused(docs, "_pii", "_cut")
+    spans = F.transform(found, lambda x: F.struct(x["start"].cast("long").alias("first"),
                                                    x["end"].cast("long").alias("past")))
-    cut = F.col("_cut")
+    cut = F.col(joined)
     past = lambda i: F.when(i > 0, F.get(cut, i - 1)["past"]).otherwise(0).cast("int")
     pieces = F.transform(cut, lambda x, i: F.concat(
         F.substring(body, past(i) + 1, x["first"].cast("int") - past(i)), F.lit(mask)))
     masked = F.concat(F.array_join(pieces, ""), F.substring(body, past(F.size(cut)) + 1, F.length(body)))
-    return find_personal_data(docs, text, "_pii").withColumn("_cut", ranges.joined(spans)).withColumn(
-        text, F.when(F.size("_cut") > 0, masked).otherwise(body)).drop("_pii", "_cut")
+    return find_personal_data(docs, text, found).withColumn(joined, ranges.joined(spans)).withColumn(
+        text, F.when(F.size(joined) > 0, masked).otherwise(body)).drop(found, joined)
