@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetables.llm import decontamination, pii, sentencepieces, simhash, toxicity
+from pagetables.llm.columns import unused
 from pagetables.session import scratch_dir
 from pagetables.sources.tables import read_table
 
@@ -27,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier, fitted on the labelled ones among them, scores below MOST_TOXIC."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model, into="_toxicity").where(F.col("_toxicity") < MOST_TOXIC).drop("_toxicity")
+    score, = unused(docs, "_toxicity")
+    return toxicity.score(docs, model, into=score).where(F.col(score) < MOST_TOXIC).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     fall on other rows, since Spark cuts files by the cores it has when it plans a job.
     """
     path = scratch_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    row, = unused(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = simhash.near_duplicates(numbered.select(order.alias("order"), "text"), key="order")
-    kept = groups.where("order = component").select(F.col("order._row").alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    kept = groups.where("order = component").select(F.col("order.row").alias(row))
+    return numbered.join(kept, row, "left_semi").drop(row)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
