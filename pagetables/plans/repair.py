@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagetables.functions.text import trim_ws
 from pagetables.operators.markup import tidy_html, with_fields
@@ -31,6 +31,7 @@ LABEL_SUPPORT = 0.6  # what a known label beside a text adds where the values sa
 LEAST_AGREEMENT = 0.2
 LABEL_SHARE = 0.8  # pages on which a label must stand beside its field
 MOST_TEXT = 200  # a field's text or label is shorter
+_PAGES_AT_ONCE = 100  # a page gives many times its own size in places
 FIELDS = list(daily.INFO_FIELDS)
 PLACES = "field string, path string, support double"
 
@@ -72,9 +73,15 @@ def text_places(xml: str) -> list[tuple[str, str | None, str]]:
     return [(path, label, text) for path, (label, text) in places.items()]
 
 
-@F.pandas_udf(T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("path", "label", "text")])))
-def _places_udf(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda xml: [dict(zip(("path", "label", "text"), place)) for place in text_places(xml)] if xml else [])
+def _texts_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For pages (xml, then any columns): a row for each text, with path, label, text and the page's other columns."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _PAGES_AT_ONCE):
+            pages = batch.slice(at, _PAGES_AT_ONCE)
+            found = [(row, *place) for row, xml in enumerate(pages.column(0).to_pylist()) if xml for place in text_places(xml)]
+            rows, *texts = zip(*found) if found else ((), (), (), ())
+            others = [column.take(pa.array(rows, pa.int32())) for column in pages.columns[1:]]
+            yield pa.RecordBatch.from_arrays([*[pa.array(t, pa.string()) for t in texts], *others], ["path", "label", "text", *batch.schema.names[1:]])
 
 
 def _agreement(now: Column, before: Column, is_text: bool) -> Column:
@@ -87,10 +94,14 @@ def _agreement(now: Column, before: Column, is_text: bool) -> Column:
 def _texts_beside_values(pages: DataFrame, known: DataFrame) -> DataFrame:
     """Every text of ``pages`` (path, label) with, for each field, how well it agrees with the ``known`` value."""
     types = dict(known.dtypes)
-    texts = pages.select("url", F.explode(_places_udf("xml")).alias("p")).select("url", "p.path", "p.label", trim_ws("p.text").alias("text"))
+    values = known.select("url", *[F.col(f).alias(f"_{f}") for f in FIELDS])
+    # Pages meet the values before their texts are taken apart, and without a broadcast, which would bring
+    # all pages or texts to the driver: pages pack so well that Spark takes them for a small table.
+    both = pages.join(values.hint("shuffle_hash"), "url").select("xml", *[f"_{f}" for f in FIELDS])
+    texts = both.mapInArrow(_texts_of_pages, "path string, label string, text string, " + ", ".join(f"_{f} {types[f]}" for f in FIELDS))
+    texts = texts.withColumn("text", trim_ws("text"))
     read = daily.info_values({name: F.col("text") for name in daily.INFO_PATHS})
-    return texts.join(known.select("url", *[F.col(f).alias(f"_{f}") for f in FIELDS]), "url").select(
-        "path", "label", *[_agreement(read[f], F.col(f"_{f}"), types[f] == "string").alias(f) for f in FIELDS])
+    return texts.select("path", "label", *[_agreement(read[f], F.col(f"_{f}"), types[f] == "string").alias(f) for f in FIELDS])
 
 
 def _by_field(df: DataFrame, *keep: str) -> DataFrame:

@@ -33,3 +33,11 @@ def test_nothing_known_finds_nothing(spark, tmp_path):
     pages = spark.createDataFrame([("u", "<p>a 1</p>", None, None)], "url string, text string, time timestamp, crawl_date date")
     row = repair.repair_layout(pages, pages.limit(0), spark.createDataFrame([], INFO), str(tmp_path / "places")).first()
     assert row.url == "u" and row.doc_name is None and row.tl_num is None
+
+
+def test_pages_are_not_sent_to_the_driver(spark):
+    pages = spark.createDataFrame([("u", "<html><b>7</b></html>")], "url string, xml string")
+    known = spark.createDataFrame([("u", None, None, None, None, 7, None, None, None, None, None)], INFO)
+    texts = repair._texts_beside_values(pages, known)
+    assert [r.tl_num for r in texts.collect()] == [1.0]
+    assert "Broadcast" not in texts._jdf.queryExecution().executedPlan().toString()
