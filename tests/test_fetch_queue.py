@@ -9,7 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from pagetables import queries
-from pagetables.plans.base import list_pages
+from pagetables.plans.base import FEW_PAGES, list_pages
 from pagetables.streaming import captures_stream as cs
 from tests.oracle import rows_of_spark
 from tests.test_streaming import _run_in_rounds, landing
@@ -120,6 +120,13 @@ def test_pages_of_a_count_beyond_belief(spark):
     assert got == {"a": (2, 2), "b": (2_000_000, 2_000_000), "c": (2, 7)}
 
 
+def test_only_stored_pages_of_a_long_list_are_listed_for_reading(spark):
+    lists = spark.createDataFrame([("a", 3), ("b", 9_000_000)], "id string, n bigint")
+    stored = spark.createDataFrame([(f"x?id={i}&p={p}",) for i in "ab" for p in (1, 7, 2_000_000, 9_000_001)], "url string")
+    pages = list_pages(lists, stored, lambda page: F.concat(F.lit("x?id="), "id", F.lit("&p="), page), most=FEW_PAGES)
+    assert sorted((r.id, r.page) for r in pages.collect()) == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 7), ("b", 2_000_000)]
+
+
 def test_articles_and_gifts_of_a_damaged_page_count(spark):
     # Made-up pages; the counts on the first ones are damaged on purpose.
     article = f"{HOST}/touch/doctor/loadmorearticle?id=D1&p="
