@@ -262,6 +262,15 @@ def directory_tables(spark, folder):
 
 
 # -- daily jobs -------------------------------------------------------------------------
+def _both_daily_stages(spark, folder, links_only=False):
+    """(Stage one's rows with their info URL, stage two's rows).  The first are stored, so that both come from one reading of the info pages."""
+    path = f"{scratch_dir(spark, 'daily-stages')}/info"
+    caps = captures(spark, folder)
+    daily.info_rows(daily_list(spark, folder), caps, links_only).write.parquet(path)
+    info = spark.read.parquet(path)
+    return info, daily.profile_rows(daily.profile_inputs(info), caps)
+
+
 def daily_info_table(spark, folder):
     """Daily stage one: counters and personal-site link per info page and crawl day."""
     return daily.daily_info(daily_list(spark, folder), captures(spark, folder))
@@ -538,10 +547,7 @@ def daily_field_fill_rates(spark, folder):
 
 def collected_share_of_sites(spark, folder):
     """Articles, votes and gifts that doctors' sites claim to hold, beside those collected."""
-    dl, cap = daily_list(spark, folder), captures(spark, folder)
-    info = daily.info_rows(dl, cap, links_only=True)
-    return reports.harvest_completeness(doctor_totals(spark, folder), info, daily.profile_rows(
-        daily.profile_inputs(info), cap))
+    return reports.harvest_completeness(doctor_totals(spark, folder), *_both_daily_stages(spark, folder, links_only=True))
 
 
 # -- streaming --------------------------------------------------------------------------
