@@ -522,10 +522,7 @@ def activity_and_votes(spark, folder):
 def doctor_day_table(spark, folder):
     """Each listed info page on every crawl day, with its site's counters and the doctor's id; stored, then read back."""
     root = scratch_dir(spark, "doctor-days")
-    seeds, caps = daily_list(spark, folder), captures(spark, folder)
-    daily.info_rows(seeds, caps).write.parquet(f"{root}/info")
-    info = spark.read.parquet(f"{root}/info")
-    doctor_days.doctor_day_panel(seeds, caps, info, daily.profile_rows(daily.profile_inputs(info), caps),
+    doctor_days.doctor_day_panel(daily_list(spark, folder), captures(spark, folder), *_both_daily_stages(spark, folder),
                                  affiliation_table(spark, folder)).write.parquet(f"{root}/panel")
     return spark.read.parquet(f"{root}/panel")
 
