@@ -539,7 +539,8 @@ def satisfaction_by_factor(spark, folder):
 
 def daily_field_fill_rates(spark, folder):
     """Share of daily pages that yield each field, beside the share on the crawl day before."""
-    return reports.field_fill_rates(daily_info_table(spark, folder), daily_profile_table(spark, folder))
+    info, profiles = _both_daily_stages(spark, folder)
+    return reports.field_fill_rates(info.select(*daily.INFO_COLUMNS), profiles)
 
 
 def collected_share_of_sites(spark, folder):
