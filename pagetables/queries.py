@@ -376,8 +376,7 @@ def daily_info_shard_snapshot(spark, folder):
 
 def info_profile_disagreements(spark, folder):
     """Doctor-days where info page and personal site disagree on letters or gifts."""
-    dl, cap = daily_list(spark, folder), captures(spark, folder)
-    return reports.counter_reconcile(daily.daily_info(dl, cap), daily.daily_profile(dl, cap))
+    return reports.counter_reconcile(*_both_daily_stages(spark, folder))
 
 
 def profile_counter_deltas(spark, folder):
