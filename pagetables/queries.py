@@ -283,7 +283,8 @@ def daily_profile_table(spark, folder):
 
 def daily_reject_table(spark, folder):
     """Daily requests of either stage that gave no row, with the reason."""
-    return daily.daily_rejects(daily_list(spark, folder), captures(spark, folder))
+    info, _ = _both_daily_stages(spark, folder, links_only=True)
+    return daily.daily_rejects(daily_list(spark, folder), captures(spark, folder), info)
 
 
 def daily_run_report(spark, folder):
