@@ -412,8 +412,7 @@ def profile_field_changes(spark, folder):
 
 def daily_stage_coverage(spark, folder):
     """Seeds, stage-one rows, rows with a site link and stage-two rows per crawl day."""
-    dl, cap = daily_list(spark, folder), captures(spark, folder)
-    return reports.stage_coverage(dl, cap, daily.daily_info(dl, cap), daily.daily_profile(dl, cap))
+    return reports.stage_coverage(daily_list(spark, folder), captures(spark, folder), *_both_daily_stages(spark, folder))
 
 
 # -- reports on the batch tables ---------------------------------------------------------
