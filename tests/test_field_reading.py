@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from pagetables.operators.markup import field_reader, read_fields, tidy_html, with_fields
+from pagetables.operators import markup
+from pagetables.operators.markup import field_reader, page_reader, read_fields, tidy_html, tree_of, with_fields
 from pagetables.plans import daily
 from pagetables.plans.affiliations import PROFILE_PATHS
 
@@ -33,3 +34,32 @@ def test_fields_are_those_of_xpath(spark):
 def test_other_paths_are_refused(path):
     with pytest.raises(ValueError):
         field_reader({"x": path})
+
+
+TEXTS = ["", "文", " ", "\n", "&nbsp;", "a&amp;b", "&#1;", "x\r\ny", "\x01 ", "p>q"]
+TAGS = ["<li>", "<li>", "</li>", "<ul>", "</ul>", '<a href="{}">', "</a>", '<p class="title x">', "</p>", "<br>", "<img src='{}'/>", "<script>",
+        "</script>", "<body>", "</body>", "<title>", "</title>", "<!-- note -->", "<p class=title>"]
+ITEM = {"link": "/li/a/@href", "text": "/li/text()", "all": "/li", "title": '/li/p[@class="title x"]'}
+PAGE = {"link": "//a/@href", "text": "//p/text()", "all": "/html/body", "title": "//title", "script": "//script", "second": "/html/body/p[2]"}
+
+
+@pytest.mark.parametrize("tag, paths", [(None, PAGE), ("li", ITEM)])
+def test_pages_of_known_layouts_give_the_same_fields(tag, paths):
+    rng = random.Random(7)
+    read, got = field_reader(paths), page_reader(paths, tag)
+    for _ in range(500):
+        layout = rng.choices(TAGS, k=rng.randint(0, 7))
+        for _ in range(8):
+            html = "".join(rng.choice(TEXTS[:rng.randint(1, len(TEXTS))]) + t.format(rng.random()) for t in layout) + rng.choice(TEXTS)
+            html = html[:rng.choice([None] * 9 + [-3])]
+            want = read(tree_of(html)) if tag is None else [read(r) for r in tree_of(html, tag)]
+            assert got(html) == want, html
+
+
+def test_a_layout_that_comes_back_needs_no_elements(monkeypatch):
+    item = '<li><a href="/{0}"><p class="l-title">第{0}篇</p></a></li>\n'
+    read = page_reader({"link": "/li/a/@href", "title": '/li/a/p[@class="l-title"]/text()'}, "li")
+    for n in range(3):
+        read(item.format(n) * 3)
+    monkeypatch.setattr(markup, "tree_of", None)
+    assert read("".join(map(item.format, range(9)))) == [[f"/{n}", f"第{n}篇"] for n in range(9)]
